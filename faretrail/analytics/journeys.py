@@ -21,16 +21,16 @@ from faretrail.settings import DEFAULT_SITE, DEFAULT_URL_RULES, NO_CHANNEL, Site
 START, EXIT = "(start)", "(exit)"
 
 
-def sliced_hits(hits: DataFrame) -> DataFrame:
-    """The valid hits, narrowed to session, order and page, and sliced so that no session fills a task."""
+def sliced_hits(hits: DataFrame, *keep: str) -> DataFrame:
+    """The valid hits with their session, order, page and ``keep``, sliced so that no session fills a task."""
     position, tie_breaker = to_micros("ts"), F.col("row_ord")
-    narrow = valid_hits(hits).select(*SESSION_KEY, *TIME_ORDER, "page", "step", "channel")
+    narrow = valid_hits(hits).select(*SESSION_KEY, *TIME_ORDER, "page", "step", "channel", *keep)
     return Slicer.fit(hits, position, tie_breaker).assign(narrow, position, tie_breaker)
 
 
-def page_views(hits: DataFrame) -> DataFrame:
+def page_views(hits: DataFrame, *keep: str) -> DataFrame:
     """The views among :func:`sliced_hits`."""
-    return sliced_hits(hits).where("step > 0").drop("channel")
+    return sliced_hits(hits, *keep).where("step > 0").drop("channel")
 
 
 def session_facts(step: str) -> list[Column]:

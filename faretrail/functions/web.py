@@ -52,3 +52,8 @@ def referrer_source(name: str) -> Column:
     host = F.regexp_extract(name, "://([^/?#:]*)", 1)
     lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     return F.coalesce(F.nullif(lowered, F.lit("")), F.lit(DIRECT))
+
+
+def declares_robot(name: str) -> Column:
+    """Whether the named user agent calls itself a bot, crawler or spider; false when it is null."""
+    return F.expr(rf"coalesce({name} RLIKE r'(?i)bot\b|crawl|spider', false)")

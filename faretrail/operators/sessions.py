@@ -8,10 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faretrail.functions.clock import SECONDS_PER_DAY, seconds_between
 from faretrail.operators.enrich import valid_hits
-from faretrail.schemas import GEO_COLUMNS
+from faretrail.schemas import BIGINT, COORDINATES, DOUBLE, GEO_COLUMNS, INT, TEXT, TIME, schema
 
 # The most varied column comes first, because Spark sorts on a prefix of the first key.
 SESSION_KEY = ("session_id", "ip_address", "source_file")
@@ -60,6 +61,20 @@ def session_parts(
     )
 
 
+def session_part_schema(attributes: Sequence[str] = ATTRIBUTES) -> StructType:
+    """The columns of :func:`session_parts` for hits in file order, as a table stores them."""
+    return schema(
+        **dict.fromkeys(SESSION_KEY, TEXT),
+        session_start_time=TIME,
+        session_end_time=TIME,
+        first_step=INT,
+        last_step=INT,
+        num_pages_accessed=BIGINT,
+        **{name: DOUBLE if name in COORDINATES else TEXT for name in attributes},
+        **{f"{name}_position": BIGINT for name in attributes},
+    )
+
+
 def merge_session_parts(parts: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Combine parts made from different hits of the same sessions. Their order does not matter."""
     return parts.groupBy(*SESSION_KEY).agg(
@@ -73,11 +88,14 @@ def merge_session_parts(parts: DataFrame, attributes: Sequence[str] = ATTRIBUTES
     )
 
 
-def finish_sessions(parts: DataFrame, wrap_at_day: bool = True) -> DataFrame:
-    """Turn complete parts into sessions. Stored durations drop whole days unless told otherwise."""
+def finish_sessions(parts: DataFrame, wrap_at_day: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn complete parts into sessions, followed by the columns in ``keep``.
+
+    Durations drop whole days, as the session table stores them, unless ``wrap_at_day`` is off.
+    """
     seconds = seconds_between("session_start_time", "session_end_time")
     duration = seconds % SECONDS_PER_DAY if wrap_at_day else seconds
-    return parts.withColumn("session_duration", duration).select(*SESSION_COLUMNS)
+    return parts.withColumn("session_duration", duration).selectExpr(*SESSION_COLUMNS, *keep)
 
 
 def sessionize(hits: DataFrame, order: Sequence[str] = FILE_ORDER, wrap_at_day: bool = True) -> DataFrame:

@@ -11,6 +11,11 @@ from faretrail.settings import DEFAULT_SITE, NO_SESSION, Site
 
 VISITOR_KEY = ("session_id", "ip_address")
 
+VISIT_PARTS = """
+    session_id string, ip_address string, visit_start timestamp_ntz, visit_end timestamp_ntz, hits bigint,
+    first_step int, last_step int, entry struct<ts: timestamp_ntz, row_ord: bigint, channel: string>
+"""
+
 
 def visit_parts(hits: DataFrame, idle_gap: timedelta) -> DataFrame:
     """Summarise enriched hits per visitor and period of one ``idle_gap``.

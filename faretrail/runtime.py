@@ -3,13 +3,18 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,6 +37,13 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def side_by_side(*steps: Callable[[], T], at_once: int = 4) -> list[T]:
+    """Run independent steps as concurrent Spark jobs, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor(at_once) as pool:
+        tasks = [pool.submit(inheritable_thread_target(SparkSession.active())(step)) for step in steps]
+        return [task.result() for task in tasks]
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as an inline relation, whose size Spark knows and whose scan needs no Python worker."""
     if isinstance(schema, str):

@@ -1,6 +1,7 @@
 """Declared schemas of everything the library reads and stores. Nothing is inferred."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -42,15 +43,8 @@ EXPORT_COLUMNS = {
     "response_time_microseconds": ("response_time_us", BIGINT),
 }
 
-GEO_COLUMNS = (
-    "continent_code",
-    "country_code",
-    "country_name",
-    "city_name",
-    "latitude",
-    "longitude",
-    "timezone",
-)
+COORDINATES = ("latitude", "longitude")
+GEO_COLUMNS = ("continent_code", "country_code", "country_name", "city_name", *COORDINATES, "timezone")
 
 ACCESS_HITS = schema(
     row_ord=BIGINT,
@@ -84,6 +78,7 @@ REQUIRED_SESSION_COLUMNS = (
     "session_end_time",
 )
 
+FOLDER_LISTING = schema(file_name=TEXT, is_directory=BooleanType(), modified_at=TIME, header_line=TEXT)
 LOAD_LEDGER = schema(loaded_file=TEXT, loaded_date=TIME)
 FUNNEL_STEPS = schema(step_number=BIGINT, step_name=TEXT)
 URL_RULES = schema(rule_id=BIGINT, url_text=TEXT, also_text=TEXT, page=TEXT, step=INT, channel=TEXT)

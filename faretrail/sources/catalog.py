@@ -101,6 +101,12 @@ class Table:
             self.spark.catalog.recoverPartitions(self.full_name)
         return self
 
+    def attach(self) -> "Table":
+        """Make a table that must already exist known to this session's catalog."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.location}")
+        return self.create()
+
     def can_drop(self) -> bool:
         """Whether ``DROP TABLE`` would leave no rows behind, which takes a catalog that owns the files."""
         if not self.spark.catalog.tableExists(self.full_name):
@@ -114,9 +120,7 @@ class Table:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of the whole table, or of the given partitions only."""
-        if not self.exists():
-            raise FileNotFoundError(f"there is no table at {self.location}")
-        rows = self.spark.table(self.create().full_name).selectExpr(*self.schema.names)
+        rows = self.spark.table(self.attach().full_name).selectExpr(*self.schema.names)
         if partitions is None:
             return rows
         column = F.col(self.partition_by)
@@ -134,10 +138,11 @@ class Table:
         self._laid_out(rows).write.insertInto(self.full_name)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of a table without partitions."""
+        """Make ``rows`` the whole content of the table."""
         if self.partition_by:
-            raise ValueError(f"{self.name} is partitioned; replace its partitions instead")
-        self._laid_out(rows).write.insertInto(self.full_name, overwrite=True)
+            self.replace_partitions(rows, self.partitions())
+        else:
+            self._laid_out(rows).write.insertInto(self.full_name, overwrite=True)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty the rest of ``partitions``.
@@ -149,11 +154,7 @@ class Table:
             emptied -= set(map(_as_text, distinct_values(rows, self.partition_by)))
         self._laid_out(rows).write.insertInto(self.full_name, overwrite=True)
         for value in emptied:
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.full_name} PARTITION ({self.partition_by} = :value) SELECT * FROM {{no_rows}}",
-                {"value": value},
-                no_rows=literal_frame(self.spark, [], self.schema).drop(self.partition_by),
-            )
+            self._empty_partition(value)
 
     def rewrite(self, change_id: int | str, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace ``partitions`` by ``change`` of their rows, exactly once even if the call is repeated.
@@ -169,6 +170,14 @@ class Table:
             filesystem.createNewFile(mark)
         self.replace_partitions(staged.read(), partitions)
 
+    def _empty_partition(self, value: str | None) -> None:
+        """Replace a partition's rows by none. A dynamic overwrite leaves partitions without new rows alone."""
+        nulls = ", ".join(["NULL"] * (len(self.schema) - 1))
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.full_name} PARTITION ({self.partition_by} = :value) SELECT {nulls} WHERE false",
+            {"value": value},
+        )
+
     def _has_folder(self) -> bool:
         filesystem, path = hadoop_path(self.spark, self.location)
         return filesystem.exists(path)

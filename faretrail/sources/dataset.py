@@ -45,6 +45,10 @@ class Dataset:
         """The files that have been loaded, and when."""
         return self._read("load_ledger", schemas.LOAD_LEDGER)
 
+    def listing(self) -> DataFrame:
+        """A saved listing of the landing folder."""
+        return self._read("log_files", schemas.FOLDER_LISTING)
+
     def steps(self) -> DataFrame:
         """The names of the funnel steps."""
         return self._read("funnel_steps", schemas.FUNNEL_STEPS)
