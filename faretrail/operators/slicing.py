@@ -26,7 +26,7 @@ Fold = tuple[Callable[[Column | str], Column], Column | str]
 
 def slice_count(spark: SparkSession) -> int:
     """Enough slices that even a key holding every row is spread over all tasks."""
-    return min(4 * parallelism(spark), MAX_SLICES)
+    return min(16 * parallelism(spark), MAX_SLICES)
 
 
 def _quantiles(rows: DataFrame, value: Column, slices: int) -> list[float]:

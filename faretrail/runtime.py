@@ -1,6 +1,7 @@
 """The Spark session, the shared scratch space and the size checks that every job relies on."""
 
 import functools
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -21,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Sketch aggregates have a few hundred groups; past this threshold Spark sorts their whole input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Jobs repeat the same plans for every file, batch or iteration; these two let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -82,6 +86,11 @@ def hadoop_path(spark: SparkSession, path: str):
     return filesystem, filesystem.makeQualified(parsed)
 
 
+def literal_path(path: str) -> str:
+    """``path`` with its glob characters escaped, so that Spark's readers take it as it is."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 _RUN_ID = uuid.uuid4().hex
 
 

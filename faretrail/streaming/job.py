@@ -13,11 +13,12 @@ from faretrail.sources.catalog import Database
 
 
 def file_feed(
-    spark: SparkSession, folder: str, file_format: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, file_format: str, schema: StructType | str, files_per_batch: int | None, **options
 ) -> DataFrame:
     """The files that appear in ``folder`` as a stream, however old their modification times are."""
-    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(folder)
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = files_per_batch
+    return spark.readStream.load(literal_path(folder), file_format, schema, maxFileAge="36500d", **options)
 
 
 def hit_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Watching the landing folder and loading each new daily file once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +17,26 @@ class FolderWatcher(StreamJob):
 
     The stream carries names, not content, because each file needs its own header to be read and files that
     the ledger already has should not be read at all. The ledger also makes a replayed batch harmless.
+    ``on_load`` receives the report of every batch.
     """
 
     name = "landing_folder"
 
-    def __init__(self, loader: Loader):
+    def __init__(self, loader: Loader, on_load: Callable[[LoadReport], None] = lambda report: None):
         super().__init__(loader.warehouse.database, loader.site)
         self.loader = loader
-        self.reports: list[LoadReport] = []
+        self.on_load = on_load
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """The loader's folder as a stream of files."""
-        return file_feed(self.database.spark, self.loader.folder, "binaryFile", _FILES, files_per_batch)
+        """The loader's folder as a stream of files.
+
+        Looking into subfolders keeps Spark from taking them for partitions. Their files are never loaded.
+        """
+        spark, folder = self.database.spark, self.loader.folder
+        return file_feed(spark, folder, "binaryFile", _FILES, files_per_batch, recursiveFileLookup=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(F.substring_index("path", "/", -1).alias("file_name"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.reports.append(self.loader.load_pending(only=distinct_values(batch, "file_name")))
+        self.on_load(self.loader.load_pending(only=distinct_values(batch, "file_name")))

@@ -48,6 +48,10 @@ class LoadReport:
     def files(self) -> list[str]:
         return [load.loaded_file for load in self.loaded]
 
+    def __str__(self) -> str:
+        sessions = sum(load.sessions_written for load in self.loaded)
+        return f"files loaded: {len(self.loaded)}, refused: {len(self.refused)}; sessions written: {sessions}"
+
 
 def loaded_sessions(warehouse: Warehouse, files: Collection[str]) -> DataFrame:
     """The stored sessions of ``files`` in the form in which they were made: numeric coordinates, no id."""
