@@ -104,14 +104,8 @@ def abandonment_recovery(
     timeline = (
         sessions.where(f"last_step BETWEEN {from_step:d} AND {site.booking_step:d}")
         .withColumn("booked", is_booking(site))
-        .select(
-            "ip_address",
-            F.when(F.col("booked"), to_micros("session_start_time")).otherwise(to_micros("session_end_time")).alias("instant"),
-            "booked",
-            "id",
-            "channel",
-            "last_step",
-        )
+        .withColumn("moment", F.expr("IF(booked, session_start_time, session_end_time)"))
+        .select("ip_address", to_micros("moment").alias("instant"), "booked", "id", "channel", "last_step")
         # A booking that starts at the very instant a session ends is not after it.
         .withColumn("position", F.expr("2 * instant + IF(booked, 0, 1)"))
     )

@@ -26,7 +26,8 @@ def conversion_by_place(sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataF
             F.expr("count(DISTINCT ip_address) AS addresses"),
             F.expr("sum(bookings) AS bookings"),
         )
-        .selectExpr("depth", *PLACE_LEVELS, "sessions", "addresses", "bookings", "bookings / sessions AS conversion_rate")
+        .select("depth", *PLACE_LEVELS, "sessions", "addresses", "bookings")
+        .withColumn("conversion_rate", F.expr("bookings / sessions"))
     )
 
 
@@ -66,7 +67,8 @@ def retention_cohorts(sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFra
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS weeks_later"))
         .agg(F.expr("count(*) AS active"), F.expr("count_if(booked) AS bookers"))
         .withColumn("cohort_size", F.max("active").over(Window.partitionBy("cohort_week")))
-        .selectExpr("cohort_week", "weeks_later", "cohort_size", "active", "bookers", "active / cohort_size AS retention")
+        .select("cohort_week", "weeks_later", "cohort_size", "active", "bookers")
+        .withColumn("retention", F.expr("active / cohort_size"))
     )
 
 
@@ -94,10 +96,11 @@ def visitor_components(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     One row per address, with its group's lowest address (``visitor_key``), size and number of cookies.
     A cookie links each of its addresses to the lowest of them, never to one another.
     """
-    sightings = materialize(
-        hits.where("ip_address IS NOT NULL").select(cookie_session_id("cookie", site).alias("cookie_id"), "ip_address").distinct()
+    cookie_id = cookie_session_id("cookie", site).alias("cookie_id")
+    sightings = materialize(hits.where("ip_address IS NOT NULL").select(cookie_id, "ip_address").distinct())
+    owned = with_group_totals(
+        sightings.where("cookie_id IS NOT NULL"), ["cookie_id"], "ip_address", owner=(F.min, "ip_address")
     )
-    owned = with_group_totals(sightings.where("cookie_id IS NOT NULL"), ["cookie_id"], "ip_address", owner=(F.min, "ip_address"))
     links = materialize(
         owned.unionByName(sightings.where("cookie_id IS NULL"), allowMissingColumns=True)
         .groupBy("ip_address", "owner")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.analytics.funnels import reach_by_step
@@ -16,6 +16,11 @@ from faretrail.settings import DEFAULT_SITE, Site
 SKETCH_BITS = 14
 
 
+def _merge_group() -> Column:
+    """A further key for large sketches of very few groups, so that no task merges those of all the others."""
+    return F.expr("spark_partition_id() div 256 AS merge_group")
+
+
 def approx_unique_visitors(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Hits, and estimated distinct addresses and session cookies, per local date and channel."""
     return (
@@ -37,12 +42,13 @@ def daily_address_sketches(sessions: DataFrame, site: Site = DEFAULT_SITE) -> Da
 
 def rolling_addresses(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """Estimated distinct addresses over the ``spans`` of days that end with each sketch's date."""
+    unions = {days: F.expr(f"hll_union_agg(IF(age < {days:d}, sketch, NULL))") for days in spans}
     return (
         sketches.withColumn("age", F.expr(f"explode(sequence(0, {max(spans) - 1:d}))"))
         .groupBy(F.expr("date_add(local_date, age) AS local_date"), "channel")
         .agg(
             F.expr("min(age) AS newest"),
-            *[F.expr(f"hll_sketch_estimate(hll_union_agg(IF(age < {days:d}, sketch, NULL))) AS addresses_{days}d") for days in spans],
+            *[F.hll_sketch_estimate(union).alias(f"addresses_{days}d") for days, union in unions.items()],
         )
         .where("newest = 0")
         .drop("newest")
@@ -55,8 +61,11 @@ def approx_channel_overlap(sessions: DataFrame) -> DataFrame:
     Sessions are reduced to one theta sketch per channel, and only the sketches are compared.
     """
     sketches = (
-        sessions.groupBy("channel")
+        sessions.select("channel", "ip_address", _merge_group())
+        .groupBy("channel", "merge_group")
         .agg(F.expr(f"theta_sketch_agg(ip_address, {SKETCH_BITS}) AS sketch"))
+        .groupBy("channel")
+        .agg(F.expr(f"theta_union_agg(sketch, {SKETCH_BITS}) AS sketch"))
         .withColumn("number", F.row_number().over(Window.orderBy("channel")))
     )
     later = sketches.where("number > 1").selectExpr(
@@ -108,19 +117,23 @@ def approx_heavy_hitters(hits: DataFrame, min_share: float = 0.005, tolerance: f
     """
     tracked = int(6 / tolerance)
     cut = min_share - tolerance / 2
-    values = hits.select("ip_address", bare_path("url_path").alias("path")).selectExpr(
-        "stack(2, 'address', ip_address, 'path', path) AS (kind, value)"
+    values = hits.select("ip_address", bare_path("url_path").alias("path"), _merge_group()).selectExpr(
+        "merge_group", "stack(2, 'address', ip_address, 'path', path) AS (kind, value)"
     )
     return (
-        values.groupBy("kind")
-        .agg(F.expr("count(*) AS total"), F.expr(f"approx_top_k(value, {int(2 / cut)}, {tracked}) AS leaders"))
-        .selectExpr("kind", "total", "inline(leaders) AS (value, hits)")
+        values.groupBy("kind", "merge_group")
+        .agg(F.expr("count(*) AS total"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"))
+        .groupBy("kind")
+        .agg(F.expr("sum(total) AS total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("kind", "total", f"inline(approx_top_k_estimate(sketch, {int(2 / cut)})) AS (value, hits)")
         .where(F.col("value").isNotNull() & (F.col("hits") >= F.col("total") * cut))
         .drop("total")
     )
 
 
-def approx_sampled_funnel(sessions: DataFrame, steps: DataFrame, site: Site = DEFAULT_SITE, one_in: int = 10) -> DataFrame:
+def approx_sampled_funnel(
+    sessions: DataFrame, steps: DataFrame, site: Site = DEFAULT_SITE, one_in: int = 10
+) -> DataFrame:
     """The funnel estimated from a sample. A hash of the id draws it, so the same rows give the same sample."""
     sample = sessions.where(f"pmod(xxhash64(id), {one_in:d}) = 0")
     return reach_by_step(sample, steps, site.channels).selectExpr(

@@ -3,8 +3,8 @@
 A view is a hit on a booking page (a step above 0). Hits are ordered by time and then by file position.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from faretrail.functions.web import is_booking
 from faretrail.operators.enrich import valid_hits
 from faretrail.operators.percentiles import exact_percentiles
 from faretrail.operators.sessions import SESSION_KEY, TIME_ORDER
-from faretrail.operators.slicing import SLICE, Slicer, with_neighbours
+from faretrail.operators.slicing import SLICE, Slicer, rows_before, with_neighbours
 from faretrail.runtime import literal_frame, materialize
 from faretrail.settings import DEFAULT_SITE, DEFAULT_URL_RULES, NO_CHANNEL, Site, UrlRule
 
@@ -68,35 +68,44 @@ def channel_reattribution(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFra
     )
 
 
-def _ladders(rules: Iterable[UrlRule]) -> dict[str, list[int]]:
-    """Each channel's steps in rising order."""
-    steps = defaultdict(set)
-    for rule in rules:
-        if rule.step > 0:
-            steps[rule.channel].add(rule.step)
-    return {channel: sorted(ladder) for channel, ladder in steps.items()}
+class _Rung(NamedTuple):
+    """One step of a channel's ladder. Rungs are numbered from 1 through all ladders in turn."""
 
+    channel: str
+    step: int
+    rung: int
+    ground: int
+    above: int
 
-def _with_climbs(hits: DataFrame, ladders: dict[str, list[int]]) -> tuple[DataFrame, list[str]]:
-    """Add one column per rung: the last rung that can be climbed in order from it, within the slice.
 
-    Rungs are numbered from 1 through all ladders in turn. A column is null until a hit on its rung.
+def _rungs(rules: Iterable[UrlRule]) -> list[_Rung]:
+    """Every channel's steps, each with the number just below its ladder and the count of rungs above it."""
+    steps = sorted({(rule.channel, rule.step) for rule in rules if rule.step > 0})
+    channels = [channel for channel, _ in steps]
+    return [
+        _Rung(channel, step, rung, channels.index(channel), channels[rung:].count(channel))
+        for rung, (channel, step) in enumerate(steps, start=1)
+    ]
+
+
+def _with_climbs(hits: DataFrame, rungs: Sequence[_Rung]) -> DataFrame:
+    """Add ``climb_<rung>``: the highest rung that the rest of the slice climbs in order from that one.
+
+    It is null if no hit is on the rung. Each column builds on the one above, so the top rungs come first.
     """
-    later = (
+    from_here_on = (
         Window.partitionBy(*SESSION_KEY, SLICE)
         .orderBy(*map(F.desc, TIME_ORDER))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    by_depth, rung = defaultdict(dict), 0
-    for ladder in ladders.values():
-        for index, step in enumerate(ladder, start=1):
-            rung += 1
-            depth = len(ladder) - index
-            reach = f"coalesce(climb_{rung + 1}, {rung})" if depth else rung
-            by_depth[depth][f"climb_{rung}"] = F.expr(f"max(IF(step = {step}, {reach}, NULL))").over(later)
-    for depth in sorted(by_depth):
-        hits = hits.withColumns(by_depth[depth])
-    return hits, [f"climb_{number}" for number in range(1, rung + 1)]
+
+    def climb(rung: _Rung) -> Column:
+        reach = f"coalesce(climb_{rung.rung + 1}, {rung.rung})" if rung.above else rung.rung
+        return F.expr(f"max(IF(step = {rung.step}, {reach}, NULL))").over(from_here_on)
+
+    for above in sorted({rung.above for rung in rungs}):
+        hits = hits.withColumns({f"climb_{rung.rung}": climb(rung) for rung in rungs if rung.above == above})
+    return hits
 
 
 def ordered_funnel(hits: DataFrame, rules: Iterable[UrlRule] = DEFAULT_URL_RULES) -> DataFrame:
@@ -106,16 +115,13 @@ def ordered_funnel(hits: DataFrame, rules: Iterable[UrlRule] = DEFAULT_URL_RULES
     and ``in_order`` passed all the channel's steps up to it in rising order. Each slice of a session is
     reduced to a table of how far it takes a visitor from each rung, and the tables are applied in turn.
     """
-    ladders = _ladders(rules)
-    rungs = [(channel, step) for channel, ladder in ladders.items() for step in ladder]
-    grid = literal_frame(
-        hits.sparkSession,
-        [(channel, step, rungs.index((channel, ladders[channel][0])), rung) for rung, (channel, step) in enumerate(rungs, 1)],
-        "channel string, step int, ground int, rung int",
-    )
-    climbing, climbs = _with_climbs(sliced_hits(hits), ladders)
-    slices = climbing.groupBy(*SESSION_KEY, SLICE).agg(
-        *session_facts("step"), F.array(*map(F.max, climbs)).cast("array<int>").alias("climbs")
+    rungs = _rungs(rules)
+    grid = literal_frame(hits.sparkSession, rungs, "channel string, step int, rung int, ground int, above int")
+    climbs = F.array(*[F.max(f"climb_{rung.rung}") for rung in rungs]).cast("array<int>")
+    slices = (
+        _with_climbs(sliced_hits(hits), rungs)
+        .groupBy(*SESSION_KEY, SLICE)
+        .agg(*session_facts("step"), climbs.alias("climbs"))
     )
     sessions = slices.groupBy(*SESSION_KEY).agg(
         *session_facts("last_step"), F.expr(f"sort_array(collect_list(struct({SLICE}, climbs))).climbs AS tables")
@@ -143,20 +149,20 @@ def page_transitions(hits: DataFrame) -> DataFrame:
               IF(previous IS NULL, '{START}', NULL), page, CAST(NULL AS DOUBLE),
               page, coalesce(next.page, '{EXIT}'), CAST(CAST(next.ts - ts AS DECIMAL(18, 6)) AS DOUBLE)
         ) AS (from_page, to_page, seconds)""")
-    departures = F.sum("transitions").over(Window.partitionBy("from_page"))
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_page"))
     return (
         moves.where("from_page IS NOT NULL")
         .groupBy("from_page", "to_page")
         .agg(F.expr("count(*) AS transitions"), F.expr("avg(seconds) AS mean_seconds"))
-        .select("from_page", "to_page", "transitions", (F.col("transitions") / departures).alias("share"), "mean_seconds")
+        .select("from_page", "to_page", "transitions", share.alias("share"), "mean_seconds")
     )
 
 
 def time_to_book(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per channel, the seconds and views from a booking session's first view to its first confirmation."""
     confirms = f"step = {site.booking_step:d}"
-    earlier_hits = Window.partitionBy(*SESSION_KEY, SLICE).orderBy(*TIME_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*SESSION_KEY).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hits = rows_before([*SESSION_KEY, SLICE], TIME_ORDER)
+    earlier_slices = rows_before(SESSION_KEY, [SLICE])
     slices = (
         sliced_hits(hits)
         .withColumn("confirmed", F.expr(f"count_if({confirms})").over(earlier_hits))
@@ -202,7 +208,7 @@ def error_impact(hits: DataFrame, site: Site = DEFAULT_SITE, slow_micros: int =
         .groupBy(*SESSION_KEY, "step")
         .agg(F.expr("min(struct(position, outcome)) AS first"), F.expr("max(position) AS last"))
     )
-    higher = Window.partitionBy(*SESSION_KEY).orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    higher = rows_before(SESSION_KEY, [F.desc("step")])
     return (
         steps.withColumns(
             {

@@ -17,7 +17,7 @@ MAX_PAGE_PAIRS = 1_000_000
 
 def url_importance(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The PageRank of every path, where each hit that the site itself referred is one link."""
-    links = hits.select(bare_path(internal_path("referer", site)).alias("source"), bare_path("url_path").alias("target"))
+    links = hits.select(bare_path(internal_path("referer", site)), bare_path("url_path")).toDF("source", "target")
     return page_rank(links.dropna()).withColumnsRenamed({"node": "path", "rank": "importance"})
 
 

@@ -37,7 +37,9 @@ def hit_quality_by_file(
             F.expr("count(hit_id) - count(DISTINCT hit_id) AS repeated"),
             *[F.expr(f"count_if({name}) AS {name}") for name in faults],
         )
-        .select("source_file", "hits", "no_ts", "no_ip", "no_session_id", "no_rule", "repeated", "other_day", "wrong_origin")
+        .select(
+            "source_file", "hits", "no_ts", "no_ip", "no_session_id", "no_rule", "repeated", "other_day", "wrong_origin"
+        )
     )
 
 

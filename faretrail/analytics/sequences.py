@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faretrail.analytics.journeys import page_views, session_facts, sliced_hits
 from faretrail.functions.web import is_booking
 from faretrail.operators.sessions import SESSION_KEY, TIME_ORDER
-from faretrail.operators.slicing import SLICE
+from faretrail.operators.slicing import SLICE, rows_before
 from faretrail.runtime import materialize, parallelism
 from faretrail.settings import DEFAULT_SITE, DEFAULT_URL_RULES, Site, UrlRule
 
@@ -82,9 +82,8 @@ def _session_outlines(views: DataFrame) -> DataFrame:
     last d. So between two points where some page appears for the first or last time, only each page's
     first and last view matter, and a slice shrinks to a size that depends on the number of pages alone.
     """
-    in_slice = Window.partitionBy(*SESSION_KEY, SLICE)
-    before = in_slice.orderBy(*TIME_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    after = in_slice.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
+    before = rows_before([*SESSION_KEY, SLICE], TIME_ORDER)
+    after = rows_before([*SESSION_KEY, SLICE], [F.desc("place")])
     return (
         views.select(
             *SESSION_KEY,
@@ -138,10 +137,10 @@ def frequent_page_sequences(
             "sessions",
             "bookings",
         )
-    names = F.transform("sequence", lambda code: F.element_at(pages, code))
+    names = F.array_join(F.transform("sequence", lambda code: F.element_at(pages, code)), SEPARATOR)
     return (
         grown.groupBy("sequence")
         .agg(F.expr("sum(sessions) AS sessions"), F.expr("sum(bookings) AS bookings"))
         .where(f"size(sequence) >= 2 AND sessions >= {needed}")
-        .select(F.array_join(names, SEPARATOR).alias("pages"), F.size("sequence").alias("page_count"), "sessions", "bookings")
+        .select(names.alias("pages"), F.size("sequence").alias("page_count"), "sessions", "bookings")
     )

@@ -54,14 +54,15 @@ def concurrent_sessions(sessions: DataFrame) -> DataFrame:
         peak_levels(sliced, ["hour"])
         .withColumn("peak_open", opening + F.col("peak"))
         .join(starts, "hour")
-        .select(from_micros("hour").alias("hour_start"), "started", "peak_open", from_micros("peak_instant").alias("peak_time"))
+        .withColumns({"hour_start": from_micros("hour"), "peak_time": from_micros("peak_instant")})
+        .select("hour_start", "started", "peak_open", "peak_time")
     )
 
 
 def hourly_sessions(sessions: DataFrame, min_hours: int = 1) -> DataFrame:
     """Sessions starting in every hour from the first session's to the last one's, empty hours included.
 
-    A shorter history is extended backwards to ``min_hours``.
+    A shorter history is extended backwards to ``min_hours``. The windows see one row per hour, not sessions.
     """
     counts = sessions.groupBy(hour_start("session_start_time").alias("hour_start")).agg(F.expr("count(*) AS sessions"))
     in_order = Window.orderBy("hour_start")

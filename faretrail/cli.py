@@ -48,6 +48,7 @@ class Invocation:
         return Site(
             file_pattern=self.args.file_pattern,
             file_date_position=self.args.file_date_position,
+            timestamp_format=self.args.timestamp_format,
             offset_hours=self.args.offset_hours,
         )
 
@@ -218,6 +219,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--file-date-position", type=int, default=DEFAULT_SITE.file_date_position, help="where their date begins"
     )
+    parser.add_argument("--timestamp-format", help="Spark datetime pattern of the exports, if they are not ISO 8601")
     parser.add_argument("--offset-hours", type=int, default=DEFAULT_SITE.offset_hours, help="reporting clock minus UTC")
     parser.add_argument("--url-rules", help="a Parquet table of URL rules to use instead of the built-in ones")
     parser.add_argument("--rows", type=int, default=100, help="rows of a result to show (default: %(default)s)")
@@ -235,7 +237,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("faretrail").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.master, dict(pair.split("=", 1) for pair in args.conf))
+    conf = dict(pair.split("=", 1) for pair in args.conf)
+    spark = SparkSession.getActiveSession() or build_session(args.master, conf)
     result = args.function(Invocation(spark, args))
     if args.save:
         result.write.parquet(args.save)

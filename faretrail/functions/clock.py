@@ -14,6 +14,7 @@ from faretrail.settings import DEFAULT_SITE, Site
 SECONDS_PER_DAY = 86_400
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _ISO_TIMESTAMP = (
     r"\A\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
     r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
@@ -32,7 +33,7 @@ def to_micros(name: str) -> Column:
 
 def from_micros(name: str) -> Column:
     """The inverse of :func:`to_micros`."""
-    return F.expr(f"{_EPOCH} + INTERVAL '0.000001' SECOND * {name}")
+    return F.expr(f"{_EPOCH} + {_MICROSECOND} * {name}")
 
 
 def seconds_between(start: str, end: str) -> Column:
@@ -66,11 +67,16 @@ def period_number(name: str, length: timedelta) -> Column:
     return F.expr(f"({name} - TIMESTAMP_NTZ '0000-01-01 00:00:00') div {period}")
 
 
-def parse_timestamp(name: str) -> Column:
-    """ISO 8601 text in the named column as UTC; null unless it is a complete, existing time.
+def parse_timestamp(name: str, pattern: str | None = None) -> Column:
+    """The named text as a time in UTC; null unless it is a complete, existing time.
 
-    A space may stand for the ``T``. Text without ``Z`` or an offset is taken to be UTC already.
+    The text follows a Spark datetime ``pattern``, or else ISO 8601, in which a space may stand for the
+    ``T``. Text without a zone is taken to be UTC already.
     """
+    if pattern:
+        as_utc = F.try_to_timestamp(F.concat(name, F.lit("|Z")), F.lit(f"{pattern}|X"))
+        instant = F.coalesce(as_utc, F.try_to_timestamp(name, F.lit(pattern)))
+        return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(instant)
     return F.expr(f"""
         CASE WHEN NOT {name} RLIKE r'{_ISO_TIMESTAMP}' THEN NULL
              WHEN substr({name}, -6, 1) IN ('+', '-')

@@ -18,7 +18,9 @@ def file_date(name: str, site: Site = DEFAULT_SITE) -> Column:
 
 def cookie_session_id(name: str, site: Site = DEFAULT_SITE) -> Column:
     """The first complete session id in the named cookie header; null if there is none."""
-    pattern = rf"{re.escape(site.cookie_name)}=([\p{{L}}\p{{N}}_]{{{site.session_id_length:d}}})"
+    length = f"{{{site.session_id_length:d}}}"
+    # The first alternative is only a quicker way to match the usual ASCII ids.
+    pattern = rf"{re.escape(site.cookie_name)}=(\w{length}|[\p{{L}}\p{{N}}_]{length})"
     return F.nullif(F.regexp_extract(name, pattern, 1), F.lit(""))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from faretrail.functions.clock import in_micros, to_micros
 from faretrail.functions.web import internal_path
 from faretrail.models.learning import Measures, fit_logistic, in_newest_files, measure, with_probability
-from faretrail.operators.components import component_roots
+from faretrail.operators.components import tree_roots
 from faretrail.operators.enrich import valid_hits
 from faretrail.operators.slicing import Slicer, with_neighbours, with_running
 from faretrail.runtime import materialize
@@ -102,8 +102,8 @@ def split_cookieless_hits(
     logger.info("links between hits with cookies on the newest files: %s", measures)
 
     scored = with_probability(offers.where("NOT has_cookie"), model)
-    links = scored.where(F.col("probability") >= threshold).selectExpr("row_ord AS node", "predecessor AS neighbour")
-    visitors = scored.join(component_roots(links), F.expr("row_ord = node"), "left").selectExpr(
+    links = scored.where(F.col("probability") >= threshold).selectExpr("row_ord AS node", "predecessor AS parent")
+    visitors = scored.join(tree_roots(links), F.expr("row_ord = node"), "left").selectExpr(
         "row_ord",
         "source_file",
         "ip_address",

@@ -59,8 +59,7 @@ def fit_logistic(
             predictionCol="",
             regParam=1 / total,
             standardization=False,
-            maxIter=40,
-            tol=1e-5,
+            maxIter=25,
         )
         return Pipeline(stages=[hasher, regression]).fit(cells)
 
@@ -71,7 +70,7 @@ def with_probability(rows: DataFrame, model: PipelineModel, name: str = "probabi
 
 
 def measure(scored: DataFrame, label: str, probability: str = "probability") -> Measures:
-    """Judge probabilities by a boolean label, from a histogram of fixed size made in one pass."""
+    """Compare probabilities with a boolean label, from a histogram of fixed size made in one pass."""
     bins = (
         scored.groupBy(F.expr(f"floor({probability} * {SCORE_BINS}) AS bin"))
         .agg(

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.runtime import WorkArea
-from faretrail.sources.catalog import Database
 
 FEATURES = {
     "log_seconds": "ln(1D + session_duration)",
@@ -99,12 +98,9 @@ def segment_sessions(sessions: DataFrame, segments: int = 5, tolerance: float =
         return scaled.withColumn("segment", _settle(points, segments, tolerance))
 
 
-def write_profiles(segmented: DataFrame, database: Database) -> DataFrame:
-    """Store each segment's size and mean features in the table ``session_segments``, and return them."""
+def segment_profiles(segmented: DataFrame) -> DataFrame:
+    """Each segment's size and mean features, standardised and in their own units."""
     averaged = (*FEATURES, "session_duration", "num_pages_accessed", "last_step")
-    profiles = segmented.groupBy("segment").agg(
+    return segmented.groupBy("segment").agg(
         F.expr("count(*) AS sessions"), *[F.expr(f"avg({name}) AS mean_{name}") for name in averaged]
     )
-    table = database.table("session_segments", profiles.schema).create()
-    table.replace_all(profiles)
-    return table.read()

@@ -1,8 +1,4 @@
-"""Connected components by alternating large-star and small-star passes.
-
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Passes grow
-with the logarithm of a component's size rather than its diameter, and never add edges.
-"""
+"""Connected components, in a number of passes that grows with the logarithm of their size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +6,15 @@ from pyspark.sql import functions as F
 from faretrail.operators.slicing import with_group_totals
 from faretrail.runtime import WorkArea
 
+JUMPS_PER_PASS = 3
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the lowest node of its component, ``root``. Roots themselves have no row.
 
     ``edges`` has the columns ``node`` and ``neighbour``. Direction, loops, repeats and nulls are ignored.
+    The method is the alternation of large and small stars of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014), which never adds edges.
     """
     spark = edges.sparkSession
     area = WorkArea(spark)
@@ -30,6 +30,28 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("high AS node", "low AS root")
 
 
+def tree_roots(links: DataFrame) -> DataFrame:
+    """Map each ``node`` to the ``root`` that following ``parent`` ends at. Roots themselves have no row.
+
+    For graphs with one parent per node and no cycles this is cheaper than :func:`component_roots`: every
+    pass follows the pointers a few times, which multiplies the distance that they span.
+    """
+    spark = links.sparkSession
+    area = WorkArea(spark)
+    pointers = area.materialize(links.where("parent IS NOT NULL").selectExpr("node", "parent AS root", "true AS moved"))
+    while not pointers.where("moved").isEmpty():
+        onward = pointers.selectExpr("node AS root", "root AS farther")
+        moving = pointers.where("moved")
+        for _ in range(JUMPS_PER_PASS):
+            moving = moving.join(onward, "root", "left").selectExpr(
+                "node", "coalesce(farther, root) AS root", "farther IS NOT NULL AS moved"
+            )
+        previous_area, area = area, WorkArea(spark)
+        pointers = area.materialize(pointers.where("NOT moved").union(moving))
+        previous_area.close()
+    return pointers.drop("moved")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
 

@@ -70,14 +70,13 @@ def page_rank(
 
 def _step(state: DataFrame, edges: DataFrame, last: int) -> DataFrame:
     """Add the iterate that follows ``x<last>``."""
+    earlier = ", ".join(f"max(IF(share IS NULL, x{index}, NULL)) AS x{index}" for index in range(last + 1))
     return (
         state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
         .join(edges, ["id", "shard"])
-        .groupBy(F.expr("to_id AS id"), F.expr("to_shards AS shards"))
-        .agg(
-            *[F.expr(f"max(IF(share IS NULL, x{index}, NULL)) AS x{index}") for index in range(last + 1)],
-            F.expr(f"1 + coalesce(sum(share * x{last}), 0) AS x{last + 1}"),
-        )
+        .groupBy("to_id", "to_shards")
+        .agg(F.expr(f"struct({earlier}, 1 + coalesce(sum(share * x{last}), 0) AS x{last + 1}) AS iterates"))
+        .selectExpr("to_id AS id", "to_shards AS shards", "iterates.*")
     )
 
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faretrail.runtime import parallelism
@@ -24,6 +24,11 @@ MAX_SLICES = 8192
 Fold = tuple[Callable[[Column | str], Column], Column | str]
 
 
+def rows_before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    """The window of a key's rows that come before the current one."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def slice_count(spark: SparkSession) -> int:
     """Enough slices that even a key holding every row is spread over all tasks."""
     return min(16 * parallelism(spark), MAX_SLICES)
@@ -31,7 +36,8 @@ def slice_count(spark: SparkSession) -> int:
 
 def _quantiles(rows: DataFrame, value: Column, slices: int) -> list[float]:
     shares = [index / slices for index in range(1, slices)]
-    values = rows.select(value.cast("double").alias("value"))
+    # Coalescing bounds the number of sketches to merge, however many files there are.
+    values = rows.select(value.cast("double").alias("value")).coalesce(parallelism(rows.sparkSession))
     return values.approxQuantile("value", shares, 0.25 / slices)
 
 
@@ -112,7 +118,7 @@ def with_running(
     """
     direction = F.desc if backwards else F.asc
     values = rows.withColumns({name: _column(value) for name, (_, value) in folds.items()})
-    earlier = Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows_before(keys, [direction(SLICE)])
     carried = (
         values.groupBy(*keys, SLICE)
         .agg(*[fold(name).alias(name) for name, (fold, _) in folds.items()])

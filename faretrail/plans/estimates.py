@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.analytics import estimates
-from faretrail.runtime import scratch_path
-from faretrail.sources.catalog import Database
+from faretrail.runtime import materialize
 from faretrail.sources.dataset import Dataset
 
 
@@ -14,12 +13,9 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_visitors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Daily, weekly and four-week distinct addresses, from daily sketches stored under ``output``."""
+    """Daily, weekly and four-week distinct addresses, from daily sketches stored in ``output``."""
     sketches = estimates.daily_address_sketches(Dataset(spark, data_dir).sessions())
-    database = Database(spark, output or scratch_path(spark, "sketches"))
-    table = database.table("address_sketches", sketches.schema, sort_by=("local_date",)).create()
-    table.replace_all(sketches)
-    return estimates.rolling_addresses(table.read())
+    return estimates.rolling_addresses(materialize(sketches, output))
 
 
 def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from faretrail.analytics import quality
 from faretrail.operators.dedupe import distinct_requests
 from faretrail.operators.sessions import ATTRIBUTES, sessionize
 from faretrail.operators.visits import idle_gap_visits
-from faretrail.runtime import scratch_path
-from faretrail.sources.catalog import Database
+from faretrail.runtime import materialize
 from faretrail.sources.dataset import Dataset
 
 
@@ -83,14 +82,9 @@ FROM numbered GROUP BY ip_address, visitor, visit
 
 
 def dedupe_hits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each request once, with all its columns, in the table ``requests`` under ``output``."""
-    requests = distinct_requests(Dataset(spark, data_dir).hits())
-    database = Database(spark, output or scratch_path(spark, "requests"))
-    table = database.table("requests", requests.schema, sort_by=("row_ord",)).create()
-    table.replace_all(requests)
-    return table.read().select(
-        "row_ord", "hit_id", "source_file", "ts", "ip_address", "url_path", "country_code", "copies"
-    )
+    """Store each request once, with all its columns, in the new folder ``output`` or else in scratch space."""
+    requests = materialize(distinct_requests(Dataset(spark, data_dir).hits()), output)
+    return requests.select("row_ord", "hit_id", "source_file", "ts", "ip_address", "url_path", "country_code", "copies")
 
 
 DISTINCT_REQUESTS_SQL = """

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faretrail.analytics.funnels import funnel_conversion
 from faretrail.models import automation, cookieless, forecast, next_page, odds, propensity, segments
 from faretrail.operators.sessions import sessionize
-from faretrail.runtime import scratch_path
-from faretrail.sources.catalog import Database
+from faretrail.runtime import materialize, scratch_path
 from faretrail.sources.dataset import Dataset
 
 
@@ -27,9 +26,9 @@ def next_page_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each session's segment, 0 to 4. The segments' profiles are stored under ``output``."""
+    """Each session's segment, 0 to 4. The segments' profiles are written to ``output``."""
     segmented = segments.segment_sessions(Dataset(spark, data_dir).sessions())
-    segments.write_profiles(segmented, Database(spark, output or scratch_path(spark, "segments")))
+    materialize(segments.segment_profiles(segmented), output)
     return segmented.select("id", "segment")
 
 

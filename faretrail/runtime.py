@@ -18,6 +18,8 @@ T = TypeVar("T")
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Even with the UI off, Spark renders the plan again after every adaptive stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Sketch aggregates have a few hundred groups; past this threshold Spark sorts their whole input.
@@ -110,17 +112,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return a scan of that copy.
+def materialize(rows: DataFrame, output: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into the new folder ``output`` or else the shared one, and scan that copy.
 
     This cuts the lineage in a way that survives lost executors. The copy also has a measured size,
     so Spark broadcasts it in a join only if it really is small.
     """
     spark = rows.sparkSession
-    return _write_and_read(spark, rows, scratch_path(spark, "rows"))
+    return _write_and_read(spark, rows, output or scratch_path(spark, "rows"))
 
 
 class WorkArea:

@@ -12,6 +12,7 @@ class Site:
     Attributes:
         file_pattern: Regular expression that the whole name of a daily export matches.
         file_date_position: Where ``yyyy.MM.dd`` begins in that name, counted from 1.
+        timestamp_format: Spark datetime pattern of the exports' times; ``None`` for ISO 8601.
         cookie_name: The cookie that carries the session id.
         session_id_length: Word characters in a complete session id.
         origin: Scheme and host of the site, as they appear in referrers.
@@ -27,6 +28,7 @@ class Site:
 
     file_pattern: str = r"[a-z]{6}_access-p-pal-[0-9]{4}\.[0-9]{2}\.[0-9]{2}\.csv"
     file_date_position: int = 21
+    timestamp_format: str | None = None
     cookie_name: str = "JSESSIONID"
     session_id_length: int = 32
     origin: str = "https://book.air.example"

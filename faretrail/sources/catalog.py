@@ -1,7 +1,8 @@
 """Parquet tables in Spark's catalog, addressed by the folder that holds them.
 
-All changes are table statements that Spark carries out; nothing here deletes files. Parquet has no
-transactions, so a table must have one writer at a time.
+All changes are table statements that Spark carries out, and only on tables that this module created: a
+folder that it does not know is refused, never adopted. Parquet has no transactions, so a table must have
+one writer at a time.
 """
 
 import hashlib
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faretrail.runtime import collect_at_most, hadoop_path, literal_frame
+from faretrail.runtime import collect_at_most, hadoop_path
 
 MAX_PARTITIONS = 100_000
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -82,23 +83,27 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table is in the catalog, or an earlier session left its folder."""
-        return self.spark.catalog.tableExists(self.full_name) or self._has_folder()
+        return self._is_registered() or self._has_path(self.location)
 
     def create(self) -> "Table":
-        """Create the table if it is absent. A folder that the catalog has forgotten is attached as it is."""
-        if self.spark.catalog.tableExists(self.full_name):
+        """Create the table if it is absent. One that an earlier session made is attached as it is."""
+        if self._is_registered():
             return self
         self.database.create()
         statement = f"CREATE TABLE {self.full_name} ({self.schema.toDDL()}) USING parquet"
         if self.partition_by:
             # Inserts ignore this option on the writer. Without it, an overwrite empties every partition.
             statement += f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition_by})"
-        if not self._has_folder():
+        claim = f"{self.database.location}/_table_{self.name}"
+        if not self._has_path(self.location):
+            self._mark(claim)
             self.spark.sql(statement)
-            return self
-        self.spark.sql(f"{statement} LOCATION :folder", {"folder": self.location})
-        if self.partition_by:
-            self.spark.catalog.recoverPartitions(self.full_name)
+        elif self._has_path(claim):
+            self.spark.sql(f"{statement} LOCATION :folder", {"folder": self.location})
+            if self.partition_by:
+                self.spark.catalog.recoverPartitions(self.full_name)
+        else:
+            raise FileExistsError(f"{self.location} exists, but is not a table that faretrail made")
         return self
 
     def attach(self) -> "Table":
@@ -109,8 +114,8 @@ class Table:
 
     def can_drop(self) -> bool:
         """Whether ``DROP TABLE`` would leave no rows behind, which takes a catalog that owns the files."""
-        if not self.spark.catalog.tableExists(self.full_name):
-            return not self._has_folder()
+        if not self._is_registered():
+            return not self._has_path(self.location)
         description = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").first()[0]
         return json.loads(description)["type"] == "MANAGED"
 
@@ -164,10 +169,10 @@ class Table:
         changed. An interrupted change must be repeated before the next one, as streams do by themselves.
         """
         staged = self.database.table(f"{self.name}_staged", self.schema).create()
-        filesystem, mark = hadoop_path(self.spark, f"{staged.location}/_holds_{change_id}")
-        if not filesystem.exists(mark):
+        mark = f"{staged.location}/_holds_{change_id}"
+        if not self._has_path(mark):
             staged.replace_all(change(self.read(partitions)))
-            filesystem.createNewFile(mark)
+            self._mark(mark)
         self.replace_partitions(staged.read(), partitions)
 
     def _empty_partition(self, value: str | None) -> None:
@@ -178,10 +183,17 @@ class Table:
             {"value": value},
         )
 
-    def _has_folder(self) -> bool:
-        filesystem, path = hadoop_path(self.spark, self.location)
+    def _is_registered(self) -> bool:
+        return self.spark.catalog.tableExists(self.full_name)
+
+    def _has_path(self, location: str) -> bool:
+        filesystem, path = hadoop_path(self.spark, location)
         return filesystem.exists(path)
 
+    def _mark(self, location: str) -> None:
+        filesystem, path = hadoop_path(self.spark, location)
+        filesystem.createNewFile(path)
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rows in the catalog's column order. Rebalancing splits a large partition and merges small ones."""
         columns = [name for name in self.schema.names if name != self.partition_by]

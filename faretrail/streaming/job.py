@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from faretrail.runtime import WorkArea
+from faretrail.runtime import WorkArea, literal_path
 from faretrail.schemas import ACCESS_HITS, STORED_SESSIONS
 from faretrail.settings import DEFAULT_SITE, Site
 from faretrail.sources.catalog import Database

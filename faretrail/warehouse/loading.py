@@ -117,7 +117,7 @@ class Loader:
             sessions, lines = sessionize_exports(spark, exports, area, self.rules, self.site)
             rows = self._as_stored(sessions)
             made = require_valid_sessions(rows)
-            table.replace_partitions(rows, names)
+            table.replace_partitions(rows, [name for name in names if not lines[name].valid])
 
         totals = table.read(names).groupBy("source_file").agg(F.count("*"), F.sum("num_pages_accessed")).collect()
         stored = {name: (count, pages) for name, count, pages in totals}

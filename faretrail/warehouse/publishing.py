@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from faretrail.analytics import funnels, reports
-from faretrail.runtime import WorkArea, side_by_side
+from faretrail.runtime import WorkArea, literal_path, materialize, side_by_side
 from faretrail.settings import DEFAULT_SITE, Site
 from faretrail.sources.countries import iso_countries
 from faretrail.warehouse.tables import Warehouse
@@ -66,8 +66,8 @@ def publish_reports(
     with WorkArea(spark) as area:
         sessions = area.materialize(warehouse.sessions.read().select(*_REPORTED_COLUMNS))
         suite = standard_reports(sessions, warehouse.steps.read(), countries, site)
-        side_by_side(*[partial(report.write.parquet, f"{output}/{name}") for name, report in suite.items()])
-    return {name: spark.read.schema(report.schema).parquet(f"{output}/{name}") for name, report in suite.items()}
+        written = side_by_side(*[partial(materialize, report, f"{output}/{name}") for name, report in suite.items()])
+    return dict(zip(suite, written))
 
 
 def chart_values(published: Mapping[str, DataFrame]) -> DataFrame:
@@ -87,4 +87,4 @@ def export_session_details(
     """Write one flat row per session to ``output``, divided by local end date, and return them as read back."""
     details = reports.session_details(sessions, steps, countries, site)
     details.hint("rebalance", "local_end_date").write.partitionBy("local_end_date").parquet(output)
-    return sessions.sparkSession.read.schema(details.schema).parquet(output).selectExpr(*details.columns)
+    return sessions.sparkSession.read.schema(details.schema).parquet(literal_path(output)).selectExpr(*details.columns)

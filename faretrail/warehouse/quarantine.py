@@ -16,5 +16,6 @@ def quarantine_lines(database: Database, folder: str, site: Site = DEFAULT_SITE)
     exports = readable_exports(spark, folder, site)
     table = database.table("quarantine", "source_file string, line string, reason string", "source_file").create()
     with WorkArea(spark) as area:
-        table.replace_partitions(set_aside_lines(read_lines(spark, exports), area), [export.name for export in exports])
+        faulty = set_aside_lines(read_lines(spark, exports, site), area)
+        table.replace_partitions(faulty, [export.name for export in exports])
     return table

@@ -63,4 +63,6 @@ class Warehouse:
         """Run a Spark SQL statement that names ``sessions``, ``load_ledger`` and ``funnel_steps``."""
         for table in self.tables:
             table.attach()
+        # Spark does not know the size of a partitioned table, and needs it to broadcast the ledger.
+        self.spark.sql(f"ANALYZE TABLE {self.ledger.full_name} COMPUTE STATISTICS NOSCAN")
         return self.database.sql(statement)

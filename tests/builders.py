@@ -139,7 +139,8 @@ def _awkward_time(draw: random.Random) -> datetime:
 def awkward_hits(count: int = 1500) -> list[dict]:
     """Hits of which a third are one proxy's, with nulls in every column that may have them."""
     draw = random.Random(1)
-    urls = [*DESKTOP.values(), *MOBILE.values(), None, "", "/?a#b", "/é ", f"{DESKTOP[5]}#top", f"{MOBILE[3]}{DESKTOP[6]}"]
+    urls = [*DESKTOP.values(), *MOBILE.values(), None, "", "/?a#b", "/é "]
+    urls += [f"{DESKTOP[5]}#top", f"{MOBILE[3]}{DESKTOP[6]}"]
     referers = [None, "-", "://", "HTTPS://WWW.Ä.EXAMPLE:8/x", "http://a.example?b://c", "app://a.example", ORIGIN]
     hits = []
     for row_ord in draw.sample([*range(-count, count), 2**62, 2**62 + 1], count):
@@ -174,6 +175,7 @@ def awkward_sessions(count: int = 900) -> list[dict]:
     """Stored sessions with repeats, reversed times, unknown steps and every spelling of a missing value."""
     draw = random.Random(2)
     degrees = [None, "NaN", "-0.5", "0.5", "90", "90.01", "-180.0", "1e1", " 3", "Infinity"]
+    zones = [None, "NaN", "UTC", "asia/tokyo", "Asia/Nowhere", "Asia/Kathmandu", "US/Pacific"]
     sessions = []
     for number in draw.sample(range(-count, 10 * count), count):
         start = _awkward_time(draw)
@@ -196,7 +198,7 @@ def awkward_sessions(count: int = 900) -> list[dict]:
                 city_name=draw.choice([None, "NaN", "", " Bex ", "Ōra", "ｚ", "𝒵"]),
                 latitude=draw.choice(degrees),
                 longitude=draw.choice(degrees),
-                timezone=draw.choice([None, "NaN", "UTC", "asia/tokyo", "Asia/Nowhere", "Asia/Kathmandu", "US/Pacific"]),
+                timezone=draw.choice(zones),
                 source_file=draw.choice([None, daily(9), daily(10), daily(11), "odd name=50%.csv"]),
             )
         )

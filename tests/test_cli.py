@@ -32,7 +32,7 @@ def test_a_warehouse_can_be_run_from_the_command_line(spark, landing, tmp_path,
     assert "bookings_per_day" in run("report", warehouse, str(tmp_path / "reports"))
     assert "clean_sessions" in run("migrate", warehouse)
     assert "sessions_by_day" in run("compact", warehouse)
-    assert "Confirmation" in run("sql", warehouse, "FROM sessions JOIN funnel_steps ON last_step = step_number SELECT *")
+    assert "Confirmation" in run("sql", warehouse, "FROM sessions JOIN funnel_steps ON last_step = step_number")
     with embedded_database(spark) as url:
         assert "after: 3" in run("copy", warehouse, url)
     run("export", warehouse, str(tmp_path / "details"))

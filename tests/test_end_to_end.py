@@ -105,7 +105,12 @@ def test_sessions(loaded):
         "visitors_by_channel": [("CUI", 5), ("Mobile", 2), ("Unknown", 1), ("na", 1)],
         "bookings_by_channel": [("CUI", 1), ("Mobile", 1)],
         "bookings_per_day": [(date(2019, 11, 18), "CUI", 1), (date(2019, 11, 19), "Mobile", 1)],
-        "visitors_by_country": [("JP", None, 2, "JPN"), ("PH", None, 2, "PHL"), ("AP", None, 1, None), ("AU", None, 1, "AUS")],
+        "visitors_by_country": [
+            ("JP", None, 2, "JPN"),
+            ("PH", None, 2, "PHL"),
+            ("AP", None, 1, None),
+            ("AU", None, 1, "AUS"),
+        ],
         "channel_share": [
             ("visitors", "CUI", 5, 5 / 9, 1.0),
             ("visitors", "Mobile", 2, 2 / 9, 1.0),

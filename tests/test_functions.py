@@ -102,8 +102,8 @@ def test_the_source_is_the_referring_host(check):
 
 
 def test_only_the_sites_own_origin_is_internal(check):
-    cases = {"https://book.air.example/a?b": "/a?b", "https://book.air.example": None, "https://book.air.example.x/": None}
-    check(web.internal_path("value"), cases)
+    origin = Site().origin
+    check(web.internal_path("value"), {f"{origin}/a?b": "/a?b", origin: None, f"{origin}.x/": None})
 
 
 def test_timestamps_become_utc_or_null(check):
@@ -119,8 +119,15 @@ def test_timestamps_become_utc_or_null(check):
     check(clock.parse_timestamp("value"), good | dict.fromkeys(bad))
 
 
+def test_timestamps_may_follow_another_pattern(check):
+    skipped_hour = datetime(2024, 3, 10, 2, 30)
+    check(clock.parse_timestamp("value", "MMM d, yyyy @ HH:mm"), {"Mar 10, 2024 @ 02:30": skipped_hour, "-": None})
+    check(clock.parse_timestamp("value", "dd/MMM/yyyy:HH:mm:ss Z"), {"10/Mar/2024:10:30:00 +0800": skipped_hour})
+
+
 def test_clock_arithmetic_ignores_the_session_time_zone(spark):
-    times = [datetime(2024, 3, 10, 2, 30, 0, 7), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(9999, 1, 1, 0, 0, 0, 1)]
+    times = [datetime(2024, 3, 10, 2, 30, 0, 7), datetime(1969, 12, 31, 23, 59, 59, 999999)]
+    times.append(datetime(9999, 1, 1, 0, 0, 0, 1))
     values = literal_frame(spark, [(time,) for time in times], "value timestamp_ntz")
     rows = values.withColumn("micros", clock.to_micros("value")).select(
         "micros", clock.from_micros("micros"), clock.hour_start("value"), clock.local_time("value")
@@ -153,18 +160,14 @@ def test_doubles_survive_being_stored_as_text(spark, numbers):
 
 def test_broken_quoting_and_wrong_field_counts_give_no_record(check):
     broken = ['a,"b', 'a,b"c', 'a,"b"c', 'a, "b"', 'a,"b\\"c"', "a", "a,b,c", "a,b,"]
-    check(records.record_fields("value", 2), {'"a,""b""",c\\': (None, 'a,"b"', "c\\")} | dict.fromkeys(broken))
-
-
-def test_a_noncharacter_does_not_cut_a_record_short(check):
-    check(records.record_fields("value", 2), {"a\uffffb,c": (None, "a\ufffdb", "c")})
+    check(records.record_fields("value", 2), {'"a,""b""",c\\': ('a,"b"', "c\\")} | dict.fromkeys(broken))
 
 
 def test_a_very_long_field_is_read_whole(check):
-    check(records.record_fields("value", 2), {'x,"' + 'a""' * 100_000 + '"': (None, "x", 'a"' * 100_000)})
+    check(records.record_fields("value", 2), {'x,"' + 'a""' * 100_000 + '"': ("x", 'a"' * 100_000)})
 
 
-FIELDS = st.text(st.sampled_from('"",,\\ #\t\r\0a\'é𝒵\N{BYTE ORDER MARK}'), max_size=6)
+FIELDS = st.text(st.sampled_from('"",,\\ #\t\r\0a\'é𝒵\N{BYTE ORDER MARK}\uffff'), max_size=6)
 
 
 @settings(SPARK_EXAMPLES, max_examples=15)
@@ -174,7 +177,7 @@ def test_records_read_back_what_a_csv_writer_wrote(spark, rows, quote_all):
     csv.writer(written, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL, lineterminator="\n").writerows(rows)
     lines = literal_frame(spark, [(line,) for line in written.getvalue().split("\n")[:-1]], "line string")
     parsed = lines.select(records.record_fields("line", 3), records.header_names("line")).collect()
-    assert [tuple(field or "" for field in record[1:]) for record, _ in parsed] == rows
+    assert [tuple(field or "" for field in record) for record, _ in parsed] == rows
     assert [tuple(names) for _, names in parsed] == rows
 
 

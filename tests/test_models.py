@@ -54,7 +54,8 @@ def test_propensity_beats_the_booking_rate_of_the_source(sample, tmp_path):
 
 def test_propensity_uses_only_the_first_hit_and_scores_unseen_values(spark, tmp_path):
     hits = [hit(day, source_file=daily(day)) for day in (1, 2, 3)]
-    hits += [hit(4, step=6, seconds=1, source_file=daily(3)), hit(5, source_file=daily(4), url_path=None, referer="x://y")]
+    hits.append(hit(4, step=6, seconds=1, source_file=daily(3)))
+    hits.append(hit(5, source_file=daily(4), url_path=None, referer="x://y"))
     scored, _ = propensity.booking_propensity(enriched(spark, hits), str(tmp_path / "model"))
     left, booked, unseen = sorted(scored.collect())
     assert (left.booked, booked.booked) == (False, True)
@@ -111,7 +112,7 @@ def test_next_page_uses_the_page_before_and_falls_back_on_leaving(spark):
     assert (predicted.count(), accuracy) == (6, 1.0)
 
 
-def test_segments_are_stable_and_tighter_than_bands_of_engagement(data, database):
+def test_segments_are_stable_and_tighter_than_bands_of_engagement(data):
     segmented = segments.segment_sessions(data.sessions())
     rows = segmented.orderBy("id").toPandas()
     raw = np.column_stack([np.log1p(rows.session_duration), np.log1p(rows.num_pages_accessed), rows.last_step])
@@ -123,7 +124,7 @@ def test_segments_are_stable_and_tighter_than_bands_of_engagement(data, database
     assert set(labels) == set(range(5))
     assert (distances.argmin(axis=1) == labels).mean() >= 0.98
     assert distances[np.arange(len(rows)), labels].sum() <= sum(band.var(axis=0).sum() * len(band) for band in bands)
-    assert dict(segments.write_profiles(segmented, database).select("segment", "sessions").collect()) == Counter(labels)
+    assert dict(segments.segment_profiles(segmented).select("segment", "sessions").collect()) == Counter(labels)
 
 
 def test_identical_sessions_form_one_segment(spark):

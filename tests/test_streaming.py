@@ -139,7 +139,11 @@ def test_matching_by_periods_equals_trying_every_pair(spark):
         [(f"s{draw.randrange(20)}", T0 + timedelta(minutes=5 * draw.randrange(50))) for _ in range(count)]
         for count in (400, 80)
     )
-    expected = [(name, ts) for name, ts in payments if not any(n == name and ts <= t <= ts + wait for n, t in confirmations)]
+    expected = [
+        (payer, paid)
+        for payer, paid in payments
+        if not any(name == payer and paid <= time <= paid + wait for name, time in confirmations)
+    ]
     frames = [literal_frame(spark, rows, "session_id string, ts timestamp_ntz") for rows in (payments, confirmations)]
     assert_rows(without_confirmation(*frames, wait), expected)
 

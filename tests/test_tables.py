@@ -35,6 +35,12 @@ def test_replacing_partitions_leaves_the_others_alone(spark, counts):
     assert_rows(counts.read(), [(None, 7)])
 
 
+def test_a_foreign_folder_is_never_taken_for_a_table(database, tmp_path):
+    (tmp_path / "tables" / "counts").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        database.table("counts", COUNTS).create()
+
+
 def test_a_rewrite_applies_once_even_if_its_publication_was_cut_short(spark, counts, monkeypatch):
     def increment(rows):
         return rows.withColumn("n", F.col("n") + 1)
