@@ -1,4 +1,4 @@
-"""Where sessions come from, which sources deserve the credit for bookings, and who comes back to book."""
+"""Where sessions come from, what they search for, who gets the credit for bookings, and who comes back to book."""
 
 from datetime import timedelta
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.functions.clock import in_micros, to_micros
-from faretrail.functions.web import bare_path, is_booking, referrer_source
-from faretrail.operators.sessions import session_entries
+from faretrail.functions.web import bare_path, is_booking, query_parameter, referrer_source
+from faretrail.operators.enrich import valid_hits
+from faretrail.operators.sessions import SESSION_KEY, session_entries
 from faretrail.operators.slicing import with_running, with_slices
 from faretrail.runtime import materialize
 from faretrail.settings import DEFAULT_SITE, Site
@@ -28,6 +29,38 @@ def landing_pages(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     )
 
 
+def route_demand(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Fare searches, searching sessions and bookings per route, from the ``from`` and ``to`` of fare pages.
+
+    A booking goes to the route that its session searched last. A session without a search counts nowhere.
+    """
+    route = F.struct(query_parameter("url_path", "from").alias("origin"), query_parameter("url_path", "to").alias("to"))
+    is_search = f"step = {site.fare_step:d} AND route.origin IS NOT NULL AND route.to IS NOT NULL"
+    per_route = materialize(
+        valid_hits(hits)
+        .where("step > 0")
+        .withColumn("route", route)
+        .groupBy(*SESSION_KEY, F.expr(f"IF({is_search}, route, NULL) AS route"))
+        .agg(F.expr("count(*) AS searches"), F.expr("max(struct(ts, row_ord)) AS latest"), F.expr("max(step) AS step"))
+    )
+    booked = (
+        per_route.groupBy(*SESSION_KEY)
+        .agg(F.expr("max_by(route, IF(route IS NULL, NULL, latest)) AS route"), F.expr("max(step) AS last_step"))
+        .where(is_booking(site))
+    )
+    return (
+        per_route.unionByName(booked, allowMissingColumns=True)
+        .where("route IS NOT NULL")
+        .groupBy(F.expr("route.origin AS origin"), F.expr("route.to AS destination"))
+        .agg(
+            F.expr("sum(searches) AS searches"),
+            F.expr("count(searches) AS sessions"),
+            F.expr("count(last_step) AS bookings"),
+        )
+        .withColumn("conversion_rate", F.expr("bookings / sessions"))
+    )
+
+
 def _sourced_sessions(hits: DataFrame) -> DataFrame:
     return session_entries(hits, ["referer"]).withColumn("source", referrer_source("referer"))
 

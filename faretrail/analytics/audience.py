@@ -1,4 +1,4 @@
-"""Who the visitors are: their places, their own clocks, how many return and which addresses belong together."""
+"""Who the visitors are: their places, browsers and clocks, how many return and which addresses belong together."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from faretrail.functions.clock import local_date, local_time
 from faretrail.functions.text import place_label, plain_number, without_nan
 from faretrail.functions.web import cookie_session_id, is_booking
 from faretrail.operators.components import component_roots
+from faretrail.operators.sessions import session_entries
 from faretrail.operators.slicing import with_group_totals
 from faretrail.runtime import materialize
 from faretrail.settings import DEFAULT_SITE, Site
@@ -31,6 +32,28 @@ def conversion_by_place(sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataF
     )
 
 
+def conversion_by_browser(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Sessions, payments and bookings by the browser and platform of a session's earliest hit.
+
+    A browser whose ``completion_rate`` from payment to booking stands out points to a broken checkout.
+    A name is null where the user agent lacks that part of ``Name/version (Platform ...``.
+    """
+    return (
+        session_entries(hits, ["user_agent"])
+        .groupBy(
+            F.expr(r"nullif(regexp_extract(user_agent, r'\A([^/ ]+)/'), '') AS browser"),
+            F.expr(r"nullif(regexp_extract(user_agent, r'\A[^(]*\(([A-Za-z]+)'), '') AS platform"),
+        )
+        .agg(
+            F.expr("count(*) AS sessions"),
+            F.expr(f"count_if(last_step >= {site.payment_step:d}) AS reached_payment"),
+            F.count_if(is_booking(site)).alias("bookings"),
+        )
+        .withColumn("conversion_rate", F.expr("bookings / sessions"))
+        .withColumn("completion_rate", F.try_divide("bookings", "reached_payment"))
+    )
+
+
 def _is_known_zone(spark: SparkSession, name: str) -> Column:
     """Whether the named column is an ``Area/Place`` name in the time zone database that Spark uses."""
     java = spark._jvm.java

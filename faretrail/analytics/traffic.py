@@ -1,4 +1,4 @@
-"""Traffic over time: trends, load, anomalies, response times and bursts."""
+"""Traffic over time: trends, load, anomalies, response times, broken links and bursts."""
 
 from datetime import timedelta
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.functions.clock import from_micros, hour_start, in_micros, local_date, to_micros
-from faretrail.functions.web import is_booking
+from faretrail.functions.web import bare_path, internal_path, is_booking, referrer_source
 from faretrail.operators.enrich import valid_hits
 from faretrail.operators.percentiles import exact_percentiles
 from faretrail.operators.slicing import Slicer
@@ -105,12 +105,23 @@ def page_health(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     return totals.join(exact_percentiles(dated, keys, "response_time_us", {"p50_us": 50, "p95_us": 95}), keys, "left")
 
 
+def broken_links(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The paths that answered 404, by what led there: a path of the site itself, or else the referring host."""
+    linked_from = F.coalesce(bare_path(internal_path("referer", site)), referrer_source("referer"))
+    return (
+        hits.where("response_code = 404 AND url_path IS NOT NULL")
+        .groupBy(bare_path("url_path").alias("path"), linked_from.alias("linked_from"))
+        .agg(
+            F.expr("count(*) AS hits"),
+            F.expr("count(DISTINCT ip_address) AS addresses"),
+            F.expr("min(ts) AS first_seen"),
+            F.expr("max(ts) AS last_seen"),
+        )
+    )
+
+
 def burst_addresses(
-    hits: DataFrame,
-    site: Site = DEFAULT_SITE,
-    min_burst: int = 20,
-    within: timedelta = timedelta(minutes=1),
-    fare_step: int = 2,
+    hits: DataFrame, site: Site = DEFAULT_SITE, min_burst: int = 20, within: timedelta = timedelta(minutes=1)
 ) -> DataFrame:
     """Addresses that ever sent ``min_burst`` requests in less than ``within``, with what they asked for.
 
@@ -128,7 +139,7 @@ def burst_addresses(
     )
     totals = valid.groupBy("ip_address").agg(
         F.expr("count(*) AS hits"),
-        F.expr(f"count_if(step = {fare_step:d}) AS fare_hits"),
+        F.expr(f"count_if(step = {site.fare_step:d}) AS fare_hits"),
         F.expr(f"count_if(step = {site.booking_step:d}) AS confirmations"),
         F.expr("count_if(cookie_id IS NULL) AS fallback_hits"),
     )

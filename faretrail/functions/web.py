@@ -44,6 +44,12 @@ def bare_path(url: Column | str) -> Column:
     return F.substring_index(F.substring_index(url, "?", 1), "#", 1)
 
 
+def query_parameter(name: str, parameter: str) -> Column:
+    """The first value of ``parameter`` in the named URL's query, not decoded; null if absent or empty."""
+    pattern = rf"\A[^?#]*\?(?:[^#]*?&)??{re.escape(parameter)}=([^&#]*)"
+    return F.nullif(F.regexp_extract(name, pattern, 1), F.lit(""))
+
+
 def internal_path(name: str, site: Site = DEFAULT_SITE) -> Column:
     """The path and query of the named referrer if it is a page of the site itself, otherwise null."""
     return F.when(F.col(name).startswith(f"{site.origin}/"), F.substr(name, F.lit(len(site.origin) + 1)))

@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 BEHAVIOUR = ("log_pace", "log_hits_per_session", "unreferred_share", "fare_share", "asset_share", "cookieless_share")
 
 
-def address_days(hits: DataFrame, site: Site = DEFAULT_SITE, fare_step: int = 2) -> DataFrame:
+def address_days(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Pace, pages, cookies and declared identity per address and local date, in one aggregation."""
     return (
         valid_hits(hits)
@@ -32,7 +32,7 @@ def address_days(hits: DataFrame, site: Site = DEFAULT_SITE, fare_step: int = 2)
             F.expr("approx_count_distinct(session_id, 0.13) AS sessions"),
             F.expr("approx_count_distinct(coalesce(user_agent, ''), 0.13) AS agents"),
             F.expr("avg(int(coalesce(referer, '-') = '-')) AS unreferred_share"),
-            F.expr(f"avg(int(step = {fare_step:d})) AS fare_share"),
+            F.expr(f"avg(int(step = {site.fare_step:d})) AS fare_share"),
             F.expr("avg(int(step = 0)) AS asset_share"),
             F.expr("avg(int(cookie_id IS NULL)) AS cookieless_share"),
             (2 * F.count_if(declares_robot("user_agent")) > F.count("*")).alias("declared"),

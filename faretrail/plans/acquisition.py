@@ -1,4 +1,4 @@
-"""Landing pages, referrers, attribution and recovered bookings of a data set."""
+"""Landing pages, routes, referrers, attribution and recovered bookings of a data set."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,17 +20,40 @@ FROM sessions JOIN valid ON place = entry_place GROUP BY 1
 """
 
 
+def route_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare searches and the bookings that follow them, per origin and destination."""
+    return acquisition.route_demand(Dataset(spark, data_dir).enriched_hits())
+
+
+ROUTE_DEMAND_SQL = f"""
+WITH {HIT_RELATIONS_SQL}, asked AS (
+    SELECT session_no, place, '&' || regexp_extract(url_path, '^[^?#]*[?]([^#]*)', 1) AS parameters,
+           regexp_extract(parameters, '&from=([^&]*)', 1) AS origin,
+           regexp_extract(parameters, '&to=([^&]*)', 1) AS destination
+    FROM valid WHERE step = 2
+), searched AS (
+    SELECT *, place = max(place) OVER (PARTITION BY session_no) AS is_last
+    FROM asked WHERE origin <> '' AND destination <> ''
+)
+SELECT origin, destination, count(*) AS searches, count(DISTINCT session_no) AS sessions,
+       count(*) FILTER (is_last AND last_step = 6) AS bookings, bookings / count(DISTINCT session_no) AS conversion_rate
+FROM searched JOIN sessions USING (session_no) GROUP BY 1, 2
+"""
+
+
 def referrer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion by the site that sent the visitor."""
     return acquisition.referrer_conversion(Dataset(spark, data_dir).enriched_hits())
 
 
+REFERRER_SOURCE_SQL = """
+coalesce(nullif(translate(regexp_extract(referer, '://([^/?#:]*)', 1),
+                          'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ''), '(direct)')
+"""
+
 SOURCED_SESSIONS_SQL = f"""
 WITH {HIT_RELATIONS_SQL}
-SELECT s.*, coalesce(nullif(translate(regexp_extract(referer, '://([^/?#:]*)', 1),
-                                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ''),
-                     '(direct)') AS source
-FROM sessions s JOIN valid ON place = entry_place
+SELECT s.*, {REFERRER_SOURCE_SQL} AS source FROM sessions s JOIN valid ON place = entry_place
 """
 
 REFERRER_CONVERSION_SQL = f"""

@@ -1,8 +1,9 @@
-"""Places, clocks, cohorts and linked addresses of a data set's visitors."""
+"""Places, browsers, clocks, cohorts and linked addresses of a data set's visitors."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.analytics import audience
+from faretrail.plans.hits import HIT_RELATIONS_SQL
 from faretrail.sources.dataset import Dataset
 
 
@@ -26,6 +27,22 @@ FROM placed GROUP BY ROLLUP (continent_code, country_code, city_name) HAVING cou
 """
 
 
+def conversion_by_browser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion, and completion from payment to booking, per browser and platform."""
+    return audience.conversion_by_browser(Dataset(spark, data_dir).enriched_hits())
+
+
+CONVERSION_BY_BROWSER_SQL = f"""
+WITH {HIT_RELATIONS_SQL}
+SELECT nullif(regexp_extract(user_agent, '^([^/ ]+)/', 1), '') AS browser,
+       nullif(regexp_extract(split_part(user_agent, '(', 2), '^[A-Za-z]*'), '') AS platform,
+       count(*) AS sessions, count(*) FILTER (last_step >= 5) AS reached_payment,
+       count(*) FILTER (last_step = 6) AS bookings, bookings / count(*) AS conversion_rate,
+       bookings / nullif(reached_payment, 0) AS completion_rate
+FROM sessions JOIN valid ON place = entry_place GROUP BY 1, 2
+"""
+
+
 def visitor_clock_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and bookings by weekday and hour on the visitor's own clock."""
     return audience.visitor_clock_profile(Dataset(spark, data_dir).sessions())

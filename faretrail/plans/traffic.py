@@ -1,8 +1,9 @@
-"""Trends, load, anomalies, response times and bursts of a data set."""
+"""Trends, load, anomalies, response times, broken links and bursts of a data set."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.analytics import traffic
+from faretrail.plans.acquisition import REFERRER_SOURCE_SQL
 from faretrail.plans.hits import HIT_RELATIONS_SQL
 from faretrail.sources.dataset import Dataset
 
@@ -85,6 +86,20 @@ FROM enriched WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
 
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths that were not found, with the pages and sites that link to them."""
+    return traffic.broken_links(Dataset(spark, data_dir).hits())
+
+
+BROKEN_LINKS_SQL = f"""
+SELECT regexp_extract(url_path, '^[^?#]*') AS path,
+       coalesce(nullif(regexp_extract(referer, '^https://book[.]air[.]example(/[^?#]*)', 1), ''),
+                {REFERRER_SOURCE_SQL}) AS linked_from,
+       count(*) AS hits, count(DISTINCT ip_address) AS addresses, min(ts) AS first_seen, max(ts) AS last_seen
+FROM access_hits WHERE response_code = 404 AND url_path IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def burst_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that sent twenty or more requests within a minute."""
     return traffic.burst_addresses(Dataset(spark, data_dir).enriched_hits())

@@ -18,6 +18,8 @@ class Site:
         origin: Scheme and host of the site, as they appear in referrers.
         customer: The value that the exporter should put in a hit's ``customer`` column.
         environment: The value that the exporter should put in a hit's ``env`` column.
+        fare_step: The funnel step that shows the fares of a search.
+        payment_step: The funnel step that takes the payment.
         booking_step: The funnel step that counts as a booking.
         channels: The desktop and the mobile channel, in that order.
         offset_hours: Hours added to stored (UTC) times to get the reporting clock.
@@ -34,6 +36,8 @@ class Site:
     origin: str = "https://book.air.example"
     customer: str = "pal"
     environment: str = "production"
+    fare_step: int = 2
+    payment_step: int = 5
     booking_step: int = 6
     channels: tuple[str, str] = ("CUI", "Mobile")
     offset_hours: int = 13

@@ -43,24 +43,17 @@ class UnconfirmedPayments(StreamJob):
 
     name = "unconfirmed_payments"
 
-    def __init__(
-        self,
-        database: Database,
-        site: Site = DEFAULT_SITE,
-        payment_step: int = 5,
-        wait: timedelta = timedelta(minutes=30),
-    ):
+    def __init__(self, database: Database, site: Site = DEFAULT_SITE, wait: timedelta = timedelta(minutes=30)):
         if not timedelta(0) < wait <= DAY:
             raise ValueError("the wait for a confirmation must be positive and at most a day")
         super().__init__(database, site)
-        self.payment_step = payment_step
         self.wait = wait
         dated = "session_id string, ts timestamp_ntz, day date"
         self.payments = database.table(self.name, f"row_ord bigint, {dated}, channel string", "day").create()
         self.confirmations = database.table("confirmations", dated, "day").create()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        pays, confirms = f"step = {self.payment_step:d}", f"step = {self.site.booking_step:d}"
+        pays, confirms = f"step = {self.site.payment_step:d}", f"step = {self.site.booking_step:d}"
         return stream.where(f"ts IS NOT NULL AND ({pays} OR {confirms}) AND cookie_id IS NOT NULL").selectExpr(
             "row_ord", "cookie_id AS session_id", "ts", "channel", "date(ts) AS day", f"{pays} AS pays"
         )

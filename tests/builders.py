@@ -141,6 +141,7 @@ def awkward_hits(count: int = 1500) -> list[dict]:
     draw = random.Random(1)
     urls = [*DESKTOP.values(), *MOBILE.values(), None, "", "/?a#b", "/é "]
     urls += [f"{DESKTOP[5]}#top", f"{MOBILE[3]}{DESKTOP[6]}"]
+    urls += [f"{DESKTOP[2]}?{query}" for query in ("from=A&to=B", "xfrom=Z&to=A&from=B&to=C#x", "from=&to=B#from=A")]
     referers = [None, "-", "://", "HTTPS://WWW.Ä.EXAMPLE:8/x", "http://a.example?b://c", "app://a.example", ORIGIN]
     hits = []
     for row_ord in draw.sample([*range(-count, count), 2**62, 2**62 + 1], count):
@@ -161,7 +162,7 @@ def awkward_hits(count: int = 1500) -> list[dict]:
                 "country_code": draw.choice([None, "NA", "XA"]),
                 "continent_code": draw.choice([None, "NA", "AS"]),
                 "latitude": draw.choice([None, -0.5, 1e-5]),
-                "response_code": draw.choice([None, 200, 200, 399, 400, 499, 500, 599, 600]),
+                "response_code": draw.choice([None, 200, 200, 399, 400, 404, 499, 500, 599, 600]),
                 "response_size_bytes": draw.choice([None, 0, 2**33]),
                 "response_time_us": draw.choice([None, 3_000_000, 3_000_001, 2**40, draw.randrange(-5, 10**6)]),
                 "customer": draw.choice([None, "PAL", "pal", "pal"]),

@@ -36,10 +36,12 @@ STATEMENTS = {
     journeys.time_to_book: journeys.TIME_TO_BOOK_SQL,
     journeys.error_impact: journeys.ERROR_IMPACT_SQL,
     acquisition.landing_pages: acquisition.LANDING_PAGES_SQL,
+    acquisition.route_demand: acquisition.ROUTE_DEMAND_SQL,
     acquisition.referrer_conversion: acquisition.REFERRER_CONVERSION_SQL,
     acquisition.booking_attribution: acquisition.BOOKING_ATTRIBUTION_SQL,
     acquisition.abandonment_recovery: acquisition.ABANDONMENT_RECOVERY_SQL,
     audience.conversion_by_place: audience.CONVERSION_BY_PLACE_SQL,
+    audience.conversion_by_browser: audience.CONVERSION_BY_BROWSER_SQL,
     audience.visitor_clock_profile: audience.VISITOR_CLOCK_PROFILE_SQL,
     audience.retention_cohorts: audience.RETENTION_COHORTS_SQL,
     audience.visitor_map_grid: audience.VISITOR_MAP_GRID_SQL,
@@ -47,6 +49,7 @@ STATEMENTS = {
     traffic.concurrent_sessions: traffic.CONCURRENT_SESSIONS_SQL,
     traffic.hourly_traffic_anomalies: traffic.HOURLY_TRAFFIC_ANOMALIES_SQL,
     traffic.page_health: traffic.PAGE_HEALTH_SQL,
+    traffic.broken_links: traffic.BROKEN_LINKS_SQL,
     traffic.burst_addresses: traffic.BURST_ADDRESSES_SQL,
     warehouse.check_constraints: warehouse.CHECK_CONSTRAINTS_SQL,
     warehouse.reconcile_ledger: warehouse.RECONCILE_LEDGER_SQL,
