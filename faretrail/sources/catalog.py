@@ -61,7 +61,7 @@ class Database:
 
 @dataclass(frozen=True)
 class Table:
-    """A table with a declared schema, divided by one column and sorted within its files."""
+    """A table with a declared schema. It may be divided by one column, and sorted within each partition."""
 
     database: Database
     name: str
@@ -161,6 +161,11 @@ class Table:
         for value in emptied:
             self._empty_partition(value)
 
+    def fill_partition(self, value, rows: DataFrame) -> None:
+        """Write ``rows`` as the partition ``value``, without a shuffle. Repeating the call changes nothing."""
+        placed = self._in_catalog_order(rows.withColumn(self.partition_by, F.lit(value)))
+        placed.write.insertInto(self.full_name, overwrite=True)
+
     def rewrite(self, change_id: int | str, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace ``partitions`` by ``change`` of their rows, exactly once even if the call is repeated.
 
@@ -194,14 +199,21 @@ class Table:
         filesystem, path = hadoop_path(self.spark, location)
         filesystem.createNewFile(path)
 
+    def _in_catalog_order(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*sorted(self.schema.names, key=lambda name: name == self.partition_by))
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rows in the catalog's column order. Rebalancing splits a large partition and merges small ones."""
-        columns = [name for name in self.schema.names if name != self.partition_by]
+        """Spread rows over the writing tasks so that a large partition is split and small ones share a task.
+
+        With ``sort_by``, each file also covers its own range of those columns, so filters can skip it whole.
+        """
+        rows = self._in_catalog_order(rows)
         if not self.partition_by:
-            rows = rows.selectExpr(*columns)
-            return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-        balanced = rows.selectExpr(*columns, self.partition_by).hint("rebalance", self.partition_by)
-        return balanced.sortWithinPartitions(self.partition_by, *self.sort_by)
+            return rows
+        if not self.sort_by:
+            return rows.hint("rebalance", self.partition_by)
+        order = (self.partition_by, *self.sort_by)
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def _as_text(value) -> str | None:

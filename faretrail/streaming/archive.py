@@ -22,8 +22,7 @@ class HitArchive(StreamJob):
 
     def __init__(self, database: Database):
         super().__init__(database)
-        columns = f"{ACCESS_HITS.toDDL()}, batch_id bigint"
-        self.table = database.table(self.name, columns, "batch_id", ("row_ord",)).create()
+        self.table = database.table(self.name, f"{ACCESS_HITS.toDDL()}, batch_id bigint", "batch_id").create()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         counts = stream.where("hit_id IS NOT NULL").groupBy("hit_id").agg(F.expr("count(*) AS copies"))
@@ -34,8 +33,7 @@ class HitArchive(StreamJob):
         hits = batch.where("copies IS NULL").drop("copies")
         firsts = keep_one(hits.where("hit_id IS NOT NULL"), ["hit_id"], "row_ord")
         new = firsts.join(counts, ["hit_id", "copies"], "left_semi").drop("copies")
-        kept = new.unionByName(hits.where("hit_id IS NULL"))
-        self.table.replace_partitions(kept.withColumn("batch_id", F.lit(batch_id)))
+        self.table.fill_partition(batch_id, new.unionByName(hits.where("hit_id IS NULL")))
 
     def read(self) -> DataFrame:
         """The archived hits, with all their columns."""

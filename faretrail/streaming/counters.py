@@ -21,7 +21,7 @@ class LiveReport(StreamJob):
 
     def __init__(self, database: Database, site: Site = DEFAULT_SITE):
         super().__init__(database, site)
-        self.table = database.table(self.name, f"{self.schema}, month string", "month", self.keys).create()
+        self.table = database.table(self.name, f"{self.schema}, month string", "month").create()
 
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:

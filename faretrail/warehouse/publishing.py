@@ -86,5 +86,5 @@ def export_session_details(
 ) -> DataFrame:
     """Write one flat row per session to ``output``, divided by local end date, and return them as read back."""
     details = reports.session_details(sessions, steps, countries, site)
-    details.hint("rebalance", "local_end_date").write.partitionBy("local_end_date").parquet(output)
+    details.repartitionByRange("local_end_date", "id").write.partitionBy("local_end_date").parquet(output)
     return sessions.sparkSession.read.schema(details.schema).parquet(literal_path(output)).selectExpr(*details.columns)
