@@ -1,7 +1,8 @@
 """Scores for how crawler-like each address's day is, so that reports can leave automated traffic out.
 
-Honest crawlers name themselves in their user agent. Their days serve as labels for a model that sees only
-behaviour, which then also finds the scrapers that pose as browsers.
+Some days are plainly automated: the user agent says so, or pages are opened faster than anyone can read.
+They serve as labels for a model that sees only behaviour, which then also finds the slower scrapers that
+pose as browsers.
 """
 
 import logging
@@ -18,7 +19,8 @@ from faretrail.settings import DEFAULT_SITE, Site
 
 logger = logging.getLogger(__name__)
 
-BEHAVIOUR = ("log_pace", "log_hits_per_session", "unreferred_share", "fare_share", "asset_share", "cookieless_share")
+BEHAVIOUR = ("log_pace", "log_hits_per_person", "unreferred_share", "fare_share", "asset_share", "cookieless_share")
+INHUMAN_VIEWS_PER_MINUTE = 20
 
 
 def address_days(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -28,6 +30,7 @@ def address_days(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
         .groupBy("ip_address", local_date("ts", site).alias("local_date"))
         .agg(
             F.expr("count(*) AS hits"),
+            F.expr("count_if(step > 0) AS views"),
             F.expr("approx_count_distinct(hour(ts) * 60 + minute(ts), 0.13) AS active_minutes"),
             F.expr("approx_count_distinct(session_id, 0.13) AS sessions"),
             F.expr("approx_count_distinct(coalesce(user_agent, ''), 0.13) AS agents"),
@@ -37,11 +40,13 @@ def address_days(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
             F.expr("avg(int(cookie_id IS NULL)) AS cookieless_share"),
             (2 * F.count_if(declares_robot("user_agent")) > F.count("*")).alias("declared"),
         )
-        # Pace is per user agent, so that a gateway with many people behind it does not look hurried.
+        # Pace is per apparent person, so that a gateway with many people behind it does not look hurried.
+        .withColumn("people", F.expr("greatest(sessions, agents)"))
         .withColumns(
             {
-                "log_pace": F.expr("ln(1 + hits / greatest(active_minutes * agents, 1))"),
-                "log_hits_per_session": F.expr("ln(1 + hits / greatest(sessions, agents, 1))"),
+                "log_pace": F.expr("ln(1 + hits / (active_minutes * people))"),
+                "log_hits_per_person": F.expr("ln(1 + hits / people)"),
+                "obvious": F.expr(f"declared OR views >= {INHUMAN_VIEWS_PER_MINUTE} * active_minutes * people"),
             }
         )
     )
@@ -50,21 +55,22 @@ def address_days(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 def automated_traffic_scores(
     hits: DataFrame, site: Site = DEFAULT_SITE, threshold: float = 0.5
 ) -> tuple[DataFrame, Measures]:
-    """Score every address's day from 0 to 1, and measure the scores on a held-out fifth of the addresses.
+    """Score every address's day from 0 to 1, and measure the scores on a held-out fifth of the days.
 
     A day is ``automated`` if it is ``declared`` by its user agent or its ``behaviour_score`` is above
-    ``threshold``. Declared days are rare, so training gives them a tenth of the others' total weight.
+    ``threshold``. Obvious days are rare, so training gives them a tenth of the others' total weight.
     """
-    days = materialize(address_days(hits, site).withColumn("held_out", F.expr("pmod(xxhash64(ip_address), 5) = 0")))
-    training = days.where("NOT held_out")
-    declared, others = training.selectExpr("count_if(declared)", "count_if(NOT declared)").first()
-    weight = F.when(F.col("declared"), max(1.0, others / 10 / max(declared, 1))).otherwise(1.0)
+    days = materialize(address_days(hits, site))
+    held_out = F.expr("pmod(xxhash64(ip_address, local_date), 5) = 0")
+    training = days.where(~held_out)
+    obvious, others = training.selectExpr("count_if(obvious)", "count_if(NOT obvious)").first()
+    weight = F.when(F.col("obvious"), max(1.0, others / 10 / max(obvious, 1))).otherwise(1.0)
     # Coarser values let equal days merge, so the fit runs over far fewer rows than there are days.
     coarse = training.withColumns({name: F.round(name, 1) for name in BEHAVIOUR})
-    model = fit_logistic(coarse, BEHAVIOUR, "declared", hash_bits=10, weight=weight)
+    model = fit_logistic(coarse, BEHAVIOUR, "obvious", hash_bits=10, weight=weight)
     scored = with_probability(days, model, "behaviour_score")
-    measures = measure(scored.where("held_out"), "declared", "behaviour_score")
-    logger.info("finding declared crawlers among held-out addresses by behaviour alone: %s", measures)
+    measures = measure(scored.where(held_out), "obvious", "behaviour_score")
+    logger.info("finding obvious crawlers among held-out days by their behaviour: %s", measures)
     automated = (F.col("declared") | (F.col("behaviour_score") > threshold)).alias("automated")
     return scored.select("ip_address", "local_date", "hits", "declared", "behaviour_score", automated), measures
 

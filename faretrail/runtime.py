@@ -4,8 +4,9 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,9 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Sketch aggregates have a few hundred groups; past this threshold Spark sorts their whole input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Jobs repeat the same plans for every file, batch or iteration; these two let them reuse compiled code.
+    # Jobs repeat the same plans for every file, batch or iteration; this lets them reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,6 +38,22 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the session is set up to keep busy after a shuffle."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

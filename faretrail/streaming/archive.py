@@ -14,14 +14,23 @@ class HitArchive(StreamJob):
 
     ``dropDuplicates`` would keep an arbitrary copy. Here the state store only counts each id's copies, and
     an id is new exactly if all copies counted so far are in the batch. That state grows with the ids, so
-    a cluster should keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+    it is kept in RocksDB and not on the heap. The first run fixes the number of ``stores``; by default there
+    is one per shuffle partition.
     """
 
     name = "hit_archive"
     output_mode = "update"
-
-    def __init__(self, database: Database):
+    state_settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+    def __init__(self, database: Database, stores: int | None = None):
         super().__init__(database)
+        if stores:
+            self.state_settings = {**self.state_settings, "spark.sql.shuffle.partitions": str(stores)}
         self.table = database.table(self.name, f"{ACCESS_HITS.toDDL()}, batch_id bigint", "batch_id").create()
 
     def transform(self, stream: DataFrame) -> DataFrame:

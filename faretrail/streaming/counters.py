@@ -16,6 +16,8 @@ class LiveReport(StreamJob):
     """Upserts the rows that each batch changed into a table divided by the month of its first key."""
 
     output_mode = "update"
+    # Batches are aggregated before the shuffle, so more stores would only write more empty files.
+    state_settings = {"spark.sql.shuffle.partitions": "2"}
     schema: str
     keys: tuple[str, ...]
 

@@ -1,12 +1,13 @@
 """Feeds, and what all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from faretrail.runtime import WorkArea, literal_path
+from faretrail.runtime import WorkArea, literal_path, session_settings
 from faretrail.schemas import ACCESS_HITS, STORED_SESSIONS
 from faretrail.settings import DEFAULT_SITE, Site
 from faretrail.sources.catalog import Database
@@ -40,6 +41,8 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    # Settings for the job's state store. A stream copies them from the session when it starts.
+    state_settings: Mapping[str, str] = {}
 
     def __init__(self, database: Database, site: Site = DEFAULT_SITE):
         self.database = database
@@ -65,7 +68,8 @@ class StreamJob(ABC):
         """Resume from the checkpoint: at an interval such as ``"5 minutes"``, or else until caught up."""
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        with session_settings(stream.sparkSession, self.state_settings):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""

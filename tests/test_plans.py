@@ -6,6 +6,7 @@ import pytest
 
 from faretrail.cli import ready_made_queries
 from faretrail.plans import acquisition, audience, estimates, hits, journeys, reports, traffic, warehouse
+from faretrail.runtime import side_by_side
 from tests.support import assert_matches_sql, physical_plan, sample_folder
 
 STATEMENTS = {
@@ -60,23 +61,17 @@ STATEMENTS = {
 }
 UNSTATED = [query for query in ready_made_queries().values() if query not in STATEMENTS]
 
-each_stated_query = pytest.mark.parametrize("query", STATEMENTS)
 
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_statement(spark, awkward_data, empty_data, query):
+    def check(folder: str) -> None:
+        assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
 
-@each_stated_query
-def test_query_matches_its_statement_on_the_sample(spark, query):
-    folder = sample_folder("sf0.001")
-    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
-
-
-@each_stated_query
-def test_query_matches_its_statement_on_awkward_rows(spark, awkward_data, query):
-    assert_matches_sql(query(spark, awkward_data), awkward_data, STATEMENTS[query])
-
-
-@each_stated_query
-def test_query_matches_its_statement_on_empty_tables(spark, empty_data, query):
-    assert_matches_sql(query(spark, empty_data), empty_data, STATEMENTS[query])
+    side_by_side(
+        lambda: check(sample_folder("sf0.001")),
+        lambda: check(awkward_data),
+        lambda: check(empty_data),
+    )
 
 
 @pytest.mark.parametrize("query", UNSTATED)
