@@ -91,11 +91,11 @@ def split_cookieless_hits(
 ) -> tuple[DataFrame, Measures]:
     """Give each valid hit without a cookie a probable visitor, and measure the links on the newest files.
 
-    ``visitor`` is the lowest ``row_ord`` among the visitor's hits. ``link_probability`` is the learned chance
+    ``visitor`` is the ``row_ord`` of the visitor's earliest hit. ``link_probability`` is the learned chance
     that the hit continues its offered predecessor; it is null for a browser's first hit.
     """
-    is_test = in_newest_files(hits)
     offers = materialize(offered_links(hits, site))
+    is_test = in_newest_files(offers)
     labelled = offers.where("has_cookie AND predecessor IS NOT NULL")
     model = fit_logistic(labelled.where(~is_test), FEATURES, "same_cookie")
     measures = measure(with_probability(labelled.where(is_test), model), "same_cookie")

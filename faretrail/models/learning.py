@@ -10,7 +10,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.operators.enrich import valid_hits
 from faretrail.runtime import WorkArea, literal_frame
 
 SCORE_BINS = 10_000
@@ -25,9 +24,9 @@ class Measures(NamedTuple):
     accuracy: float | None
 
 
-def in_newest_files(hits: DataFrame, files: int = 3) -> Column:
-    """Whether a row is from one of the newest ``files`` that have sessions. Models are tested on those."""
-    newest = valid_hits(hits).select("source_file").distinct().orderBy(F.desc("source_file")).take(files)
+def in_newest_files(rows: DataFrame, files: int = 3) -> Column:
+    """Whether a row is from one of the newest ``files`` among ``rows``. Models are tested on those."""
+    newest = rows.select("source_file").distinct().orderBy(F.desc("source_file")).take(files)
     return F.col("source_file").isin([row.source_file for row in newest])
 
 

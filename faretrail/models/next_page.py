@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faretrail.analytics.journeys import EXIT, START, page_views
 from faretrail.models.learning import in_newest_files
+from faretrail.operators.enrich import valid_hits
 from faretrail.operators.sessions import SESSION_KEY, TIME_ORDER
 from faretrail.operators.slicing import with_neighbours
 from faretrail.runtime import materialize
@@ -65,7 +66,7 @@ def predict(training: DataFrame, views: DataFrame, margin: float = 2.0) -> DataF
 
 def next_page_prediction(hits: DataFrame) -> tuple[DataFrame, float | None]:
     """Learn from all but the three newest files; return the predictions for those, and the share right."""
-    is_test = in_newest_files(hits)
+    is_test = in_newest_files(valid_hits(hits))
     views = materialize(view_contexts(hits))
     predicted = predict(views.where(~is_test), views.where(is_test))
     accuracy = predicted.selectExpr("avg(int(next_page = predicted_page))").first()[0]

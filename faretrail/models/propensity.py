@@ -50,8 +50,8 @@ def score(sessions: DataFrame, model_path: str) -> DataFrame:
 
 def booking_propensity(hits: DataFrame, model_path: str, site: Site = DEFAULT_SITE) -> tuple[DataFrame, Measures]:
     """Train on all but the three newest files, then score those files' sessions and measure the scores."""
-    is_test = in_newest_files(hits)
     sessions = materialize(first_request_features(hits, site))
+    is_test = in_newest_files(sessions)
     train(sessions.where(~is_test), model_path)
     scored = score(sessions.where(is_test), model_path)
     measures = measure(scored, "booked")

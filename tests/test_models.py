@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from faretrail import schemas
 from faretrail.models import automation, cookieless, forecast, next_page, odds, propensity, segments
+from faretrail.plans import models
 from faretrail.plans.acquisition import SOURCED_SESSIONS_SQL
+from faretrail.plans.hits import HIT_RELATIONS_SQL
 from faretrail.sources.dataset import Dataset
-from tests.builders import DESKTOP, ORIGIN, PROXY, T0, cookie, daily, enriched, frame, hit, session
+from tests.builders import DESKTOP, ORIGIN, PROXY, T0, cookie, daily, enriched, frame, hit, session, write_dataset
 from tests.support import assert_rows, query, sample_folder
 
 
@@ -63,7 +65,7 @@ def test_propensity_uses_only_the_first_hit_and_scores_unseen_values(spark, tmp_
 
 
 def test_odds_ratios_minimise_the_penalised_loss(data):
-    ratios = odds.conversion_odds(data.sessions()).collect()
+    ratios = models.conversion_drivers(data.spark, data.folder).collect()
     weights = {(row.factor, row.level): np.log(row.odds_ratio) for row in ratios}
     levels = """
         SELECT channel, coalesce(nullif(continent_code, 'NaN'), '(unknown)'),
@@ -112,9 +114,9 @@ def test_next_page_uses_the_page_before_and_falls_back_on_leaving(spark):
     assert (predicted.count(), accuracy) == (6, 1.0)
 
 
-def test_segments_are_stable_and_tighter_than_bands_of_engagement(data):
-    segmented = segments.segment_sessions(data.sessions())
-    rows = segmented.orderBy("id").toPandas()
+def test_segments_are_stable_and_tighter_than_bands_of_engagement(data, tmp_path):
+    segmented = models.session_segments(data.spark, data.folder, str(tmp_path / "profiles"))
+    rows = segmented.join(data.sessions(), "id").orderBy("id").toPandas()
     raw = np.column_stack([np.log1p(rows.session_duration), np.log1p(rows.num_pages_accessed), rows.last_step])
     features, labels = (raw - raw.mean(axis=0)) / raw.std(axis=0), rows.segment.to_numpy()
     means = np.array([features[labels == number].mean(axis=0) for number in range(5)])
@@ -124,7 +126,7 @@ def test_segments_are_stable_and_tighter_than_bands_of_engagement(data):
     assert set(labels) == set(range(5))
     assert (distances.argmin(axis=1) == labels).mean() >= 0.98
     assert distances[np.arange(len(rows)), labels].sum() <= sum(band.var(axis=0).sum() * len(band) for band in bands)
-    assert dict(segments.segment_profiles(segmented).select("segment", "sessions").collect()) == Counter(labels)
+    assert pd.read_parquet(tmp_path / "profiles").set_index("segment").sessions.to_dict() == Counter(labels)
 
 
 def test_identical_sessions_form_one_segment(spark):
@@ -141,17 +143,17 @@ def test_the_forecast_beats_repeating_last_week(sample):
     assert error < np.mean([abs(row.sessions - hourly[row.hour_start - timedelta(weeks=1)]) for row in rows])
 
 
-def test_the_forecast_ignores_a_doubled_and_a_missing_day_and_the_test_week(spark):
+def test_the_forecast_ignores_a_doubled_and_a_missing_day_and_the_test_week(spark, tmp_path):
     copies = {22: 2, 24: 0, 30: 9}
     starts = [T0 + timedelta(days=day) for day in range(35) for _ in range(2 * copies.get(day, 1))]
     sessions = [session(number, session_start_time=start) for number, start in enumerate(starts)]
-    week, _ = forecast.forecast_last_week(frame(spark, sessions, schemas.STORED_SESSIONS))
+    week = models.hourly_traffic_forecast(spark, write_dataset(tmp_path, sessions=sessions))
     assert Counter(row.forecast for row in week.collect()) == {2.0: 7, 0.0: 161}
     short, _ = forecast.forecast_last_week(frame(spark, sessions[:1], schemas.STORED_SESSIONS))
     assert [row.forecast for row in short.collect()] == [0.0] * 168
 
 
-def test_a_scraper_that_poses_as_a_browser_is_found_and_a_gateway_is_not(spark):
+def test_a_scraper_that_poses_as_a_browser_is_found_and_a_gateway_is_not(spark, tmp_path):
     hits = []
 
     def browse(address: str, agent: str | None, token: int) -> None:
@@ -173,7 +175,16 @@ def test_a_scraper_that_poses_as_a_browser_is_found_and_a_gateway_is_not(spark):
     flagged = {row.ip_address: row.declared for row in scores.where("automated").collect()}
     assert flagged == {"disguised": False} | {f"crawler {number}": True for number in range(8)}
     assert measures.accuracy > 0.9
-    assert automation.without_automated(enriched(spark, hits), scores).count() == len(hits) - 9 * 80
+
+    funnel = models.human_funnel(spark, write_dataset(tmp_path, [*hits, hit(-1, ts=None), hit(-2, ip_address=None)]))
+    assert_rows(funnel.select("last_step", "reached"), [(1, 300), (2, 180), (3, 60)])
+
+
+def test_crawlers_are_found_by_their_pace_when_none_declares_itself(spark, tmp_path):
+    people = [hit(number, number % 4, ip_address=f"person {number}", referer=ORIGIN) for number in range(100)]
+    scrapers = [hit(100 + number, 2, number / 100, ip_address=f"scraper {number % 4}") for number in range(200)]
+    scores = models.automated_traffic_scores(spark, write_dataset(tmp_path, people + scrapers))
+    assert {row.ip_address for row in scores.collect() if row.automated} == {f"scraper {number}" for number in range(4)}
 
 
 def test_interleaved_visitors_behind_a_proxy_are_told_apart_by_their_referrers(spark):
@@ -193,6 +204,14 @@ def test_interleaved_visitors_behind_a_proxy_are_told_apart_by_their_referrers(s
     assert measures.accuracy == 1.0
 
 
+def test_awkward_cookieless_hits_each_get_one_visitor_of_their_own_address(spark, awkward_data):
+    rows = models.split_cookieless_sessions(spark, awkward_data).collect()
+    cookieless_hits = f"WITH {HIT_RELATIONS_SQL} SELECT row_ord, ip_address FROM valid WHERE cookie_id IS NULL"
+    addresses = dict(query(awkward_data, cookieless_hits))
+    assert sorted(row.row_ord for row in rows) == sorted(addresses)
+    assert all(addresses[row.visitor] == row.ip_address for row in rows)
+
+
 def test_hidden_cookies_of_the_proxy_are_mostly_recovered(spark):
     hits = Dataset(spark, sample_folder("sf0.01")).enriched_hits()
     at_proxy = F.col("ip_address").eqNullSafe(PROXY)
