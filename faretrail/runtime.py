@@ -33,7 +33,7 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for the library. Any other session gives the same results."""
+    """A session tuned for the library. Any other classic session gives the same results."""
     builder = SparkSession.builder.appName("faretrail").config(map={**SESSION_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
