@@ -20,8 +20,9 @@ from faretrail.operators.sessions import (
     session_parts,
 )
 from faretrail.operators.visits import VISIT_PARTS, finish_visits, merge_visit_parts, visit_parts
+from faretrail.runtime import collect_at_most
 from faretrail.settings import DEFAULT_SITE, Site
-from faretrail.sources.catalog import Database, distinct_values
+from faretrail.sources.catalog import MAX_PARTITIONS, Database, distinct_values
 from faretrail.streaming.job import StreamJob
 
 
@@ -96,8 +97,8 @@ class LiveFunnel(_SessionMerger):
 class LiveVisits(StreamJob):
     """Visits by idle time. A late hit extends a visit, or joins the two whose gap it closes.
 
-    The table is divided by the date on which a visit ends. A batch can only affect visits that end at most
-    one idle gap before its earliest hit, so older partitions are neither read nor written.
+    The table is divided by the date on which a visit ends. A batch rewrites only the days with a visit
+    that may lie within an idle gap of its hits, so one very late hit does not rewrite all days since.
     """
 
     name = "live_visits"
@@ -113,18 +114,21 @@ class LiveVisits(StreamJob):
         return visit_parts(batch, self.site.idle_gap)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.agg(F.min("visit_start")).first()[0]
-        if earliest is None:
-            return
-        first_day = (earliest - self.site.idle_gap).date()
-        days = [day for day in map(date.fromisoformat, self.visits.partitions()) if day >= first_day]
-
         def merge(stored: DataFrame) -> DataFrame:
             merged = merge_visit_parts(stored.drop("end_date").unionByName(batch), self.site.idle_gap)
             return merged.withColumn("end_date", F.expr("date(visit_end)"))
 
-        self.visits.rewrite(batch_id, days, merge)
+        self.visits.rewrite(batch_id, self._days_in_reach(batch), merge)
 
     def read(self) -> DataFrame:
         """The visits as of the last batch, open ones included."""
         return finish_visits(self.visits.read())
+
+    def _days_in_reach(self, parts: DataFrame) -> list[date]:
+        """The partitions whose visits, from the earliest start on, cover a date that ``parts`` can reach."""
+        gap = F.lit(self.site.idle_gap)
+        dates = F.sequence((F.col("visit_start") - gap).cast("date"), (F.col("visit_end") + gap).cast("date"))
+        reached = distinct_values(parts.select(F.explode(dates).alias("day")), "day")
+        stored = self.visits.read().where(F.col("end_date") >= min(reached, default=date.max))
+        spans = collect_at_most(stored.groupBy("end_date").agg(F.min("visit_start")), MAX_PARTITIONS, "days")
+        return [last for last, start in spans if any(start.date() <= day <= last for day in reached)]

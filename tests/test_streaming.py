@@ -80,6 +80,18 @@ def test_a_late_hit_joins_two_visits_across_midnight(database, run):
     assert_rows(visits.select("visit_seconds", "hits", "last_step"), [(2 * HALF_HOUR, 3, 6), (0, 1, 2)])
 
 
+def test_a_very_late_hit_reaches_a_long_visit_but_leaves_later_days_alone(spark, database, landing):
+    job, stream = LiveVisits(database), enrich(hit_feed(spark, str(landing)))
+    first = [*(hit(number, seconds=number * HALF_HOUR) for number in range(150)), hit(150, seconds=2_000_000)]
+    write_table(landing / "first.parquet", first, schemas.ACCESS_HITS)
+    job.catch_up(stream)
+    files = set(job.read().inputFiles())
+    write_table(landing / "second.parquet", [hit(151, 6, -HALF_HOUR)], schemas.ACCESS_HITS)
+    job.catch_up(stream)
+    assert_rows(job.read().select("hits", "last_step"), [(151, 6), (1, 1)])
+    assert len(files & set(job.read().inputFiles())) == 1
+
+
 def test_hourly_traffic_counts_every_timed_hit_once(spark, database, run):
     expected = {}
     for row in enriched(spark, HITS).where("ts IS NOT NULL").collect():
@@ -109,6 +121,16 @@ def test_live_bookings_equal_the_daily_report(spark, database, landing):
     assert_rows(job.read(), bookings_per_day(frame(spark, rows, schema)))
 
 
+def test_live_bookings_follow_the_loads_of_a_warehouse(spark, warehouse, database, landing):
+    warehouse.set_up()
+    job, stream = BookingsPerDay(database), session_feed(spark, warehouse.sessions.location)
+    for day in (1, 2):
+        write_export(landing / daily(day), [hit(1, step=6)])
+        Loader(warehouse, str(landing)).load_next_file()
+        job.catch_up(stream)
+    assert_rows(job.read(), [(T0.date(), "CUI", 2)])
+
+
 def test_the_archive_keeps_the_first_copy_of_each_request(spark, database, landing):
     rows = sorted(HITS, key=lambda row: row["row_ord"])
     job = feed(HitArchive(database), landing, hit_feed(spark, str(landing)), rows[249::-1], rows[:249:-1])
