@@ -22,6 +22,9 @@ logger = logging.getLogger(__name__)
 BEHAVIOUR = ("log_pace", "log_hits_per_person", "unreferred_share", "fare_share", "asset_share", "cookieless_share")
 INHUMAN_VIEWS_PER_MINUTE = 20
 
+# The model sees only logarithms of the distinct counts, so tiny sketches with this relative error do.
+COUNT_ERROR = 0.13
+
 
 def address_days(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Pace, pages, cookies and declared identity per address and local date, in one aggregation."""
@@ -31,9 +34,9 @@ def address_days(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
         .agg(
             F.expr("count(*) AS hits"),
             F.expr("count_if(step > 0) AS views"),
-            F.expr("approx_count_distinct(hour(ts) * 60 + minute(ts), 0.13) AS active_minutes"),
-            F.expr("approx_count_distinct(session_id, 0.13) AS sessions"),
-            F.expr("approx_count_distinct(coalesce(user_agent, ''), 0.13) AS agents"),
+            F.expr(f"approx_count_distinct(hour(ts) * 60 + minute(ts), {COUNT_ERROR}) AS active_minutes"),
+            F.expr(f"approx_count_distinct(session_id, {COUNT_ERROR}) AS sessions"),
+            F.expr(f"approx_count_distinct(user_agent, {COUNT_ERROR}) AS agents"),
             F.expr("avg(int(coalesce(referer, '-') = '-')) AS unreferred_share"),
             F.expr(f"avg(int(step = {site.fare_step:d})) AS fare_share"),
             F.expr("avg(int(step = 0)) AS asset_share"),

@@ -1,4 +1,4 @@
-"""The command line, run in the test session."""
+"""The command line, run in the test session. The hits and the cut-off line are made up for the test."""
 
 import pytest
 

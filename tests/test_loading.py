@@ -1,4 +1,7 @@
-"""Setting up the warehouse and loading it: daily runs, reruns, crashes, reloads and rebuilds."""
+"""Setting up the warehouse and loading it: daily runs, reruns, crashes, reloads and rebuilds.
+
+The hits and the damaged lines are made up for the tests.
+"""
 
 import os
 import shutil

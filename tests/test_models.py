@@ -1,4 +1,7 @@
-"""The models against simple baselines on held-out rows, and against the conditions that define their fits."""
+"""The models against simple baselines on held-out rows, and against the conditions that define their fits.
+
+The visitors, crawlers and user agents built here are made up for the tests.
+"""
 
 import random
 from collections import Counter
