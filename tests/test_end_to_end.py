@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from faretrail import Site
-from faretrail.analytics import funnels, reports
+from faretrail.analytics import funnels, journeys, reports
 from faretrail.operators.enrich import enrich
 from faretrail.operators.sessions import TIME_ORDER, sessionize
 from faretrail.sources.exports import read_hits, read_sessions
@@ -175,6 +175,14 @@ def test_sessions_without_a_warehouse_are_the_same(spark, folder, loaded):
     assert_rows(read_sessions(spark, folder), loaded_sessions(loaded, list(HITS)))
 
 
+def test_journeys_can_be_analysed_straight_from_the_exports(spark, folder):
+    transitions = journeys.page_transitions(enrich(read_hits(spark, folder, report=False)))
+    assert_rows(
+        transitions.where("from_page = 'CUI-Start'").drop("from_page"),
+        [("CUI-Confirmation", 1, 1 / 3, 599.2), ("Mobile-Confirmation", 1, 1 / 3, 240.0), ("(exit)", 1, 1 / 3, None)],
+    )
+
+
 def test_time_order_and_unwrapped_durations_are_options(spark, folder):
     sessions = sessionize(enrich(read_hits(spark, folder, report=False)), order=TIME_ORDER, wrap_at_day=False)
     by_address = {row.ip_address: row for row in sessions.collect()}
