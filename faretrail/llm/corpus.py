@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faretrail.llm.training import held_out
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -23,6 +25,10 @@ class Corpus:
         """``doc_id``, with ``quality`` and ``toxic`` as 0 or 1."""
         return self._read("labels")
 
+    def training_labels(self) -> DataFrame:
+        """The labels that are not held out for measuring."""
+        return self.labels().where(~held_out())
+
     def embeddings(self) -> DataFrame:
         """``vec_id`` and ``embedding``, an array of numbers."""
         return self._read("embeddings")

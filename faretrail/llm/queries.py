@@ -1,15 +1,18 @@
 """Ready-made queries that apply one operator each to a whole corpus, called as ``query(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretrail.llm import mixing, packing, token_counts, token_shards
+from faretrail.llm import minhash, mixing, packing, privacy, quality, token_counts, token_shards, toxicity, vector_dedup
 from faretrail.llm.corpus import Corpus
 from faretrail.llm.encoding import token_count
+from faretrail.llm.training import held_out
 from faretrail.runtime import scratch_path
 
 END_ID = 2
 SOURCE_MIX = mixing.Recipe(mixing.repeating_weights([1, 2, 3]), max_epochs=3)
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +31,60 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers counted by kind, a digest of their spans, and all spans, disclosing terms too."""
+
+    def spelled(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    kinds = [detector.kind for detector in privacy.DETECTORS]
+    return privacy.with_private_spans(Corpus(spark, data_dir).documents()).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(spelled(of_kind(*kinds)), 256).alias("base_sha256"),
+        spelled("spans").alias("spans"),
+    )
+
+
+def _verdicts(score: Column, threshold: float) -> list[Column]:
+    predicted = (score >= threshold).cast("int")
+    return [F.col("doc_id"), held_out().alias("held_out"), score.alias("score"), predicted.alias("predicted")]
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, learnt from the labels that are not held out."""
+    corpus = Corpus(spark, data_dir)
+    model = quality.train_quality_model(corpus.documents(), corpus.training_labels())
+    return corpus.documents().select(*_verdicts(model.score(), MIN_QUALITY))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens, and an end id after them, lie in sequences of 512 to 8192 tokens."""
     return packing.pack_documents(Corpus(spark, data_dir).documents(), token_count() + 1)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, and the class that they put it in."""
+    return vector_dedup.near_duplicate_vectors(Corpus(spark, data_dir).embeddings())
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of each encoded length, with the totals, the quantile and the truncated total at it."""
     return token_counts.length_histogram(Corpus(spark, data_dir).documents())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, with insults learnt from the labels that are not held out."""
+    corpus = Corpus(spark, data_dir)
+    model = toxicity.train_toxicity_model(corpus.documents(), corpus.training_labels())
+    assessed = corpus.documents().select("doc_id", model.assess().alias("own"))
+    return assessed.select(*_verdicts(F.col("own.score"), MIN_TOXICITY), "own.n_clauses")
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class among those that share 80 percent of their word pairs."""
+    scheme = minhash.MinHash(shingle_words=2)
+    return minhash.near_duplicate_classes(Corpus(spark, data_dir).documents(), scheme).drop("text_hash")

@@ -136,11 +136,11 @@ class Tokens:
         whole = self.owners[:count] == self.owners[n - 1 : n - 1 + count]
         return self.owners[:count][whole], mix(combined[whole])
 
-    def families(self) -> np.ndarray:
+    def families(self, seed: int = 0) -> np.ndarray:
         """For each text a number that its copies share, and most of its near copies: its least trigram hash."""
         least = hash_strings(self.texts) | np.uint64(1 << 63)
         owners, hashes = self.ngrams(self.folded_hashes(), 3)
-        np.minimum.at(least, owners, hashes >> 1)
+        np.minimum.at(least, owners, mix(hashes + seed) >> 1)
         return least.view(np.int64)
 
     def spans(self, selection: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
