@@ -13,8 +13,10 @@ from faretrail.runtime import literal_frame, materialize
 # Takes one row per ``source`` with its ``source_size``, and adds ``weight``.
 Weighting = Callable[[DataFrame], DataFrame]
 
-# Two draws that stay below the quota, each among the documents that still fit, then one that may round up.
-_OVERSHOOTS = (0.0, 0.0, 0.5)
+# A source needs no further draw once it lacks less than this share of its target.
+TOLERANCE = 0.002
+
+_UNFILLED = f"quota > {TOLERANCE} * target"
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -105,14 +107,19 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
                 {"weight": F.greatest("weight", F.lit(0.0)), "cap": F.col("source_size") * float(recipe.max_epochs)}
             )
         )
-        plan = (
+        plan = area.materialize(
             sources.withColumn("target", F.least("cap", F.col("weight") * _water_level(sources, recipe.budget)))
             .withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
             .withColumn("quota", F.expr("target - epochs * source_size"))
             .withColumn("draws", F.array().cast("array<struct<largest: double, cutoff: long>>"))
+            .withColumn("advancing", F.lit(True))
         )
-        for overshoot in _OVERSHOOTS:
-            plan = area.materialize(_draw(sized, plan, overshoot))
+        # One draw fills a large source. In a small one a long document can end it early, so more follow among
+        # the documents that still fit, and a last one that may round up.
+        while not plan.where(f"advancing AND {_UNFILLED}").isEmpty():
+            plan = area.materialize(_draw(sized, plan, overshoot=0.0))
+        if not plan.where(_UNFILLED).isEmpty():
+            plan = _draw(sized, plan, overshoot=0.5)
         return materialize(plan.select("source", "n_docs", "source_size", "target", "epochs", "draws"))
 
 
@@ -144,9 +151,10 @@ def _draw(sized: DataFrame, plan: DataFrame, overshoot: float) -> DataFrame:
     slice_bits = slice_count(sized.sparkSession).bit_length()
     candidates = (
         lookup(sized, plan, "source", "plan", heat="n_docs", spread_by="draw")
-        .where(f"plan.quota > 0 AND size <= plan.quota / {1 - overshoot}")
-        .where(~_is_drawn(F.col("plan.draws"), F.col("size"), F.col("draw")))
-        .groupBy("source", "plan.quota", "draw")
+        .select("source", "size", "draw", "plan.*")
+        .where(f"{_UNFILLED} AND size <= quota / {1 - overshoot}")
+        .where(~_is_drawn(F.col("draws"), F.col("size"), F.col("draw")))
+        .groupBy("source", "quota", "draw")
         .agg(F.sum("size").alias("size"))
         .withColumn(SLICE, F.shiftright("draw", 64 - slice_bits))
     )
@@ -160,6 +168,6 @@ def _draw(sized: DataFrame, plan: DataFrame, overshoot: float) -> DataFrame:
     return (
         plan.join(drawn, F.expr("source <=> drawn_source"), "left")
         .withColumn("draws", F.when(F.isnull("cutoff"), F.col("draws")).otherwise(F.array_append("draws", rule)))
-        .withColumn("quota", F.expr("quota - coalesce(taken, 0)"))
+        .withColumns({"quota": F.expr("quota - coalesce(taken, 0)"), "advancing": F.isnotnull("cutoff")})
         .select(*plan.columns)
     )

@@ -36,7 +36,7 @@ def ngram_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     traits = [test(tokens.vocabulary).to_numpy(zero_copy_only=False) for test in _SHAPE_TESTS]
     traits += [lengths <= _SHORT_WORD, lengths > _LONG_WORD]
     shapes = np.packbits(traits, axis=0)[0].astype(np.uint64)[tokens.codes]
-    shapes[1:][words[1:] == words[:-1]] = _REPEATED
+    shapes[1:][(words[1:] == words[:-1]) & (np.diff(tokens.owners) == 0)] = _REPEATED
     shapes = np.where(tokens.kinds == MARK, ~words, shapes)
     grams = [tokens.ngrams(words, n) for n in (1, 2)] + [tokens.ngrams(shapes, n) for n in (1, 2, 3, 4)]
     owners, hashes = map(np.concatenate, zip(*grams))

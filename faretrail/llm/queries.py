@@ -31,6 +31,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The level is the one at which the budget is met if just the sources with a lower cap per weight are clamped.
+SOURCE_TARGETS_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+    FROM sized GROUP BY source
+), levels AS (
+    SELECT (sum(source_size) OVER () - 3 * coalesce(sum(source_size) OVER clamped, 0))::DOUBLE
+           / (sum(weight) OVER () - coalesce(sum(weight) OVER clamped, 0)) AS level
+    FROM sources WINDOW clamped AS (ORDER BY source_size / weight, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's identifiers counted by kind, a digest of their spans, and all spans, disclosing terms too."""
 

@@ -62,8 +62,7 @@ class ToxicityModel:
 
         def assess(texts: pa.Array) -> pa.StructArray:
             matched = self.match(texts)
-            scores = sigmoid(_calibration_inputs(matched) @ self.calibration)
-            return pa.StructArray.from_arrays([scores, matched.field("n_clauses")], ["score", "n_clauses"])
+            return pa.StructArray.from_arrays([self.scores(matched), matched.field("n_clauses")], ["score", "n_clauses"])
 
         return per_text(assess, "score double, n_clauses long")
 
@@ -85,6 +84,10 @@ class ToxicityModel:
         }
         return pa.record_batch(columns).to_struct_array()
 
+    def scores(self, matched: pa.StructArray) -> np.ndarray:
+        """The calibrated chance for each result of :meth:`match`."""
+        return sigmoid(_calibration_inputs(matched) @ self.calibration)
+
     def _classify(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's symbol, and its strength as a head."""
         words = pc.utf8_lower(tokens.vocabulary)
@@ -101,7 +104,7 @@ class ToxicityModel:
         strengths = np.where(symbols == grammar.INSULT, strengths, 0)[tokens.codes]
         symbols = symbols[tokens.codes]
         contracted_not = _is_among(words, ["'", "’"])[tokens.codes[:-1]] & _is_among(words, ["t"])[tokens.codes[1:]]
-        symbols[1:][contracted_not] = grammar.NEGATION
+        symbols[1:][contracted_not & (np.diff(tokens.owners) == 0)] = grammar.NEGATION
         return symbols, strengths
 
 
