@@ -14,6 +14,8 @@ from faretrail.functions.clock import local_date
 from faretrail.functions.web import declares_robot
 from faretrail.models.learning import Measures, fit_logistic, measure, with_probability
 from faretrail.operators.enrich import valid_hits
+from faretrail.operators.sessions import SESSION_KEY, finish_sessions, merge_session_parts, session_parts
+from faretrail.operators.slicing import slice_count
 from faretrail.runtime import materialize
 from faretrail.settings import DEFAULT_SITE, Site
 
@@ -22,21 +24,18 @@ logger = logging.getLogger(__name__)
 BEHAVIOUR = ("log_pace", "log_hits_per_person", "unreferred_share", "fare_share", "asset_share", "cookieless_share")
 INHUMAN_VIEWS_PER_MINUTE = 20
 
-# The model sees only logarithms of the distinct counts, so tiny sketches with this relative error do.
-COUNT_ERROR = 0.13
-
 
 def address_days(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Pace, pages, cookies and declared identity per address and local date, in one aggregation."""
+    """Pace, pages, cookies and declared identity per address and local date, all counted exactly."""
     return (
         valid_hits(hits)
         .groupBy("ip_address", local_date("ts", site).alias("local_date"))
         .agg(
             F.expr("count(*) AS hits"),
             F.expr("count_if(step > 0) AS views"),
-            F.expr(f"approx_count_distinct(hour(ts) * 60 + minute(ts), {COUNT_ERROR}) AS active_minutes"),
-            F.expr(f"approx_count_distinct(session_id, {COUNT_ERROR}) AS sessions"),
-            F.expr(f"approx_count_distinct(user_agent, {COUNT_ERROR}) AS agents"),
+            F.expr("count(DISTINCT hour(ts) * 60 + minute(ts)) AS active_minutes"),
+            F.expr("count(DISTINCT session_id) AS sessions"),
+            F.expr("count(DISTINCT user_agent) AS agents"),
             F.expr("avg(int(coalesce(referer, '-') = '-')) AS unreferred_share"),
             F.expr(f"avg(int(step = {site.fare_step:d})) AS fare_share"),
             F.expr("avg(int(step = 0)) AS asset_share"),
@@ -58,28 +57,35 @@ def address_days(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 def automated_traffic_scores(
     hits: DataFrame, site: Site = DEFAULT_SITE, threshold: float = 0.5
 ) -> tuple[DataFrame, Measures]:
-    """Score every address's day from 0 to 1, and measure the scores on a held-out fifth of the days.
+    """Score every address's day from 0 to 1, and measure the scores on a held-out fifth of the addresses.
 
     A day is ``automated`` if it is ``declared`` by its user agent or its ``behaviour_score`` is above
-    ``threshold``. Obvious days are rare, so training gives them a tenth of the others' total weight.
+    ``threshold``. Obvious days are rare, so training gives them a tenth of the others' total weight. The
+    measure is how well behaviour finds the declared crawlers, since no feature shows what a user agent says.
     """
     days = materialize(address_days(hits, site))
-    held_out = F.expr("pmod(xxhash64(ip_address, local_date), 5) = 0")
+    held_out = F.expr("pmod(xxhash64(ip_address), 5) = 0")
     training = days.where(~held_out)
     obvious, others = training.selectExpr("count_if(obvious)", "count_if(NOT obvious)").first()
     weight = F.when(F.col("obvious"), max(1.0, others / 10 / max(obvious, 1))).otherwise(1.0)
-    # Coarser values let equal days merge, so the fit runs over far fewer rows than there are days.
-    coarse = training.withColumns({name: F.round(name, 1) for name in BEHAVIOUR})
-    model = fit_logistic(coarse, BEHAVIOUR, "obvious", hash_bits=10, weight=weight)
+    model = fit_logistic(training, BEHAVIOUR, "obvious", hash_bits=10, weight=weight)
     scored = with_probability(days, model, "behaviour_score")
-    measures = measure(scored.where(held_out), "obvious", "behaviour_score")
-    logger.info("finding obvious crawlers among held-out days by their behaviour: %s", measures)
+    measures = measure(scored.where(held_out), "declared", "behaviour_score")
+    logger.info("finding declared crawlers among held-out addresses by their behaviour: %s", measures)
     automated = (F.col("declared") | (F.col("behaviour_score") > threshold)).alias("automated")
     return scored.select("ip_address", "local_date", "hits", "declared", "behaviour_score", automated), measures
 
 
-def without_automated(hits: DataFrame, scores: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The hits that do not fall on an automated day of their address."""
-    flagged = materialize(scores.where("automated").select("ip_address", "local_date"))
-    dated = hits.withColumn("local_date", local_date("ts", site))
-    return dated.join(flagged, ["ip_address", "local_date"], "left_anti").selectExpr(*hits.columns)
+def human_sessions(hits: DataFrame, scores: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The sessions of the hits that do not fall on an automated day of their address.
+
+    Hits are reduced to one part per session and date before they meet the flags, and an address with many
+    sessions is salted, each flag being copied only to the salts that its day has hits for.
+    """
+    salts, day = slice_count(hits.sparkSession), ["ip_address", "local_date"]
+    dated = valid_hits(hits).withColumn("local_date", local_date("ts", site))
+    parts = materialize(
+        session_parts(dated, keys=(*SESSION_KEY, "local_date")).withColumn("salt", F.xxhash64("session_id") % salts)
+    )
+    flagged = parts.select(*day, "salt").distinct().join(scores.where("automated").select(*day), day)
+    return finish_sessions(merge_session_parts(parts.join(flagged, [*day, "salt"], "left_anti")))

@@ -13,10 +13,10 @@ logger = logging.getLogger(__name__)
 WEEK_HOURS = 168
 
 
-def forecast_last_week(sessions: DataFrame, history_weeks: int = 6) -> tuple[DataFrame, float | None]:
+def forecast_last_week(sessions: DataFrame) -> tuple[DataFrame, float | None]:
     """Forecast the latest 168 hours from earlier ones only; return them with the mean absolute error.
 
-    An hour's forecast is the median of the same weekday and hour over ``history_weeks``, scaled by how the
+    An hour's forecast is the median of the same weekday and hour over all earlier weeks, scaled by how the
     last week's days typically compared with that profile. Medians let a missing or doubled day pass
     unnoticed, and the scale follows growth.
     """
@@ -25,7 +25,6 @@ def forecast_last_week(sessions: DataFrame, history_weeks: int = 6) -> tuple[Dat
         .withColumn("last_hour", F.max("hour_start").over(Window.partitionBy()))
         .withColumn("age", F.expr("(last_hour - hour_start) div INTERVAL 1 HOUR"))
         .selectExpr("hour_start", "sessions", f"age div {WEEK_HOURS} AS weeks_ago", f"age % {WEEK_HOURS} AS slot")
-        .where(f"weeks_ago <= {history_weeks:d}")
     )
     profile = (
         hours.where("weeks_ago > 0")

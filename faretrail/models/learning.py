@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from faretrail.runtime import WorkArea, literal_frame
 
 SCORE_BINS = 10_000
+# Fits stop on a tolerance. One that has not met it after this many iterations fails.
+MAX_ITERATIONS = 2000
+
+
+class UnsettledFit(RuntimeError):
+    """An iterative fit did not reach its tolerance."""
 
 
 class Measures(NamedTuple):
@@ -58,9 +64,13 @@ def fit_logistic(
             predictionCol="",
             regParam=1 / total,
             standardization=False,
-            maxIter=25,
+            maxIter=MAX_ITERATIONS,
+            tol=1e-6,
         )
-        return Pipeline(stages=[hasher, regression]).fit(cells)
+        model = Pipeline(stages=[hasher, regression]).fit(cells)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise UnsettledFit(f"the logistic fit did not settle in {MAX_ITERATIONS} iterations")
+    return model
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str = "probability") -> DataFrame:

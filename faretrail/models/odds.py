@@ -3,30 +3,27 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.functions.clock import local_hour
 from faretrail.functions.text import place_label
 from faretrail.functions.web import is_booking
+from faretrail.models import learning
 from faretrail.runtime import WorkArea, collect_at_most, literal_frame
 from faretrail.settings import DEFAULT_SITE, Site
 
 FACTORS = ("channel", "continent", "hour")
-MAX_LEVELS = 1_000_000
+# A Newton step solves one equation per level. More levels than this are an error, as in Spark ML's own solver.
+MAX_LEVELS = 4096
 
 
-def conversion_odds(
-    sessions: DataFrame, site: Site = DEFAULT_SITE, penalty: float = 0.001, max_design_size: int = 2_000_000
-) -> DataFrame:
+def conversion_odds(sessions: DataFrame, site: Site = DEFAULT_SITE, penalty: float = 0.001) -> DataFrame:
     """The odds ratio of every level of every factor, from a ridge logistic regression over all sessions.
 
     The fit minimises the mean logistic loss plus ``penalty / 2`` times the squared weights. It depends on
-    the sessions only through their counts per combination of levels, so Spark makes those in one pass. If
-    combinations times levels stay within ``max_design_size``, as they normally do, Newton's method solves
-    that small table exactly; otherwise Spark ML fits it.
+    the sessions only through their counts per combination of levels, so those are made in one pass and
+    each step of the fit is an aggregation over them.
     """
     spark = sessions.sparkSession
     terms = ", ".join(f"'{factor}=' || {factor}" for factor in FACTORS)
@@ -43,17 +40,12 @@ def conversion_odds(
         per_level = (
             cells.withColumn("term", F.explode("terms"))
             .groupBy("term")
-            .agg(F.expr("sum(sessions) AS sessions"), F.expr("sum(bookings) AS bookings"), F.expr("count(*) AS cells"))
+            .agg(F.expr("sum(sessions) AS sessions"), F.expr("sum(bookings) AS bookings"))
         )
         levels = sorted(collect_at_most(per_level, MAX_LEVELS, "factor levels"))
         names = [level.term for level in levels]
-        cell_count = sum(level.cells for level in levels) // len(FACTORS)
-        if sum(level.bookings for level in levels) in (0, sum(level.sessions for level in levels)):
-            weights = np.zeros(len(names))
-        elif cell_count * len(names) <= max_design_size:
-            weights = _newton_weights(cells.collect(), names, penalty)
-        else:
-            weights = _distributed_weights(cells, names, penalty)
+        booked, seen = sum(level.bookings for level in levels), sum(level.sessions for level in levels)
+        weights = _fit_weights(cells, names, penalty, booked / seen) if 0 < booked < seen else np.zeros(len(names))
     rows = [
         (*level.term.split("=", 1), level.sessions, level.bookings, ratio)
         for level, ratio in zip(levels, np.exp(weights).tolist())
@@ -62,32 +54,44 @@ def conversion_odds(
     return literal_frame(spark, rows, columns)
 
 
-def _newton_weights(cells: Sequence[Row], names: Sequence[str], penalty: float) -> np.ndarray:
-    """Damped Newton steps. The last coefficient is the intercept, which is not penalised."""
-    design = np.array([[name in cell.terms for name in names] + [True] for cell in cells], float)
-    counts = np.array([(cell.sessions, cell.bookings) for cell in cells], float)
-    share, booked = (counts / counts[:, 0].sum()).T
-    ridge = np.append(np.full(len(names), penalty), 0.0)
+def _mean_loss(cells: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean logistic loss with its gradient and its curvature, which Spark sums up per pair of levels."""
+    known = F.expr(f"array({', '.join(f'{weight!r}D' for weight in weights.tolist())})")
+    sums = (
+        cells.withColumn("logit", F.aggregate("codes", F.lit(0.0), lambda total, code: total + known[code]))
+        .selectExpr("*", "1 / (1 + exp(-logit)) AS chance", "explode(codes) AS row")
+        .selectExpr("*", "explode(codes) AS column")
+        .groupBy("row", "column")
+        .agg(
+            F.expr("sum(sessions)"),
+            F.expr("sum(sessions * (greatest(logit, 0) + log1p(exp(-abs(logit)))) - bookings * logit)"),
+            F.expr("sum(sessions * chance - bookings)"),
+            F.expr("sum(sessions * chance * (1 - chance))"),
+        )
+    )
+    table = np.zeros((4, len(weights), len(weights)))
+    for row, column, *values in sums.collect():
+        table[:, row, column] = values
+    _, loss, slope, curvature = table / table[0, 0, 0]
+    return loss[0, 0], slope.diagonal(), curvature
 
-    def loss(weights: np.ndarray) -> float:
-        logits = design @ weights
-        return share @ np.logaddexp(0, logits) - booked @ logits + ridge @ weights**2 / 2
 
-    weights = np.zeros(len(ridge))
-    for _ in range(100):
-        chance = np.exp(-np.logaddexp(0, -design @ weights))
-        gradient = design.T @ (share * chance - booked) + ridge * weights
-        step = np.linalg.solve((design.T * (share * chance * (1 - chance))) @ design + np.diag(ridge), gradient)
-        while loss(weights - step) > loss(weights) + 1e-14:
+def _fit_weights(cells: DataFrame, names: Sequence[str], penalty: float, rate: float) -> np.ndarray:
+    """Damped Newton steps from the overall ``rate``. Code 0 is the intercept, which is not penalised."""
+    codes = F.transform("terms", lambda term: F.array_position(F.lit(list(names)), term).cast("int"))
+    cells = cells.withColumn("codes", F.array_prepend(codes, 0))
+    ridge = np.array([0.0] + [penalty] * len(names))
+    weights, step, lowest = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
+    weights[0] = np.log(rate / (1 - rate))
+    for _ in range(learning.MAX_ITERATIONS):
+        trial = weights - step
+        loss, slope, curvature = _mean_loss(cells, trial)
+        loss += ridge @ trial**2 / 2
+        if loss > lowest + 1e-14:
             step /= 2
-        weights -= step
-        if np.abs(step).max() < 1e-11:
-            break
-    return weights[:-1]
-
-
-def _distributed_weights(cells: DataFrame, names: Sequence[str], penalty: float) -> np.ndarray:
-    examples = cells.selectExpr("terms", "stack(2, 1D, bookings, 0D, sessions - bookings) AS (label, weight)")
-    encoder = CountVectorizerModel.from_vocabulary(list(names), inputCol="terms", outputCol="features")
-    model = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=1000, tol=1e-12)
-    return model.fit(encoder.transform(examples.where("weight > 0"))).coefficients.toArray()
+            continue
+        weights, lowest = trial, loss
+        step = np.linalg.solve(curvature + np.diag(ridge), slope + ridge * weights)
+        if np.abs(step).max() < 1e-5:
+            return (weights - step)[1:]
+    raise learning.UnsettledFit(f"the odds did not settle in {learning.MAX_ITERATIONS} steps")

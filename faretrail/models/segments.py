@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faretrail.models import learning
 from faretrail.runtime import WorkArea
 
 FEATURES = {
@@ -16,7 +17,6 @@ FEATURES = {
     "log_pages": "ln(1D + num_pages_accessed)",
     "depth": "double(last_step)",
 }
-MAX_PASSES = 100
 
 Centre = Sequence[float]
 
@@ -55,7 +55,7 @@ def _settle(points: DataFrame, segments: int, tolerance: float) -> Column:
     means = ", ".join(f"sum({name} * weight) / sum(weight)" for name in FEATURES)
     current = following = _engagement_bands(points, segments)
     complete = False
-    for _ in range(MAX_PASSES):
+    for _ in range(learning.MAX_ITERATIONS):
         groups = (
             points.withColumns({"segment": following, "moves": following != current})
             .groupBy("segment")
@@ -67,12 +67,12 @@ def _settle(points: DataFrame, segments: int, tolerance: float) -> Column:
             .collect()
         )
         if complete and sum(group.moved for group in groups) <= tolerance * sum(group.weight for group in groups):
-            break
+            return current
         centres = [group.centre for group in sorted(groups)]
         spare = _farthest_point(points, centres) if len(centres) < segments else None
         complete = spare is None
         current, following = following, _nearest(centres if complete else [*centres, spare])
-    return current
+    raise learning.UnsettledFit(f"the segments did not settle in {learning.MAX_ITERATIONS} passes")
 
 
 def segment_sessions(sessions: DataFrame, segments: int = 5, tolerance: float = 0.005) -> DataFrame:

@@ -34,22 +34,27 @@ def tree_roots(links: DataFrame) -> DataFrame:
     """Map each ``node`` to the ``root`` that following ``parent`` ends at. Roots themselves have no row.
 
     For graphs with one parent per node and no cycles this is cheaper than :func:`component_roots`: every
-    pass follows the pointers a few times, which multiplies the distance that they span.
+    pass follows the pointers a few times, which multiplies the distance that they span. A pointer is known to be
+    final as soon as it reaches a root, so the many nodes of a large tree never meet in a join on that root.
     """
     spark = links.sparkSession
     area = WorkArea(spark)
-    pointers = area.materialize(links.where("parent IS NOT NULL").selectExpr("node", "parent AS root", "true AS moved"))
-    while not pointers.where("moved").isEmpty():
-        onward = pointers.selectExpr("node AS root", "root AS farther")
-        moving = pointers.where("moved")
+    links = area.materialize(links.where("parent IS NOT NULL").selectExpr("node", "parent AS root"))
+    inner = links.selectExpr("node AS root", "true AS open")
+    pointers = area.materialize(links.join(inner, "root", "left").selectExpr("node", "root", "open <=> true AS open"))
+    while not pointers.where("open").isEmpty():
+        onward = pointers.selectExpr("node AS via", "root AS farther", "open AS still_open")
+        moving = pointers.where("open")
         for _ in range(JUMPS_PER_PASS):
-            moving = moving.join(onward, "root", "left").selectExpr(
-                "node", "coalesce(farther, root) AS root", "farther IS NOT NULL AS moved"
+            moving = (
+                moving.withColumn("via", F.expr("IF(open, root, node)"))
+                .join(onward, "via")
+                .selectExpr("node", "IF(open, farther, root) AS root", "open AND still_open AS open")
             )
         previous_area, area = area, WorkArea(spark)
-        pointers = area.materialize(pointers.where("NOT moved").union(moving))
+        pointers = area.materialize(pointers.where("NOT open").union(moving))
         previous_area.close()
-    return pointers.drop("moved")
+    return pointers.drop("open")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

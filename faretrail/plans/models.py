@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.analytics.funnels import funnel_conversion
 from faretrail.models import automation, cookieless, forecast, next_page, odds, propensity, segments
-from faretrail.operators.sessions import sessionize
 from faretrail.runtime import materialize, scratch_path
 from faretrail.sources.dataset import Dataset
 
@@ -47,7 +46,7 @@ def human_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     hits = data.enriched_hits()
     scores, _ = automation.automated_traffic_scores(hits)
-    return funnel_conversion(sessionize(automation.without_automated(hits, scores)), data.steps())
+    return funnel_conversion(automation.human_sessions(hits, scores), data.steps())
 
 
 def split_cookieless_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

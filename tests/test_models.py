@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faretrail import schemas
-from faretrail.models import automation, cookieless, forecast, next_page, odds, propensity, segments
+from faretrail.models import automation, cookieless, forecast, learning, next_page, odds, propensity, segments
 from faretrail.plans import models
 from faretrail.plans.acquisition import SOURCED_SESSIONS_SQL
 from faretrail.plans.hits import HIT_RELATIONS_SQL
@@ -87,9 +87,16 @@ def test_odds_ratios_minimise_the_penalised_loss(data):
         assert abs(gradient) < 1e-10
 
 
-def test_the_distributed_fit_agrees_with_the_exact_one(spark, awkward_data):
+def test_fits_that_do_not_settle_fail(spark, awkward_data, monkeypatch):
     sessions = Dataset(spark, awkward_data).sessions()
-    assert_rows(odds.conversion_odds(sessions, max_design_size=0), odds.conversion_odds(sessions), tolerance=1e-4)
+    monkeypatch.setattr(learning, "MAX_ITERATIONS", 1)
+    for fit in (
+        lambda: odds.conversion_odds(sessions),
+        lambda: segments.segment_sessions(sessions),
+        lambda: learning.fit_logistic(sessions, ["channel", "first_step"], "last_step <=> 6"),
+    ):
+        with pytest.raises(learning.UnsettledFit):
+            fit()
 
 
 def test_equal_labels_give_even_odds(spark):
@@ -156,6 +163,15 @@ def test_the_forecast_ignores_a_doubled_and_a_missing_day_and_the_test_week(spar
     assert [row.forecast for row in short.collect()] == [0.0] * 168
 
 
+def test_the_seventh_week_back_still_affects_the_forecast(spark):
+    def last_forecast(counts: list[int]) -> float:
+        starts = [T0 - timedelta(weeks=back) for back, count in enumerate(counts) for _ in range(count)]
+        rows = [session(number, session_start_time=start) for number, start in enumerate(starts)]
+        return max(forecast.forecast_last_week(frame(spark, rows, schemas.STORED_SESSIONS))[0].collect()).forecast
+
+    assert (last_forecast([1, 1, 1, 1, 5, 5, 5, 1]), last_forecast([1, 1, 1, 1, 5, 5, 5, 5])) == (1, 5)
+
+
 def test_a_scraper_that_poses_as_a_browser_is_found_and_a_gateway_is_not(spark, tmp_path):
     hits = []
 
@@ -183,6 +199,11 @@ def test_a_scraper_that_poses_as_a_browser_is_found_and_a_gateway_is_not(spark,
     assert_rows(funnel.select("last_step", "reached"), [(1, 300), (2, 180), (3, 60)])
 
 
+def test_behaviour_finds_the_declared_crawlers_among_held_out_addresses(sample):
+    _, measures = automation.automated_traffic_scores(sample.enriched_hits())
+    assert measures.area_under_roc > 0.95
+
+
 def test_crawlers_are_found_by_their_pace_when_none_declares_itself(spark, tmp_path):
     people = [hit(number, number % 4, ip_address=f"person {number}", referer=ORIGIN) for number in range(100)]
     scrapers = [hit(100 + number, 2, number / 100, ip_address=f"scraper {number % 4}") for number in range(200)]
