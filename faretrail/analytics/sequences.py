@@ -16,63 +16,94 @@ from faretrail.settings import DEFAULT_SITE, DEFAULT_URL_RULES, Site, UrlRule
 
 SEPARATOR = ">"
 LONGEST_SEQUENCE = 4
+OPENING_CHARACTERS = 256
 
 
-def _session_paths(hits: DataFrame, longest: int) -> DataFrame:
-    """Each session's channel, last step and path ``length``, and the ``path`` if it is at most ``longest``."""
+def _stops(hits: DataFrame) -> DataFrame:
+    """The hits that routes are made of, numbered by ``stop`` within their slice, and each slice's first logged hit.
+
+    A stop is a view of another page than the view before it in the slice.
+    """
     in_slice = Window.partitionBy(*SESSION_KEY, SLICE).orderBy(*TIME_ORDER)
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_page = F.last("page", ignorenulls=True).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
-    pieces = (
-        hits.withColumn("page", F.expr("IF(step > 0, page, NULL)"))
-        .withColumn("moves", F.col("page").isNotNull() & ~F.col("page").eqNullSafe(last_page))
+    return (
+        sliced_hits(hits)
+        .withColumn("page", F.expr("IF(step > 0, page, NULL)"))
+        .withColumns(
+            {
+                "moves": F.col("page").isNotNull() & ~F.col("page").eqNullSafe(last_page),
+                "first_logged": F.col("row_ord") == F.min("row_ord").over(whole_slice),
+                "last_step": F.max("step").over(whole_slice),
+            }
+        )
+        .where("moves OR first_logged")
         .withColumn("stop", F.when(F.col("moves"), F.count_if("moves").over(in_slice)))
-        .groupBy(*SESSION_KEY, SLICE)
+        .select(*SESSION_KEY, SLICE, "stop", "page", "row_ord", "channel", "last_step")
+    )
+
+
+def _with_positions(stops: DataFrame) -> DataFrame:
+    """Add each stop's ``position`` in its whole route; null for one that only continues the slice before."""
+    earlier = rows_before(SESSION_KEY, [SLICE])
+    offsets = (
+        stops.groupBy(*SESSION_KEY, SLICE)
         .agg(
-            *session_facts("step"),
-            F.expr("count(stop) AS length"),
+            F.expr("count(stop) AS stops"),
             F.expr("min_by(page, stop) AS first_page"),
             F.expr("max_by(page, stop) AS last_page"),
-            F.expr(f"sort_array(collect_list(IF(stop <= {longest}, struct(stop, page), NULL))).page AS pages"),
         )
+        .withColumn("left_off", F.last("last_page", ignorenulls=True).over(earlier))
+        .withColumn("overlap", F.expr("IF(first_page = left_off, 1, 0)"))
+        .withColumn("before", F.coalesce(F.expr("sum(stops - overlap)").over(earlier), F.lit(0)))
     )
-    in_session = Window.partitionBy(*SESSION_KEY).orderBy(SLICE)
-    left_off = F.last("last_page", ignorenulls=True).over(in_session.rowsBetween(Window.unboundedPreceding, -1))
-    whole = in_session.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        pieces.withColumn("overlap", F.when(F.col("first_page") == left_off, 1).otherwise(0))
-        .withColumn("length", F.expr("sum(length - overlap)").over(whole))
-        .where("length > 0")
-        .withColumn("pages", F.expr("slice(pages, 1 + overlap, size(pages))"))
-        .groupBy(*SESSION_KEY, "length")
-        .agg(
-            *session_facts("last_step"),
-            F.expr(f"sort_array(collect_list(IF(length <= {longest}, struct({SLICE}, pages), NULL))) AS pieces"),
-        )
-        .withColumn("path", F.expr(f"IF(length <= {longest}, array_join(flatten(pieces.pages), '{SEPARATOR}'), NULL)"))
+    return stops.join(offsets, [*SESSION_KEY, SLICE]).selectExpr(
+        *stops.columns, "IF(stop > overlap, before + stop - overlap, NULL) AS position"
     )
 
 
-def top_funnel_paths(hits: DataFrame, site: Site = DEFAULT_SITE, top: int = 20, usual_length: int = 512) -> DataFrame:
+def _spelled(condition: str) -> str:
+    """SQL for an aggregate that joins the pages of the stops that meet ``condition``, in order."""
+    return f"array_join(sort_array(collect_list(IF({condition}, struct(position, page), NULL))).page, '{SEPARATOR}')"
+
+
+def top_funnel_paths(hits: DataFrame, site: Site = DEFAULT_SITE, top: int = 20) -> DataFrame:
     """Each channel's ``top`` most common routes, with runs of the same page reduced to one.
 
-    A proxy's route can have millions of stops, so routes longer than ``usual_length`` are at first only
-    counted by length. They are spelled out, in full, only if enough sessions share a length to rank.
+    A proxy's route can have millions of stops, so routes are counted by a 128-bit digest that is summed up stop
+    by stop, and ties are narrowed down by their opening characters. Only a route that can rank is spelled out,
+    in full and from one of its sessions.
     """
-    sliced = sliced_hits(hits)
-    ranking = Window.partitionBy("channel").orderBy(F.desc("sessions"), F.asc_nulls_first("path"))
-    longest = usual_length
-    while True:
-        leaders = materialize(
-            _session_paths(sliced, longest)
-            .groupBy("channel", "length", "path")
-            .agg(F.expr("count(*) AS sessions"), F.count_if(is_booking(site)).alias("bookings"))
-            .withColumn("path_rank", F.rank().over(ranking))
-            .where(f"path_rank <= {top:d}")
+    stops = _with_positions(materialize(_stops(hits)))
+    halves = [f"bit_xor(IF(position > 0, xxhash64({seed}, position, page), NULL))" for seed in (1, 2)]
+    by_channel = Window.partitionBy("channel")
+    leaders = materialize(
+        stops.groupBy(*SESSION_KEY)
+        .agg(
+            *session_facts("last_step"),
+            F.expr(f"array({', '.join(halves)}) AS digest"),
+            F.expr(f"left({_spelled(f'position <= {OPENING_CHARACTERS + 1}')}, {OPENING_CHARACTERS}) AS opening"),
         )
-        unspelled = leaders.where("path IS NULL").orderBy(F.desc("length")).first()
-        if unspelled is None:
-            return leaders.select("channel", "path_rank", "path", "sessions", "bookings")
-        longest = unspelled.length
+        .where("digest[0] IS NOT NULL")
+        .groupBy("channel", "digest", "opening")
+        .agg(
+            F.expr("count(*) AS sessions"),
+            F.count_if(is_booking(site)).alias("bookings"),
+            F.min(F.struct(*SESSION_KEY)).alias("example"),
+        )
+        .withColumn("rank", F.rank().over(by_channel.orderBy(F.desc("sessions"), "opening")))
+        .where(f"rank <= {top:d}")
+        .select("example.*", "channel", "sessions", "bookings")
+    )
+    return (
+        stops.drop("channel")
+        .join(leaders, list(SESSION_KEY))
+        .groupBy(*leaders.columns)
+        .agg(F.expr(f"{_spelled('position > 0')} AS path"))
+        .withColumn("path_rank", F.rank().over(by_channel.orderBy(F.desc("sessions"), "path")))
+        .where(f"path_rank <= {top:d}")
+        .select("channel", "path_rank", "path", "sessions", "bookings")
+    )
 
 
 def _session_outlines(views: DataFrame) -> DataFrame:
