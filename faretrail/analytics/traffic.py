@@ -94,15 +94,16 @@ def hourly_traffic_anomalies(sessions: DataFrame, threshold: float = 4.0) -> Dat
 
 def page_health(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Requests, errors, bytes and exact response-time percentiles per local date and page."""
-    keys = ["local_date", "page"]
-    dated = hits.where("ts IS NOT NULL").withColumn("local_date", local_date("ts", site))
-    totals = dated.groupBy(*keys).agg(
-        F.expr("count(*) AS hits"),
-        F.expr("count_if(response_code BETWEEN 400 AND 499) AS client_errors"),
-        F.expr("count_if(response_code BETWEEN 500 AND 599) AS server_errors"),
-        F.expr("coalesce(sum(response_size_bytes), 0) AS bytes_sent"),
+    return exact_percentiles(
+        hits.where("ts IS NOT NULL").withColumn("local_date", local_date("ts", site)),
+        ["local_date", "page"],
+        "response_time_us",
+        {"p50_us": 50, "p95_us": 95},
+        hits=F.count("*"),
+        client_errors=F.expr("count_if(response_code BETWEEN 400 AND 499)"),
+        server_errors=F.expr("count_if(response_code BETWEEN 500 AND 599)"),
+        bytes_sent=F.expr("coalesce(sum(response_size_bytes), 0)"),
     )
-    return totals.join(exact_percentiles(dated, keys, "response_time_us", {"p50_us": 50, "p95_us": 95}), keys, "left")
 
 
 def broken_links(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

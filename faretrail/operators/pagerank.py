@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.runtime import WorkArea, materialize
+from faretrail.runtime import WorkArea, materialize, parallelism
 
 STEPS_PER_CYCLE = 10
 MAX_EXTRAPOLATED_CYCLES = 12
@@ -58,7 +58,13 @@ def page_rank(
         )
         # Nodes without outgoing links affect no other node, so one step at the end settles them.
         start = nodes.where("shards > 0").selectExpr("id", "shards", "1D AS x0")
-        settled = _converge(start, edges.where("to_shards > 0"), tolerance, graph)
+        # The edges are shuffled and sorted once, and only the ranks move in a step. A lost block is read again.
+        inner = edges.where("to_shards > 0").repartition(parallelism(spark), "id", "shard")
+        inner = inner.sortWithinPartitions("id", "shard").persist()
+        try:
+            settled = _converge(start, inner, tolerance, graph)
+        finally:
+            inner.unpersist()
         scores = materialize(
             nodes.join(_step(settled, edges, 0), "id", "left").selectExpr(
                 "node", "coalesce(x1, 1D) AS score", "links_in", "links_out"

@@ -2,40 +2,44 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretrail.operators.slicing import SLICE, with_slices
+from faretrail.operators.slicing import SLICE, Slicer
 from faretrail.runtime import materialize
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], **totals: Column
+) -> DataFrame:
     """Per key, the whole numbers at positions ``ceil(n * percent / 100)`` of its ``n`` non-null values.
 
-    The result has the keys, which must not be null, and one column per entry of ``percents``. A first
-    pass counts values per slice and so finds the slice that holds each position. The second pass
-    shuffles only the values in those slices.
+    The result has the keys, which must not be null, then ``totals``, then one column per entry of ``percents``,
+    null where ``n`` is 0. A first pass counts values per slice and so finds the slice that holds each position;
+    ``totals`` are counts or sums that it makes on the way. The second pass shuffles only the values in those slices.
     """
-    sliced = with_slices(rows.select(*keys, value).where(f"{value} IS NOT NULL"), F.col(value))
+    sliced = Slicer.fit(rows, F.col(value)).assign(rows, F.coalesce(value, F.lit(0)))
     group = Window.partitionBy(*keys)
     ranks = {name: f"(total * {percent:d} + 99) div 100" for name, percent in percents.items()}
     wanted = materialize(
         sliced.groupBy(*keys, SLICE)
-        .count()
+        .agg(F.count(value).alias("count"), *[total.alias(name) for name, total in totals.items()])
         .withColumns(
             {
                 "total": F.sum("count").over(group),
                 "below": F.sum("count").over(group.orderBy(SLICE)) - F.col("count"),
+                **{name: F.sum(name).over(group) for name in totals},
             }
         )
-        .where(" OR ".join(f"{rank} - below BETWEEN 1 AND count" for rank in ranks.values()))
+        .where(" OR ".join(["total = 0", *(f"{rank} - below BETWEEN 1 AND count" for rank in ranks.values())]))
         .drop("count")
     )
     return (
-        sliced.join(wanted, [*keys, SLICE])
-        .groupBy(*keys, SLICE, "total", "below", value)
-        .count()
+        sliced.select(*keys, SLICE, value)
+        .join(wanted, [*keys, SLICE])
+        .groupBy(*wanted.columns, value)
+        .agg(F.count(value).alias("count"))
         .withColumn("through", F.sum("count").over(Window.partitionBy(*keys, SLICE).orderBy(value)))
-        .groupBy(*keys)
+        .groupBy(*keys, *totals)
         .agg(*[F.expr(f"min(IF(below + through >= {rank}, {value}, NULL)) AS {name}") for name, rank in ranks.items()])
     )
