@@ -1,10 +1,11 @@
 """The standard reports over a session table.
 
 A visitor is a session row, not a distinct person. Each report aggregates first and joins its
-dimensions to the few rows that are left.
+dimensions to the few rows that are left. The aggregating reports also take a condensed table, in which one
+session represents ``stands_for`` sessions that the report cannot tell apart.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.functions.clock import local_date, local_hour, local_time
@@ -12,6 +13,17 @@ from faretrail.functions.text import without_nan
 from faretrail.functions.web import is_booking
 from faretrail.settings import DEFAULT_SITE, Site
 
+STANDS_FOR = "stands_for"
+
+
+def _weight(sessions: DataFrame) -> Column:
+    return F.col(STANDS_FOR) if STANDS_FOR in sessions.columns else F.lit(1)
+
+
+def session_count(sessions: DataFrame, condition: Column | None = None) -> Column:
+    """An aggregate for the sessions that rows of ``sessions`` stand for, or for those that meet ``condition``."""
+    return F.sum(_weight(sessions) if condition is None else F.when(condition, _weight(sessions)).otherwise(0))
+
 
 def bookings(sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The sessions whose highest step is the booking step."""
@@ -31,7 +43,7 @@ def with_alpha3(rows: DataFrame, countries: DataFrame) -> DataFrame:
 
 def _hourly_average(sessions: DataFrame, name: str, site: Site) -> DataFrame:
     hours = sessions.groupBy(local_hour("session_start_time", site).alias("session_time"))
-    return hours.agg(F.expr(f"count(*) div {site.averaging_days:d} AS {name}"))
+    return hours.agg(F.call_function("div", session_count(sessions), F.lit(site.averaging_days)).alias(name))
 
 
 def sessions_by_hour(sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -46,12 +58,12 @@ def bookings_by_hour(sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
 
 def visitors_by_channel(sessions: DataFrame) -> DataFrame:
     """Sessions per channel."""
-    return sessions.groupBy("channel").agg(F.expr("count(*) AS visitors"))
+    return sessions.groupBy("channel").agg(session_count(sessions).alias("visitors"))
 
 
 def bookings_by_channel(sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Bookings per channel that has any."""
-    return bookings(sessions, site).groupBy("channel").agg(F.expr("count(*) AS bookings"))
+    return bookings(sessions, site).groupBy("channel").agg(session_count(sessions).alias("bookings"))
 
 
 def channel_share(sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -60,7 +72,7 @@ def channel_share(sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     total = F.sum("count").over(everyone)
     return (
         sessions.groupBy("channel")
-        .agg(F.expr("count(*) AS visitors"), F.count_if(is_booking(site)).alias("bookings"))
+        .agg(session_count(sessions).alias("visitors"), session_count(sessions, is_booking(site)).alias("bookings"))
         .selectExpr("*", "stack(2, 'visitors', visitors, 'bookings', bookings) AS (metric, count)")
         .select(
             "metric",
@@ -73,19 +85,17 @@ def channel_share(sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     )
 
 
-def bookings_per_day(sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Bookings per channel and local date on which the session ended. Works on a stream too."""
+def bookings_per_day(sessions: DataFrame, site: Site = DEFAULT_SITE, *more_keys: str) -> DataFrame:
+    """Bookings per channel and local date on which the session ended."""
     day = local_date("session_end_time", site).alias("booking_date")
-    return bookings(sessions, site).groupBy(day, "channel").count()
+    return bookings(sessions, site).groupBy(day, "channel", *more_keys).agg(session_count(sessions).alias("count"))
 
 
 def duration_by_step(sessions: DataFrame, steps: DataFrame) -> DataFrame:
     """Average length of the sessions that stopped at each step; each is first cut to whole minutes."""
-    minutes = (
-        sessions.where("last_step > 0")
-        .groupBy("last_step")
-        .agg(F.expr("CAST(round(avg(session_duration div 60)) AS BIGINT) AS avg_session_in_mins"))
-    )
+    total = F.sum(F.expr("double(session_duration div 60)") * _weight(sessions))
+    mean = F.round(F.try_divide(total, session_count(sessions, F.isnotnull("session_duration"))))
+    minutes = sessions.where("last_step > 0").groupBy("last_step").agg(mean.cast("long").alias("avg_session_in_mins"))
     return with_step_name(minutes, steps).select("last_step", "step_name", "avg_session_in_mins").orderBy("last_step")
 
 
@@ -95,7 +105,7 @@ def visitors_by_country(sessions: DataFrame, countries: DataFrame, site: Site =
         sessions.where(F.col("continent_code").isin(*site.continents))
         .where("country_code != 'NaN'")
         .groupBy("country_code", without_nan("country_name").alias("country_name"))
-        .agg(F.expr("count(*) AS number_of_visitors"))
+        .agg(session_count(sessions).alias("number_of_visitors"))
     )
     return with_alpha3(visitors, countries).orderBy(F.desc("number_of_visitors"), "country_code", "country_name")
 

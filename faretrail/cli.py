@@ -17,10 +17,12 @@ from faretrail.sources import exports, landing
 from faretrail.sources.countries import iso_countries
 from faretrail.sources.dataset import read_url_rules
 from faretrail.sources.jdbc import JdbcSessionTable
+from faretrail.streaming.bookings import BookingsPerDay
 from faretrail.streaming.landing import FolderWatcher
 from faretrail.warehouse import Loader, LoadReport, Warehouse, integrity, maintenance, publishing
 from faretrail.warehouse.daily_summary import DailySummary
 from faretrail.warehouse.quarantine import quarantine_lines
+from faretrail.warehouse.retention import Retention
 
 ARGUMENTS = {
     "folder": {"help": "the landing folder with the daily CSV exports"},
@@ -30,6 +32,7 @@ ARGUMENTS = {
     "url": {"help": "a JDBC URL"},
     "name": {"help": "a function in faretrail.plans, such as funnel_conversion"},
     "data_dir": {"help": "a data set folder"},
+    "days": {"type": int, "help": "how many local dates to keep, ending with the latest session's"},
     "--max-files": {"type": int, "default": 7, "help": "the most files to load (default: %(default)s)"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--save": {"help": "write the whole result as Parquet to this new folder instead of showing its first rows"},
@@ -49,6 +52,7 @@ class Invocation:
             file_pattern=self.args.file_pattern,
             file_date_position=self.args.file_date_position,
             timestamp_format=self.args.timestamp_format,
+            quoted_line_breaks=self.args.quoted_line_breaks,
             offset_hours=self.args.offset_hours,
         )
 
@@ -112,6 +116,26 @@ def rebuild(run: Invocation) -> LoadReport:
     return run.loader.rebuild()
 
 
+@command("warehouse")
+def drop(run: Invocation) -> str:
+    """Drop the warehouse's three tables with their rows."""
+    return f"rows dropped: {run.warehouse.drop()}"
+
+
+@command("warehouse", "days")
+def expire(run: Invocation) -> str:
+    """Remove old sessions, keeping their daily funnel counts."""
+    return f"files changed: {len(Retention(run.warehouse, run.site).expire(run.args.days))}"
+
+
+@command("warehouse", "--every")
+def follow(run: Invocation) -> DataFrame:
+    """Keep the daily bookings report current; without --every, stop once caught up and show it."""
+    job = BookingsPerDay(run.warehouse, run.site)
+    job.start(job.arrivals(), run.args.every).awaitTermination()
+    return job.read()
+
+
 @command("folder", "warehouse", "--every")
 def watch(run: Invocation) -> None:
     """Load files as they appear; without --every, stop once caught up."""
@@ -179,8 +203,10 @@ def compact(run: Invocation) -> str:
 
 @command("warehouse", "url")
 def copy(run: Invocation) -> str:
-    """Insert the sessions that a relational database's table lacks."""
-    counts = JdbcSessionTable(run.spark, run.args.url).create().write(run.warehouse.sessions.read())
+    """Bring a relational database's copy of the sessions up to date, reloaded and expired files included."""
+    sessions, ledger = run.warehouse.sessions.attach(), run.warehouse.ledger.attach()
+    table = JdbcSessionTable(run.spark, run.args.url).create()
+    counts = table.write(sessions.read(), whole_files=sessions.partitions() | ledger.partitions())
     return f"rows before: {counts.before}, after: {counts.after}"
 
 
@@ -220,6 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--file-date-position", type=int, default=DEFAULT_SITE.file_date_position, help="where their date begins"
     )
     parser.add_argument("--timestamp-format", help="Spark datetime pattern of the exports, if they are not ISO 8601")
+    parser.add_argument("--quoted-line-breaks", action="store_true", help="quoted fields may span lines")
     parser.add_argument("--offset-hours", type=int, default=DEFAULT_SITE.offset_hours, help="reporting clock minus UTC")
     parser.add_argument("--url-rules", help="a Parquet table of URL rules to use instead of the built-in ones")
     parser.add_argument("--rows", type=int, default=100, help="rows of a result to show (default: %(default)s)")

@@ -13,6 +13,7 @@ class Site:
         file_pattern: Regular expression that the whole name of a daily export matches.
         file_date_position: Where ``yyyy.MM.dd`` begins in that name, counted from 1.
         timestamp_format: Spark datetime pattern of the exports' times; ``None`` for ISO 8601.
+        quoted_line_breaks: Whether a quoted field of an export may hold line breaks.
         cookie_name: The cookie that carries the session id.
         session_id_length: Word characters in a complete session id.
         origin: Scheme and host of the site, as they appear in referrers.
@@ -31,6 +32,7 @@ class Site:
     file_pattern: str = r"[a-z]{6}_access-p-pal-[0-9]{4}\.[0-9]{2}\.[0-9]{2}\.csv"
     file_date_position: int = 21
     timestamp_format: str | None = None
+    quoted_line_breaks: bool = False
     cookie_name: str = "JSESSIONID"
     session_id_length: int = 32
     origin: str = "https://book.air.example"
@@ -87,6 +89,22 @@ FUNNEL_STEPS = (
     (6, "Confirmation"),
 )
 
+# The text in a user agent that identifies a browser. Agents also name their ancestors, so the first match wins.
+BROWSER_TOKENS = (
+    ("Edg/", "Edge"),
+    ("Edge/", "Edge"),
+    ("EdgA/", "Edge"),
+    ("EdgiOS/", "Edge"),
+    ("OPR/", "Opera"),
+    ("SamsungBrowser/", "Samsung Internet"),
+    ("Firefox/", "Firefox"),
+    ("FxiOS/", "Firefox"),
+    ("Chrome/", "Chrome"),
+    ("CriOS/", "Chrome"),
+    ("Safari/", "Safari"),
+    ("Trident/", "Internet Explorer"),
+)
+
 # Labels for a URL that no rule matches, and the stem of the id given to hits without a session cookie.
 NO_PAGE = "na"
 NO_CHANNEL = "Unknown"

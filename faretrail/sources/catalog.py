@@ -6,16 +6,15 @@ one writer at a time.
 """
 
 import hashlib
-import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faretrail.runtime import collect_at_most, hadoop_path
+from faretrail.runtime import collect_at_most, hadoop_path, literal_path
 
 MAX_PARTITIONS = 100_000
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -26,6 +25,12 @@ def distinct_values(rows: DataFrame, column: str) -> set:
     return {row[0] for row in collect_at_most(rows.select(column).distinct(), MAX_PARTITIONS, f"values of {column}")}
 
 
+def is_among(column: str, values: Collection) -> Column:
+    """Whether the named column has one of ``values``, which may include null."""
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return listed | F.isnull(column) if None in values else listed
+
+
 class Database:
     """The tables under one folder. The same folder gives the same catalog name in every session."""
 
@@ -82,28 +87,35 @@ class Table:
         return f"{self.database.location}/{self.name}"
 
     def exists(self) -> bool:
-        """Whether the table is in the catalog, or an earlier session left its folder."""
-        return self._is_registered() or self._has_path(self.location)
+        """Whether the table is in the catalog, or an earlier session left its folder and did not drop it."""
+        return self._is_registered() or (self._has_path(self.location) and not self._is_dropped())
 
     def create(self) -> "Table":
         """Create the table if it is absent. One that an earlier session made is attached as it is."""
         if self._is_registered():
             return self
+        self.require_own()
         self.database.create()
-        statement = f"CREATE TABLE {self.full_name} ({self.schema.toDDL()}) USING parquet"
-        if self.partition_by:
-            # Inserts ignore this option on the writer. Without it, an overwrite empties every partition.
-            statement += f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition_by})"
-        claim = f"{self.database.location}/_table_{self.name}"
-        if not self._has_path(self.location):
-            self._mark(claim)
-            self.spark.sql(statement)
-        elif self._has_path(claim):
+        if self._events() % 2 == 0:
+            self._record_event()
+        # Inserts ignore this option on the writer. Without it, an overwrite empties every partition.
+        statement = self._definition(self.full_name, overwrite_mode="dynamic")
+        if self._has_path(self.location):
             self.spark.sql(f"{statement} LOCATION :folder", {"folder": self.location})
-            if self.partition_by:
-                self.spark.catalog.recoverPartitions(self.full_name)
-        else:
+            return self.refresh()
+        self.spark.sql(statement)
+        return self
+
+    def require_own(self) -> None:
+        """Fail if the table's folder exists without the mark that this module leaves beside its tables."""
+        if self._has_path(self.location) and not self._events():
             raise FileExistsError(f"{self.location} exists, but is not a table that faretrail made")
+
+    def refresh(self) -> "Table":
+        """Catch up with what other sessions have written."""
+        if self.partition_by:
+            self.spark.catalog.recoverPartitions(self.full_name)
+        self.spark.catalog.refreshTable(self.full_name)
         return self
 
     def attach(self) -> "Table":
@@ -112,31 +124,53 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.location}")
         return self.create()
 
-    def can_drop(self) -> bool:
-        """Whether ``DROP TABLE`` would leave no rows behind, which takes a catalog that owns the files."""
-        if not self._is_registered():
-            return not self._has_path(self.location)
-        description = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").first()[0]
-        return json.loads(description)["type"] == "MANAGED"
+    def drop(self) -> int | None:
+        """Drop the table with its rows and return their number. An absent table is no error, and gives ``None``.
 
-    def drop(self) -> None:
-        """Drop the table; an absent one is no error."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+        The catalog removes only the data of tables that it created, so a table from an earlier session is
+        overwritten with no rows, and its empty folder is marked as dropped.
+        """
+        if not self.exists():
+            return None
+        rows = self.read().count()
+        self.spark.sql(f"DROP TABLE {self.full_name}")
+        if self._has_path(self.location):
+            emptied = f"{self.full_name}_emptied"
+            definition = self._definition(f"IF NOT EXISTS {emptied}", overwrite_mode="static")
+            self.spark.sql(f"{definition} LOCATION :folder", {"folder": self.location})
+            self.spark.sql(f"INSERT OVERWRITE {emptied} {_no_rows(len(self.schema))}")
+            self.spark.sql(f"DROP TABLE {emptied}")
+        self._record_event()
+        return rows
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of the whole table, or of the given partitions only."""
         rows = self.spark.table(self.attach().full_name).selectExpr(*self.schema.names)
-        if partitions is None:
-            return rows
-        column = F.col(self.partition_by)
-        wanted = column.isin([value for value in partitions if value is not None])
-        return rows.where(wanted | column.isNull() if None in partitions else wanted)
+        return rows if partitions is None else rows.where(is_among(self.partition_by, partitions))
 
     def partitions(self) -> set[str | None]:
         """The partition values that the catalog lists, as text. No data is read."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
-        values = {unquote(row[0].partition("=")[2]) for row in listed}
-        return {None if value == _NULL_PARTITION else value for value in values}
+        listed = collect_at_most(self.spark.sql(f"SHOW PARTITIONS {self.full_name}"), MAX_PARTITIONS, "partitions")
+        return {_partition_value(row[0]) for row in listed}
+
+    def versions(self) -> dict[str | None, str]:
+        """For each partition that has data files, a text that changes whenever they do. No data is read."""
+        files = self.spark.read.load(literal_path(self.attach().location), "binaryFile", recursiveFileLookup=True)
+        listed = (
+            files.selectExpr("slice(split(path, '/'), -2, 2) AS names")
+            .groupBy(F.col("names")[0])
+            .agg(F.expr("hex(bit_xor(xxhash64(names)))"))
+        )
+        return {_partition_value(name): version for name, version in collect_at_most(listed, MAX_PARTITIONS, "partitions")}
+
+    def seal(self, value: str) -> None:
+        """Mark the partition ``value``, a plain name, as completely written. Replacing it removes the mark."""
+        self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS PARTITION ({self.partition_by} = '{value}')")
+        self._mark(f"{self.location}/{self.partition_by}={value}/_sealed")
+
+    def sealed(self) -> set[str]:
+        """The partitions that are marked as completely written."""
+        return {_partition_value(mark.getParent().getName()) for mark in self._marks(self.location, "*/_sealed")}
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -164,7 +198,15 @@ class Table:
     def fill_partition(self, value, rows: DataFrame) -> None:
         """Write ``rows`` as the partition ``value``, without a shuffle. Repeating the call changes nothing."""
         placed = self._in_catalog_order(rows.withColumn(self.partition_by, F.lit(value)))
+        placed = placed.sortWithinPartitions(self.partition_by, *self.sort_by)
         placed.write.insertInto(self.full_name, overwrite=True)
+        # A stream's batches belong to a session of their own, whose writes this one would not notice.
+        self.spark.catalog.refreshTable(self.full_name)
+
+    def drop_partition(self, value: str) -> None:
+        """Drop the partition ``value``, a plain name, with its rows."""
+        self._empty_partition(value)
+        self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS PARTITION ({self.partition_by} = '{value}')")
 
     def rewrite(self, change_id: int | str, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace ``partitions`` by ``change`` of their rows, exactly once even if the call is repeated.
@@ -182,11 +224,24 @@ class Table:
 
     def _empty_partition(self, value: str | None) -> None:
         """Replace a partition's rows by none. A dynamic overwrite leaves partitions without new rows alone."""
-        nulls = ", ".join(["NULL"] * (len(self.schema) - 1))
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.full_name} PARTITION ({self.partition_by} = :value) SELECT {nulls} WHERE false",
-            {"value": value},
-        )
+        partition = f"PARTITION ({self.partition_by} = :value)"
+        self.spark.sql(f"INSERT OVERWRITE {self.full_name} {partition} {_no_rows(len(self.schema) - 1)}", {"value": value})
+
+    def _definition(self, name: str, overwrite_mode: str) -> str:
+        layout = f" OPTIONS (partitionOverwriteMode '{overwrite_mode}') PARTITIONED BY ({self.partition_by})"
+        return f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet{layout if self.partition_by else ''}"
+
+    def _events(self) -> int:
+        """How often the table was created or dropped. Each time leaves an empty mark, and the two alternate."""
+        return len(self._marks(self.database.location, f"_table_{self.name}{{,.*}}"))
+
+    def _record_event(self) -> None:
+        events = self._events()
+        self._mark(f"{self.database.location}/_table_{self.name}{f'.{events}' if events else ''}")
+
+    def _is_dropped(self) -> bool:
+        events = self._events()
+        return events > 0 and events % 2 == 0
 
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.full_name)
@@ -199,6 +254,10 @@ class Table:
         filesystem, path = hadoop_path(self.spark, location)
         filesystem.createNewFile(path)
 
+    def _marks(self, folder: str, pattern: str) -> list:
+        filesystem, path = hadoop_path(self.spark, f"{literal_path(folder)}/{pattern}")
+        return [status.getPath() for status in filesystem.globStatus(path) or []]
+
     def _in_catalog_order(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*sorted(self.schema.names, key=lambda name: name == self.partition_by))
 
@@ -216,5 +275,14 @@ class Table:
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def _no_rows(columns: int) -> str:
+    return f"SELECT {', '.join(['NULL'] * columns)} WHERE false"
+
+
+def _partition_value(folder_name: str) -> str | None:
+    value = unquote(folder_name.partition("=")[2])
+    return None if value == _NULL_PARTITION else value
+
+
 def _as_text(value) -> str | None:
     return None if value is None else str(value)

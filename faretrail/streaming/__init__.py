@@ -2,5 +2,5 @@
 
 Exports run up to days late and no hit may be dropped, so none of the jobs sets a watermark. Counters,
 which grow only with the calendar, live in Spark's state store. Sessions, visits and payments live in
-their own partitioned tables, of which a batch rewrites only the partitions that it touches.
+tables to which a batch adds only its own rows, and which are merged when they are read.
 """

@@ -20,6 +20,7 @@ class HitArchive(StreamJob):
 
     name = "hit_archive"
     output_mode = "update"
+    rereads_batches = True
     state_settings = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,7 +5,6 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.analytics.reports import bookings_per_day
 from faretrail.functions.clock import hour_start, local_time
 from faretrail.settings import DEFAULT_SITE, Site
 from faretrail.sources.catalog import Database, distinct_values
@@ -16,6 +15,7 @@ class LiveReport(StreamJob):
     """Upserts the rows that each batch changed into a table divided by the month of its first key."""
 
     output_mode = "update"
+    rereads_batches = True
     # Batches are aggregated before the shuffle, so more stores would only write more empty files.
     state_settings = {"spark.sql.shuffle.partitions": "2"}
     schema: str
@@ -43,17 +43,6 @@ class LiveReport(StreamJob):
         return self.table.read().drop("month")
 
 
-class BookingsPerDay(LiveReport):
-    """The daily bookings report, from a stream of sessions."""
-
-    name = "bookings_per_day"
-    schema = "booking_date date, channel string, count bigint"
-    keys = ("booking_date", "channel")
-
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        return bookings_per_day(stream, self.site)
-
-
 class HourlyTraffic(LiveReport):
     """Requests, funnel pages, confirmations and bytes per local hour and channel, from enriched hits."""
 

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from faretrail.runtime import WorkArea, literal_path, session_settings
-from faretrail.schemas import ACCESS_HITS, STORED_SESSIONS
+from faretrail.schemas import ACCESS_HITS
 from faretrail.settings import DEFAULT_SITE, Site
-from faretrail.sources.catalog import Database
+from faretrail.sources.catalog import Database, Table
 
 
 def file_feed(
@@ -27,9 +27,11 @@ def hit_feed(spark: SparkSession, folder: str, files_per_batch: int | None = Non
     return file_feed(spark, folder, "parquet", ACCESS_HITS, files_per_batch)
 
 
-def session_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows that are appended to the session table in ``folder``, as a stream."""
-    return file_feed(spark, folder, "parquet", STORED_SESSIONS, files_per_batch)
+def table_feed(table: Table, files_per_batch: int | None = None) -> DataFrame:
+    """The rows that are written to a table, as a stream. It does not tell which rows they replace."""
+    # A stream that was opened on an empty table binds the columns of its later batches by position.
+    schema = StructType(sorted(table.schema, key=lambda column: column.name == table.partition_by))
+    return file_feed(table.spark, table.attach().location, "parquet", schema, files_per_batch, ignoreMissingFiles=True)
 
 
 class StreamJob(ABC):
@@ -41,6 +43,8 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    # Whether :meth:`apply` reads a batch more than once, so that it must be stored first.
+    rereads_batches = False
     # Settings for the job's state store. A stream copies them from the session when it starts.
     state_settings: Mapping[str, str] = {}
 
@@ -56,10 +60,6 @@ class StreamJob(ABC):
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan. It should keep only the columns that the job needs."""
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        """Reduce a batch before it is stored for :meth:`apply`, which may read it several times."""
-        return batch
-
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one batch."""
@@ -77,4 +77,4 @@ class StreamJob(ABC):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with WorkArea(self.database.spark) as area:
-            self.apply(area.materialize(self.condense(batch)), batch_id)
+            self.apply(area.materialize(batch) if self.rereads_batches else batch, batch_id)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from faretrail.functions.clock import period_number
 from faretrail.settings import DEFAULT_SITE, Site
-from faretrail.sources.catalog import Database, distinct_values
+from faretrail.sources.batch_log import BatchLog
+from faretrail.sources.catalog import Database
 from faretrail.streaming.job import StreamJob
 
-DAY = timedelta(days=1)
+_EVENTS = "row_ord bigint, session_id string, ts timestamp_ntz, channel string, pays boolean"
 
 
 def without_confirmation(payments: DataFrame, confirmations: DataFrame, wait: timedelta) -> DataFrame:
@@ -37,39 +38,32 @@ def without_confirmation(payments: DataFrame, confirmations: DataFrame, wait: ti
 class UnconfirmedPayments(StreamJob):
     """Lists a payment as soon as it arrives unconfirmed, and withdraws it whenever its confirmation comes.
 
-    Only hits with a session cookie take part. Both tables are divided by day, and a batch reads only the
-    days next to its own hits.
+    Only hits with a session cookie take part. A batch adds its payments and confirmations to one table, whose
+    merge drops the payments that are confirmed.
     """
 
     name = "unconfirmed_payments"
 
     def __init__(self, database: Database, site: Site = DEFAULT_SITE, wait: timedelta = timedelta(minutes=30)):
-        if not timedelta(0) < wait <= DAY:
-            raise ValueError("the wait for a confirmation must be positive and at most a day")
+        if wait <= timedelta(0):
+            raise ValueError("the wait for a confirmation must be positive")
         super().__init__(database, site)
         self.wait = wait
-        dated = "session_id string, ts timestamp_ntz, day date"
-        self.payments = database.table(self.name, f"row_ord bigint, {dated}, channel string", "day").create()
-        self.confirmations = database.table("confirmations", dated, "day").create()
+        self.events = BatchLog(database, self.name, _EVENTS, self._settle)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         pays, confirms = f"step = {self.site.payment_step:d}", f"step = {self.site.booking_step:d}"
         return stream.where(f"ts IS NOT NULL AND ({pays} OR {confirms}) AND cookie_id IS NOT NULL").selectExpr(
-            "row_ord", "cookie_id AS session_id", "ts", "channel", "date(ts) AS day", f"{pays} AS pays"
+            "row_ord", "cookie_id AS session_id", "ts", "channel", f"{pays} AS pays"
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A replay appends these a second time, which cannot change what they confirm.
-        self.confirmations.append(batch.where("NOT pays"))
-        hit_days = distinct_values(batch, "day")
-        days = hit_days | {day - DAY for day in hit_days}
-        confirmations = self.confirmations.read(days | {day + DAY for day in days})
-
-        def still_waiting(stored: DataFrame) -> DataFrame:
-            return without_confirmation(stored.unionByName(batch.where("pays").drop("pays")), confirmations, self.wait)
-
-        self.payments.rewrite(batch_id, days, still_waiting)
+        self.events.append(batch_id, batch.hint("rebalance"))
 
     def read(self) -> DataFrame:
         """The payments that are unconfirmed as of the last batch."""
-        return self.payments.read().drop("day")
+        return self.events.read().where("pays").drop("pays")
+
+    def _settle(self, events: DataFrame) -> DataFrame:
+        confirmations = events.where("NOT pays")
+        return without_confirmation(events.where("pays"), confirmations, self.wait).unionByName(confirmations)

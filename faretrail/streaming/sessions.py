@@ -1,15 +1,15 @@
 """Sessions, visits and the funnel from a live feed of enriched hits.
 
-Each batch is reduced to the same mergeable parts that the batch operators use, and merged into the stored
-ones. Batch boundaries and arrival order therefore cannot change the result.
+Each batch is reduced to the same mergeable parts that the batch operators use, and only those are written.
+Batch boundaries and arrival order therefore cannot change the result.
 """
 
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.analytics.funnels import conversion_from_exits, exit_counts
+from faretrail.analytics.funnels import conversion_from_exits
 from faretrail.operators.enrich import valid_hits
 from faretrail.operators.sessions import (
     ATTRIBUTES,
@@ -20,34 +20,27 @@ from faretrail.operators.sessions import (
     session_parts,
 )
 from faretrail.operators.visits import VISIT_PARTS, finish_visits, merge_visit_parts, visit_parts
-from faretrail.runtime import collect_at_most
 from faretrail.settings import DEFAULT_SITE, Site
-from faretrail.sources.catalog import MAX_PARTITIONS, Database, distinct_values
+from faretrail.sources.batch_log import BatchLog
+from faretrail.sources.catalog import Database, distinct_values, is_among
 from faretrail.streaming.job import StreamJob
 
 
 class _SessionMerger(StreamJob):
-    """Keeps session parts in a table divided by file; a batch rewrites only the files that it has hits of."""
+    """Keeps session parts, sorted by file so that a reader of one day skips the others."""
 
     attributes: tuple[str, ...]
 
     def __init__(self, database: Database, site: Site = DEFAULT_SITE):
         super().__init__(database, site)
-        self.parts = database.table(self.name, session_part_schema(self.attributes), "source_file").create()
+        merge = partial(merge_session_parts, attributes=self.attributes)
+        self.sessions = BatchLog(database, self.name, session_part_schema(self.attributes), merge, ("source_file",))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_hits(stream).selectExpr(*SESSION_KEY, "ts", "row_ord", "step", *self.attributes)
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return session_parts(batch, self.attributes)
-
-    def merge(self, parts: DataFrame, batch_id: int) -> set[str]:
-        """Merge a batch's parts into the table and return the files that they belong to."""
-        files = distinct_values(parts, "source_file")
-        self.parts.rewrite(
-            batch_id, files, lambda stored: merge_session_parts(stored.unionByName(parts), self.attributes)
-        )
-        return files
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.sessions.append(batch_id, session_parts(batch, self.attributes))
 
 
 class LiveSessions(_SessionMerger):
@@ -56,18 +49,15 @@ class LiveSessions(_SessionMerger):
     name = "live_sessions"
     attributes = ATTRIBUTES
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge(batch, batch_id)
-
     def read(self) -> DataFrame:
         """The sessions as of the last batch."""
-        return finish_sessions(self.parts.read())
+        return finish_sessions(self.sessions.read())
 
 
 class LiveFunnel(_SessionMerger):
     """The conversion funnel, in which a session moves on as its later hits arrive.
 
-    Exits are kept per file, so publishing the funnel never reads the sessions of untouched files.
+    A batch looks up where its own sessions stood, and records only how the counts of exits change.
     """
 
     name = "funnel_sessions"
@@ -76,13 +66,17 @@ class LiveFunnel(_SessionMerger):
     def __init__(self, database: Database, steps: DataFrame, site: Site = DEFAULT_SITE):
         super().__init__(database, site)
         self.steps = steps
-        exits = "channel string, last_step int, source_file string, count_per_step bigint"
-        self.exits = database.table("funnel_exits_by_file", exits, "source_file").create()
+        self.exits = BatchLog(database, "funnel_moves", "channel string, last_step int, count_per_step bigint", _net)
         self.funnel = database.table("live_funnel", self._current_funnel().schema).create()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        files = self.merge(batch, batch_id)
-        self.exits.replace_partitions(exit_counts(self.parts.read(files), "source_file"))
+        super().apply(batch, batch_id)
+        earlier, new = self.sessions.split(batch_id)
+        earlier = earlier.where(is_among("source_file", distinct_values(new, "source_file")))
+        earlier = earlier.join(new, list(SESSION_KEY), "left_semi")
+        left, reached = self.sessions.merge(earlier), self.sessions.merge(earlier.unionByName(new))
+        moves = left.withColumn("count_per_step", F.lit(-1)).union(reached.withColumn("count_per_step", F.lit(1)))
+        self.exits.append(batch_id, _net(moves))
         self.funnel.replace_all(self._current_funnel())
 
     def read(self) -> DataFrame:
@@ -90,45 +84,29 @@ class LiveFunnel(_SessionMerger):
         return self.funnel.read()
 
     def _current_funnel(self) -> DataFrame:
-        exits = self.exits.read().groupBy("channel", "last_step").agg(F.expr("sum(count_per_step) AS count_per_step"))
-        return conversion_from_exits(exits, self.steps)
+        return conversion_from_exits(self.exits.read(), self.steps)
 
 
-class LiveVisits(StreamJob):
-    """Visits by idle time. A late hit extends a visit, or joins the two whose gap it closes.
+def _net(moves: DataFrame) -> DataFrame:
+    totals = moves.groupBy("channel", "last_step").agg(F.expr("sum(count_per_step) AS count_per_step"))
+    return totals.where("count_per_step != 0")
 
-    The table is divided by the date on which a visit ends. A batch rewrites only the days with a visit
-    that may lie within an idle gap of its hits, so one very late hit does not rewrite all days since.
-    """
+
+class LiveVisits(StreamJob):
+    """Visits by idle time. A late hit extends a visit, or joins the two whose gap it closes."""
 
     name = "live_visits"
 
     def __init__(self, database: Database, site: Site = DEFAULT_SITE):
         super().__init__(database, site)
-        self.visits = database.table(self.name, f"{VISIT_PARTS}, end_date date", "end_date").create()
+        self.visits = BatchLog(database, self.name, VISIT_PARTS, partial(merge_visit_parts, idle_gap=site.idle_gap))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_hits(stream).selectExpr("ip_address", "cookie_id", "ts", "row_ord", "step", "channel")
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return visit_parts(batch, self.site.idle_gap)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            merged = merge_visit_parts(stored.drop("end_date").unionByName(batch), self.site.idle_gap)
-            return merged.withColumn("end_date", F.expr("date(visit_end)"))
-
-        self.visits.rewrite(batch_id, self._days_in_reach(batch), merge)
+        self.visits.append(batch_id, visit_parts(batch, self.site.idle_gap))
 
     def read(self) -> DataFrame:
         """The visits as of the last batch, open ones included."""
         return finish_visits(self.visits.read())
-
-    def _days_in_reach(self, parts: DataFrame) -> list[date]:
-        """The partitions whose visits, from the earliest start on, cover a date that ``parts`` can reach."""
-        gap = F.lit(self.site.idle_gap)
-        dates = F.sequence((F.col("visit_start") - gap).cast("date"), (F.col("visit_end") + gap).cast("date"))
-        reached = distinct_values(parts.select(F.explode(dates).alias("day")), "day")
-        stored = self.visits.read().where(F.col("end_date") >= min(reached, default=date.max))
-        spans = collect_at_most(stored.groupBy("end_date").agg(F.min("visit_start")), MAX_PARTITIONS, "days")
-        return [last for last, start in spans if any(start.date() <= day <= last for day in reached)]

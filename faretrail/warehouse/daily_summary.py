@@ -19,8 +19,8 @@ _TOTALS = "local_date date, channel string, sessions bigint, bookings bigint, pa
 class DailySummary:
     """The table ``daily_summary``, kept current without reading the sessions of unchanged files.
 
-    A second table remembers what each file contributed, and under which ledger entry. A file whose entry
-    differs is summarised again, and only the dates of its old and new rows are rewritten.
+    A second table remembers what each file contributed, and from which version of its partition. A file whose
+    version differs is summarised again, and only the dates of its old and new rows are rewritten.
     """
 
     def __init__(self, warehouse: Warehouse, site: Site = DEFAULT_SITE):
@@ -40,7 +40,7 @@ class DailySummary:
         The shares are stored last, so an interrupted refresh is simply done again.
         """
         spark, before = self.warehouse.spark, self.shares.read()
-        current = self._current_versions()
+        current = self.warehouse.sessions.attach().refresh().versions()
         seen = dict(collect_at_most(before.select("source_file", "version").distinct(), MAX_PARTITIONS, "files"))
         stale = {name: current.get(name) for name in {*current, *seen} if current.get(name) != seen.get(name)}
         if not stale:
@@ -66,12 +66,6 @@ class DailySummary:
             self.shares.replace_all(after)
         return dates
 
-    def _current_versions(self) -> dict[str | None, str]:
-        """A text for every stored or recorded file that changes whenever the file is loaded."""
-        entries = collect_at_most(self.warehouse.ledger.read(), MAX_PARTITIONS, "ledger entries")
-        unrecorded = dict.fromkeys(self.warehouse.sessions.attach().partitions(), "not in the ledger")
-        return unrecorded | {name: f"loaded {loaded_date}" for name, loaded_date in entries}
-
     def _summarise(self, files: Collection[str | None]) -> DataFrame:
         return (
             self.warehouse.sessions.read(files)

@@ -5,7 +5,7 @@ it stops, running it again finishes the work without losing or doubling a row.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import NamedTuple
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from faretrail.functions.text import plain_number, plain_text
 from faretrail.operators.sessions import SESSION_COLUMNS
-from faretrail.runtime import WorkArea
+from faretrail.runtime import WorkArea, collect_at_most
 from faretrail.schemas import COORDINATES
 from faretrail.settings import DEFAULT_SITE, DEFAULT_URL_RULES, Site, UrlRule
 from faretrail.sources.exports import sessionize_exports
-from faretrail.sources.landing import Export, classify_files, list_folder, split_readable
+from faretrail.sources.landing import MAX_FILES, Export, find_exports, require_folder
 from faretrail.warehouse.integrity import IntegrityError, require_valid_sessions
 from faretrail.warehouse.tables import Warehouse
 
@@ -81,13 +81,14 @@ class Loader:
 
         ``only`` restricts the run to the named files. A file with a bad header is reported and blocks nothing.
         """
-        exports, refused = split_readable(self._files(only).where("status != 'loaded'"))
+        loaded = self._load_times(only)
+        exports, refused = self._find(lambda name, _: name not in loaded and (only is None or name in only))
         return LoadReport(self._load(exports[:max_files]), refused)
 
     def reload_changed(self) -> LoadReport:
         """Load again the files that were modified after their load, or whose load time is unknown."""
-        changed = self._files().where("status = 'loaded' AND (loaded_date IS NULL OR loaded_date < modified_at)")
-        exports, refused = split_readable(changed)
+        loaded = self._load_times()
+        exports, refused = self._find(lambda name, modified: name in loaded and (loaded[name] or datetime.min) < modified)
         return LoadReport(self._load(exports), refused)
 
     def rebuild(self) -> LoadReport:
@@ -95,16 +96,19 @@ class Loader:
 
         The folder is listed first, so a wrong path fails before anything is dropped.
         """
-        listing = list_folder(self.warehouse.spark, self.folder, self.site)
-        exports, refused = split_readable(classify_files(listing, site=self.site))
+        exports, refused = self._find()
         self.warehouse.drop()
         self.warehouse.set_up()
         return LoadReport(self._load(exports), refused)
 
-    def _files(self, only: Collection[str] | None = None) -> DataFrame:
-        listing = list_folder(self.warehouse.spark, self.folder, self.site, only)
+    def _find(self, wanted: Callable[[str, datetime], bool] | None = None) -> tuple[list[Export], dict[str, list[str]]]:
+        return find_exports(self.warehouse.spark, self.folder, self.site, wanted)
+
+    def _load_times(self, only: Collection[str] | None = None) -> dict[str, datetime | None]:
+        """The ledger's entries. Missing tables are set up, unless the landing folder is missing too."""
+        require_folder(self.warehouse.spark, self.folder)
         self.warehouse.set_up()
-        return classify_files(listing, self.warehouse.ledger.read(only), self.site)
+        return dict(collect_at_most(self.warehouse.ledger.read(only), MAX_FILES, "ledger entries"))
 
     def _load(self, exports: Sequence[Export]) -> list[FileLoad]:
         if not exports:
@@ -135,8 +139,6 @@ class Loader:
         return loads
 
     def _as_stored(self, sessions: DataFrame) -> DataFrame:
-        """Number sessions above every stored id. Each task counts in a range of its own, which leaves gaps."""
-        highest = self.warehouse.sessions.read().agg(F.max("id")).first()[0] or 0
-        return sessions.withColumns(
-            {"id": F.monotonically_increasing_id() + (highest + 1), **{name: plain_text(name) for name in COORDINATES}}
-        )
+        """Give sessions ids from a newly reserved range, so that no stored session needs to be read."""
+        first = self.warehouse.sessions.reserve_ids((sessions.agg(F.max("serial")).first()[0] or 0) + 1)
+        return sessions.withColumns({"id": F.col("serial") + first, **{name: plain_text(name) for name in COORDINATES}})

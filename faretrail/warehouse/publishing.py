@@ -4,23 +4,22 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from faretrail.analytics import funnels, reports
+from faretrail.functions.clock import local_date, local_hour
 from faretrail.runtime import WorkArea, literal_path, materialize, side_by_side
 from faretrail.settings import DEFAULT_SITE, Site
 from faretrail.sources.countries import iso_countries
 from faretrail.warehouse.tables import Warehouse
 
-_REPORTED_COLUMNS = (
-    "channel",
-    "last_step",
-    "session_start_time",
-    "session_end_time",
-    "session_duration",
-    "continent_code",
-    "country_code",
-    "country_name",
-)
+# What the reports need to tell apart, as four views of the sessions.
+_VIEWS = {
+    "hour": ("hour", "channel", "last_step"),
+    "end_date": ("end_date", "channel", "last_step"),
+    "minutes": ("minutes", "last_step"),
+    "country_code": ("country_code", "country_name", "continent_code"),
+}
 
 # The item, detail and value that each charted report contributes to the long form.
 _CHARTED = {
@@ -35,21 +34,42 @@ _CHARTED = {
 }
 
 
+def condense(sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """All that the standard reports need, from one pass: for each ``view``, one session of each of its groups."""
+    keys = dict.fromkeys(key for view in _VIEWS.values() for key in view)
+    return (
+        sessions.withColumns(
+            {
+                "hour": local_hour("session_start_time", site),
+                "end_date": local_date("session_end_time", site),
+                "minutes": F.expr("session_duration div 60"),
+            }
+        )
+        .groupingSets(list(_VIEWS.values()), *keys)
+        .agg(
+            F.coalesce(*[F.when(F.grouping(view) == 0, view) for view in _VIEWS]).alias("view"),
+            F.count("*").alias(reports.STANDS_FOR),
+            *[F.min(name).alias(name) for name in ("session_start_time", "session_end_time", "session_duration")],
+        )
+    )
+
+
 def standard_reports(
-    sessions: DataFrame, steps: DataFrame, countries: DataFrame, site: Site = DEFAULT_SITE
+    condensed: DataFrame, steps: DataFrame, countries: DataFrame, site: Site = DEFAULT_SITE
 ) -> dict[str, DataFrame]:
-    """Every standard report by name, not yet computed."""
+    """Every standard report by name, not yet computed, from the result of :func:`condense`."""
+    by_hour, by_date, by_length, by_country = (condensed.where(F.col("view") == view) for view in _VIEWS)
     return {
-        "sessions_by_hour": reports.sessions_by_hour(sessions, site),
-        "bookings_by_hour": reports.bookings_by_hour(sessions, site),
-        "visitors_by_channel": reports.visitors_by_channel(sessions),
-        "bookings_by_channel": reports.bookings_by_channel(sessions, site),
-        "channel_share": reports.channel_share(sessions, site),
-        "funnel_conversion": funnels.funnel_conversion(sessions, steps),
-        "funnel_compare": funnels.funnel_compare(sessions, steps, site),
-        "bookings_per_day": reports.bookings_per_day(sessions, site),
-        "duration_by_step": reports.duration_by_step(sessions, steps),
-        "visitors_by_country": reports.visitors_by_country(sessions, countries, site),
+        "sessions_by_hour": reports.sessions_by_hour(by_hour, site),
+        "bookings_by_hour": reports.bookings_by_hour(by_hour, site),
+        "visitors_by_channel": reports.visitors_by_channel(by_hour),
+        "bookings_by_channel": reports.bookings_by_channel(by_hour, site),
+        "channel_share": reports.channel_share(by_hour, site),
+        "funnel_conversion": funnels.funnel_conversion(by_hour, steps),
+        "funnel_compare": funnels.funnel_compare(by_hour, steps, site),
+        "bookings_per_day": reports.bookings_per_day(by_date, site),
+        "duration_by_step": reports.duration_by_step(by_length, steps),
+        "visitors_by_country": reports.visitors_by_country(by_country, countries, site),
     }
 
 
@@ -58,14 +78,13 @@ def publish_reports(
 ) -> dict[str, DataFrame]:
     """The analysis job: write each standard report to ``<output>/<name>`` and return them as read back.
 
-    The columns that the reports use are copied once, so all of them see the same sessions even if a load
-    runs meanwhile. The reports are then computed side by side.
+    The sessions are read once, into a small table of counts, so all reports see the same state of them.
     """
     spark = warehouse.spark
     countries = iso_countries(spark) if countries is None else countries
     with WorkArea(spark) as area:
-        sessions = area.materialize(warehouse.sessions.read().select(*_REPORTED_COLUMNS))
-        suite = standard_reports(sessions, warehouse.steps.read(), countries, site)
+        condensed = area.materialize(condense(warehouse.sessions.read(), site))
+        suite = standard_reports(condensed, warehouse.steps.read(), countries, site)
         written = side_by_side(*[partial(materialize, report, f"{output}/{name}") for name, report in suite.items()])
     return dict(zip(suite, written))
 

@@ -4,11 +4,38 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faretrail import schemas
 from faretrail.runtime import literal_frame
 from faretrail.settings import FUNNEL_STEPS
-from faretrail.sources.catalog import Database
+from faretrail.sources.catalog import Database, Table
+
+
+class SessionTable(Table):
+    """The sessions, with a mark beside them of the highest id that was ever given out."""
+
+    def reserve_ids(self, count: int) -> int:
+        """The first of ``count`` new ids. They are taken before they are used, so a crash leaves only a gap."""
+        first = self._highest_id() + 1
+        self._raise_mark(first + count - 1)
+        return first
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that bring their own ids."""
+        self._raise_mark(max(self._highest_id(), _highest(rows)))
+        super().append(rows)
+
+    def _highest_id(self) -> int:
+        marks = [int(mark.getName()) for mark in self._marks(self.database.location, f"_ids_{self.name}/*")]
+        return max(marks) if marks else _highest(self.read())
+
+    def _raise_mark(self, highest: int) -> None:
+        self._mark(f"{self.database.location}/_ids_{self.name}/{highest}")
+
+
+def _highest(sessions: DataFrame) -> int:
+    return sessions.agg(F.max("id")).first()[0] or 0
 
 
 class Warehouse:
@@ -22,12 +49,12 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.database = Database(spark, location)
-        self.sessions = self.database.table(
-            "sessions", schemas.STORED_SESSIONS, "source_file", ("last_step", "session_start_time")
+        self.sessions = SessionTable(
+            self.database, "sessions", schemas.STORED_SESSIONS, "source_file", ("last_step", "session_start_time")
         )
         self.ledger = self.database.table("load_ledger", schemas.LOAD_LEDGER, "loaded_file")
         self.steps = self.database.table("funnel_steps", schemas.FUNNEL_STEPS)
-        self.tables = (self.ledger, self.sessions, self.steps)
+        self.tables = (self.ledger, self.steps, self.sessions)
 
     def set_up(self, steps: Iterable[tuple[int, str]] = FUNNEL_STEPS) -> dict[str, int]:
         """Create absent tables and insert absent steps; existing rows win. Returns the rows added per table."""
@@ -39,20 +66,15 @@ class Warehouse:
             self.steps.append(literal_frame(self.spark, absent, self.steps.schema).coalesce(1))
         return {table.name: len(absent) if table is self.steps else 0 for table in self.tables}
 
-    def drop(self) -> None:
-        """Drop the three tables, and with them their data. The ledger goes first; absent tables are no error.
+    def drop(self) -> dict[str, int | None]:
+        """Drop the ledger, the steps and the sessions, whichever session made them, and nothing else in the folder.
 
-        The catalog removes only the data of tables that it created. If it has merely attached a folder from
-        an earlier session, nothing is dropped, because the old rows would come back at the next set-up.
+        Returns the rows that each held, or ``None`` if it was absent. If a folder of one of these names is not a
+        table of this library, nothing is dropped.
         """
-        attached = [table.location for table in self.tables if not table.can_drop()]
-        if attached:
-            raise PermissionError(
-                f"the catalog does not own {', '.join(attached)}; keep the warehouse in a lasting metastore, "
-                "rebuild at a new location, or remove these folders yourself"
-            )
         for table in self.tables:
-            table.drop()
+            table.require_own()
+        return {table.name: table.drop() for table in self.tables}
 
     def record_loads(self, files: Iterable[str], loaded_at: datetime) -> None:
         """Give each file exactly one ledger entry, with this time."""

@@ -1,64 +1,54 @@
 """A table with one row per address and session id, which joins the sessions that midnight split."""
 
-import hashlib
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.functions.clock import seconds_between
 from faretrail.operators.visits import VISITOR_KEY
-from faretrail.runtime import WorkArea
-from faretrail.sources.catalog import Database, distinct_values
+from faretrail.runtime import literal_frame
+from faretrail.sources.batch_log import BatchLog
+from faretrail.sources.catalog import Database, distinct_values, is_among
 
 _VISITS = """
-    session_id string, ip_address string, merged_files array<string>,
-    visit_start timestamp_ntz, visit_end timestamp_ntz, first_step int, last_step int, pages bigint,
-    channel string, home_file string
+    session_id string, ip_address string, files bigint, first_file string, channel string,
+    visit_start timestamp_ntz, visit_end timestamp_ntz, first_step int, last_step int, pages bigint
 """
 
 
 class VisitTable:
     """The table ``visits``, into which sessions are merged file by file.
 
-    A visit stays in the partition of the file that first brought it (``home_file``), so a merge rewrites
-    only the partitions whose visits go on. Each visit lists its merged files, which makes a merge harmless
-    to repeat, in any order.
+    A load writes only its own sessions and reads no stored visit. A second table lists the files of each load,
+    which makes a merge harmless to repeat, in any order.
     """
 
     def __init__(self, database: Database):
-        self.table = database.table("visits", _VISITS, "home_file").create()
+        self.visits = BatchLog(database, "visits", _VISITS, _combine)
+        self.loads = database.table("visit_loads", "source_file string, load bigint", "load").create()
 
-    def merge(self, sessions: DataFrame) -> None:
-        """Insert the new keys of whole files' sessions, and extend the visits that exist."""
-        incoming = sessions.selectExpr(
-            *VISITOR_KEY,
-            "source_file",
-            "session_start_time AS visit_start",
-            "session_end_time AS visit_end",
-            "first_step",
-            "last_step",
-            "num_pages_accessed AS pages",
-            "channel",
-        )
-        known = self.table.read().select(*VISITOR_KEY, "merged_files", "home_file")
-        with WorkArea(self.table.spark) as area:
-            located = area.materialize(incoming.join(known, list(VISITOR_KEY), "left"))
-            files = sorted(distinct_values(located, "source_file"))
-            homes = distinct_values(located, "home_file") - {None}
-            fresh = (
-                located.where("merged_files IS NULL OR NOT array_contains(merged_files, source_file)")
-                .withColumn("merged_files", F.array("source_file"))
-                .drop("source_file")
-            )
-            load_id = hashlib.sha256("/".join(files).encode()).hexdigest()
-            self.table.rewrite(load_id, {*homes, *files}, lambda stored: _combine(stored.unionByName(fresh)))
+    def merge(self, sessions: DataFrame, files: Collection[str] | None = None) -> set[str]:
+        """Insert the new keys of whole files' sessions and extend the visits that exist. Return the files merged.
+
+        Files that were merged before are skipped. Naming the ``files`` spares a pass over ``sessions`` to find them.
+        """
+        load = self.visits.next_batch()
+        files = distinct_values(sessions, "source_file") if files is None else set(files)
+        files -= distinct_values(self.loads.read().where(F.col("load") < load), "source_file")
+        if files:
+            # This entry counts only once the load's visits are stored; a retry replaces it.
+            names = literal_frame(sessions.sparkSession, [(name,) for name in files], "source_file string")
+            self.loads.fill_partition(load, names.coalesce(1))
+            self.visits.append(load, _as_visits(sessions.where(is_among("source_file", files))))
+        return files
 
     def read(self) -> DataFrame:
         """The visits. ``files`` counts their sessions, and the channel is that of the lowest file name."""
-        return self.table.read().select(
+        return self.visits.read().select(
             "ip_address",
             "session_id",
-            F.expr("bigint(size(merged_files)) AS files"),
+            "files",
             "visit_start",
             "visit_end",
             seconds_between("visit_start", "visit_end").alias("visit_seconds"),
@@ -69,14 +59,28 @@ class VisitTable:
         )
 
 
+def _as_visits(sessions: DataFrame) -> DataFrame:
+    return sessions.selectExpr(
+        *VISITOR_KEY,
+        "1L AS files",
+        "source_file AS first_file",
+        "channel",
+        "session_start_time AS visit_start",
+        "session_end_time AS visit_end",
+        "first_step",
+        "last_step",
+        "num_pages_accessed AS pages",
+    )
+
+
 def _combine(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*VISITOR_KEY).agg(
-        F.expr("sort_array(flatten(collect_list(merged_files))) AS merged_files"),
+        F.expr("sum(files) AS files"),
+        F.expr("min(first_file) AS first_file"),
+        F.expr("min_by(channel, struct(first_file)) AS channel"),
         F.expr("min(visit_start) AS visit_start"),
         F.expr("max(visit_end) AS visit_end"),
         F.expr("min(first_step) AS first_step"),
         F.expr("max(last_step) AS last_step"),
         F.expr("sum(pages) AS pages"),
-        F.expr("min_by(channel, merged_files[0]) AS channel"),
-        F.expr("coalesce(min(home_file), min(merged_files[0])) AS home_file"),
     )

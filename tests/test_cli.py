@@ -35,10 +35,16 @@ def test_a_warehouse_can_be_run_from_the_command_line(spark, landing, tmp_path,
     assert "Confirmation" in run("sql", warehouse, "FROM sessions JOIN funnel_steps ON last_step = step_number")
     with embedded_database(spark) as url:
         assert "after: 3" in run("copy", warehouse, url)
+        write_export(landing / daily(3), [hit(1, step=6)])
+        assert "files loaded: 1" in run("reload", folder, warehouse)
+        assert "before: 3, after: 3" in run("copy", warehouse, url)
     run("export", warehouse, str(tmp_path / "details"))
     run("extract", folder, str(tmp_path / "hits"))
     run("query", "duration_by_step", awkward_data, "--save", str(tmp_path / "minutes"))
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("details", "hits", "minutes")] == [3, 3, 6]
+    assert "|CUI    |3" in run("follow", warehouse)
+    assert "files changed: 0" in run("expire", warehouse, "7")
+    assert "'sessions': 3" in run("drop", warehouse)
     assert used == set(COMMANDS)
 
 

@@ -7,13 +7,17 @@ import os
 import shutil
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from faretrail import schemas
+from faretrail import Site, schemas
+from faretrail.plans import reports
+from faretrail.runtime import materialize
+from faretrail.sources.dataset import Dataset
 from faretrail.warehouse import FileLoad, Loader, Warehouse, loading
 from faretrail.warehouse.daily_summary import DailySummary
 from faretrail.warehouse.integrity import IntegrityError, check_constraints, file_totals, require_valid_sessions
-from faretrail.warehouse.publishing import chart_values, publish_reports
+from faretrail.warehouse.publishing import chart_values, condense, publish_reports, standard_reports
 from tests.builders import T0, cookie, daily, frame, hit, session, write_export
 from tests.support import assert_rows
 
@@ -126,7 +130,7 @@ def test_a_rebuild_leaves_nothing_of_the_old_warehouse(warehouse, landing, tmp_p
     assert warehouse.steps.read().count() == 6
 
 
-def test_tables_from_an_earlier_session_are_attached_but_never_dropped(spark, warehouse, landing, tmp_path):
+def test_tables_from_an_earlier_session_are_attached_and_can_be_dropped(spark, warehouse, landing, tmp_path):
     store(warehouse, session(1, source_file=daily(1)), session(2, source_file=daily(2)))
     warehouse.record_loads([daily(1)], T0)
     reopened = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "ware house")))
@@ -135,10 +139,41 @@ def test_tables_from_an_earlier_session_are_attached_but_never_dropped(spark, wa
     write_export(landing / daily(3), visitors(2))
 
     assert Loader(reopened, str(landing)).backfill().files == [daily(2), daily(3)]
-    with pytest.raises(PermissionError):
-        reopened.drop()
     assert totals(reopened) == {daily(1): (1, 1), daily(2): (0, 1), daily(3): (2, 1)}
 
+    (tmp_path / "ware house" / "notes.txt").touch()
+    assert reopened.drop() == {"load_ledger": 3, "funnel_steps": 6, "sessions": 3}
+    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "ware house").rglob("*.parquet")) == 0
+    later = Warehouse(spark, str(shutil.copytree(tmp_path / "ware house", tmp_path / "later")))
+    assert set(later.drop().values()) == {None} and (tmp_path / "later" / "notes.txt").exists()
+    Loader(later, str(landing)).rebuild()
+    assert totals(later) == {daily(1): (5, 1), daily(2): (0, 1), daily(3): (2, 1)}
+
+
+def test_a_foreign_folder_stops_a_drop_before_it_begins(warehouse, tmp_path):
+    warehouse.ledger.create()
+    (tmp_path / "warehouse" / "sessions").mkdir()
+    with pytest.raises(FileExistsError):
+        warehouse.drop()
+    assert warehouse.ledger.exists()
+
+
+def test_a_load_opens_no_other_file_and_never_reuses_an_id(warehouse, landing, tmp_path, monkeypatch):
+    store(warehouse, session(2**40, source_file=daily(1)))
+    warehouse.record_loads([f"{daily(1)}.gz"], T0)
+    (landing / f"{daily(1)}.gz").write_bytes(b"not gzip")
+    for file in (tmp_path / "warehouse" / "sessions").rglob("*.parquet"):
+        file.write_bytes(b"not Parquet")
+    loader = Loader(warehouse, str(landing), site=Site(file_pattern="portal.*"))
+    write_export(landing / daily(3), visitors(3))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse, "record_loads", lambda *_: 1 / 0)
+        loader.load_next_file()
+    write_export(landing / daily(2), visitors(3))
+    loader.load_next_file()
+    ids = {row.id for row in warehouse.sessions.read([daily(2), daily(3)]).collect()}
+    assert len(ids) == 6 and min(ids) > 2**40
+
 
 def test_an_empty_warehouse_gives_empty_reports_and_outputs_are_never_overwritten(warehouse, tmp_path):
     warehouse.set_up()
@@ -167,3 +202,15 @@ def test_the_daily_summary_rewrites_only_the_dates_that_a_load_touches(warehouse
         summary.read(),
         [(date(2024, 3, 1), "CUI", 1, 0, 0), (date(2024, 3, 10), "CUI", 2, 1, 3), (date(2024, 3, 11), "CUI", 1, 1, 1)],
     )
+
+    store(warehouse, session(4, source_file=None), session(5, source_file=daily(10)))
+    assert date(2024, 3, 10) in summary.refresh()
+    assert summary.read().groupBy().sum("sessions").first()[0] == warehouse.sessions.read().count() == 6
+
+
+def test_the_report_suite_equals_the_single_reports_without_copying_sessions(spark, awkward_data):
+    data = Dataset(spark, awkward_data)
+    doubled = data.sessions().union(data.sessions())
+    assert condense(doubled).count() == condense(data.sessions()).count()
+    for name, report in standard_reports(materialize(condense(data.sessions())), data.steps(), data.countries()).items():
+        assert_rows(report, getattr(reports, name)(spark, awkward_data))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from faretrail import schemas
 from faretrail.analytics.funnels import funnel_conversion
@@ -17,9 +18,11 @@ from faretrail.operators.sessions import sessionize
 from faretrail.operators.visits import idle_gap_visits
 from faretrail.runtime import literal_frame
 from faretrail.settings import FUNNEL_STEPS
+from faretrail.sources.catalog import Database
 from faretrail.streaming.archive import HitArchive
-from faretrail.streaming.counters import BookingsPerDay, ErrorAlerts, HourlyTraffic
-from faretrail.streaming.job import StreamJob, hit_feed, session_feed
+from faretrail.streaming.bookings import BookingsPerDay
+from faretrail.streaming.counters import ErrorAlerts, HourlyTraffic
+from faretrail.streaming.job import StreamJob, hit_feed
 from faretrail.streaming.landing import FolderWatcher
 from faretrail.streaming.payments import UnconfirmedPayments, without_confirmation
 from faretrail.streaming.sessions import LiveFunnel, LiveSessions, LiveVisits
@@ -33,6 +36,10 @@ HALF_HOUR = 1800
 MIDNIGHT = (T0.replace(day=11, hour=0, minute=0) - T0).total_seconds()
 
 
+def steps(database: Database) -> DataFrame:
+    return literal_frame(database.spark, FUNNEL_STEPS, schemas.FUNNEL_STEPS)
+
+
 def crash_after_applying(job: StreamJob, stream) -> None:
     """Apply the next batch but fail before Spark commits it, so that the next run replays it."""
     apply = job.apply
@@ -66,8 +73,8 @@ def test_live_sessions_equal_batch_sessions(spark, database, run):
 
 
 def test_the_live_funnel_counts_each_session_at_its_final_step(spark, database, run):
-    steps = literal_frame(spark, FUNNEL_STEPS, schemas.FUNNEL_STEPS)
-    assert_rows(run(LiveFunnel(database, steps)).read(), funnel_conversion(sessionize(enriched(spark, HITS)), steps))
+    expected = funnel_conversion(sessionize(enriched(spark, HITS)), steps(database))
+    assert_rows(run(LiveFunnel(database, steps(database))).read(), expected)
 
 
 def test_live_visits_equal_batch_visits(spark, database, run):
@@ -80,7 +87,7 @@ def test_a_late_hit_joins_two_visits_across_midnight(database, run):
     assert_rows(visits.select("visit_seconds", "hits", "last_step"), [(2 * HALF_HOUR, 3, 6), (0, 1, 2)])
 
 
-def test_a_very_late_hit_reaches_a_long_visit_but_leaves_later_days_alone(spark, database, landing):
+def test_a_very_late_hit_reaches_a_long_visit_but_leaves_its_files_alone(spark, database, landing):
     job, stream = LiveVisits(database), enrich(hit_feed(spark, str(landing)))
     first = [*(hit(number, seconds=number * HALF_HOUR) for number in range(150)), hit(150, seconds=2_000_000)]
     write_table(landing / "first.parquet", first, schemas.ACCESS_HITS)
@@ -89,7 +96,18 @@ def test_a_very_late_hit_reaches_a_long_visit_but_leaves_later_days_alone(spark,
     write_table(landing / "second.parquet", [hit(151, 6, -HALF_HOUR)], schemas.ACCESS_HITS)
     job.catch_up(stream)
     assert_rows(job.read().select("hits", "last_step"), [(151, 6), (1, 1)])
-    assert len(files & set(job.read().inputFiles())) == 1
+    assert files < set(job.read().inputFiles())
+
+
+@pytest.mark.parametrize("make", [LiveSessions, UnconfirmedPayments, lambda database: LiveFunnel(database, steps(database))])
+def test_a_batch_of_one_hit_leaves_the_files_of_its_day_untouched(spark, database, landing, tmp_path, make):
+    job, stream, stored = make(database), enrich(hit_feed(spark, str(landing))), []
+    for step in (5, 6):
+        write_table(landing / f"{step}.parquet", [hit(step, step)], schemas.ACCESS_HITS)
+        job.catch_up(stream)
+        stored.append({(file, file.stat().st_mtime_ns) for file in (tmp_path / "tables" / job.name).rglob("*.parquet")})
+    assert stored[0] and stored[0] < stored[1]
+    assert [row.last_step for row in job.read().collect()] == ([] if make is UnconfirmedPayments else [6])
 
 
 def test_hourly_traffic_counts_every_timed_hit_once(spark, database, run):
@@ -114,21 +132,47 @@ def test_error_windows_slide_by_quarter_hours(database, run):
     assert_rows(job.alerts.read(), [row for row in expected if row[-1]])
 
 
-def test_live_bookings_equal_the_daily_report(spark, database, landing):
+def test_live_bookings_equal_the_daily_report(spark, warehouse):
     rows, schema = builders.awkward_sessions(300), schemas.STORED_SESSIONS
     rows.append(builders.session(10**6, last_step=6, session_end_time=T0 - timedelta(days=400)))
-    job = feed(BookingsPerDay(database), landing, session_feed(spark, str(landing)), rows[:150], rows[150:], schema)
+    warehouse.set_up()
+    job = BookingsPerDay(warehouse)
+    warehouse.sessions.append(frame(spark, rows[:150], schema))
+    job.catch_up(job.arrivals())
+    warehouse.sessions.append(frame(spark, rows[150:], schema))
+    crash_after_applying(job, job.arrivals())
+    job.catch_up(job.arrivals())
     assert_rows(job.read(), bookings_per_day(frame(spark, rows, schema)))
 
 
-def test_live_bookings_follow_the_loads_of_a_warehouse(spark, warehouse, database, landing):
+def test_live_bookings_follow_resumed_loads_and_reloads(warehouse, landing, monkeypatch):
     warehouse.set_up()
-    job, stream = BookingsPerDay(database), session_feed(spark, warehouse.sessions.location)
-    for day in (1, 2):
-        write_export(landing / daily(day), [hit(1, step=6)])
-        Loader(warehouse, str(landing)).load_next_file()
+    job, loader = BookingsPerDay(warehouse), Loader(warehouse, str(landing))
+    stream = job.arrivals()
+
+    def deliver(day: int, *last_steps: int) -> None:
+        write_export(landing / daily(day), [hit(at, step, cookie=cookie(at)) for at, step in enumerate(last_steps)])
+
+    def counts() -> list[int]:
         job.catch_up(stream)
-    assert_rows(job.read(), [(T0.date(), "CUI", 2)])
+        assert_rows(job.read(), bookings_per_day(warehouse.sessions.read()))
+        return [row["count"] for row in job.read().collect()]
+
+    deliver(1, 6, 6)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse, "record_loads", lambda *_: 1 / 0)
+        loader.load_next_file()
+    assert counts() == [2]
+    deliver(2, 6)
+    loader.backfill()
+    assert counts() == [3]
+    deliver(1, 6)
+    deliver(2, 1)
+    loader.reload_changed()
+    assert counts() == [1]
+    deliver(1)
+    loader.reload_changed()
+    assert counts() == []
 
 
 def test_the_archive_keeps_the_first_copy_of_each_request(spark, database, landing):

@@ -1,17 +1,20 @@
 """Catalog tables, scratch space, the jobs that keep tables of their own, and the JDBC copy."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail import runtime, schemas
 from faretrail.operators.sessions import sessionize
 from faretrail.runtime import literal_frame
-from faretrail.sources.catalog import Table
+from faretrail.sources import batch_log
+from faretrail.sources.catalog import Database, Table
 from faretrail.sources.jdbc import JdbcSessionTable, embedded_database
 from faretrail.warehouse.maintenance import compact_sessions, latest_bookings, migrate_sessions
 from faretrail.warehouse.visit_table import VisitTable
@@ -56,6 +59,29 @@ def test_a_rewrite_applies_once_even_if_its_publication_was_cut_short(spark, cou
     assert_rows(counts.read(), [("a", 3), ("b=50%/c", 2), (None, 5), ("d", 4)])
 
 
+def test_a_batch_log_counts_each_batch_once_through_replays_compactions_and_crashes(spark, tmp_path, monkeypatch):
+    def open_log(name: str) -> batch_log.BatchLog:
+        database = Database(spark, str(tmp_path / name))
+        return batch_log.BatchLog(database, "sums", "n bigint", lambda rows: rows.agg(F.sum("n").alias("n")))
+
+    monkeypatch.setattr(batch_log, "SEGMENTS_PER_MERGE", 2)
+    log = open_log("first")
+    for batch_id, failing in enumerate(["seal", None, "seal", None, "drop_partition"]):
+        rows = literal_frame(spark, [(10**batch_id,)], "n bigint")
+        if batch_id == 3:
+            shutil.copytree(tmp_path / "first", tmp_path / "later")
+            log = open_log("later")
+        if failing:
+            with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+                patch.setattr(Table, failing, lambda *_: 1 / 0)
+                log.append(batch_id, rows)
+            assert (log.read().first().n or 0) == 10**batch_id // 9
+        log.append(batch_id, rows)
+        log.append(batch_id, rows)
+    assert log.read().first().n == 11111
+    assert log.table.partitions() == {"0-4", "4-5"} and len(list((tmp_path / "later").rglob("*.parquet"))) == 2
+
+
 def test_a_work_area_removes_its_own_tables_and_no_others(spark):
     kept = runtime.materialize(spark.range(3))
     with runtime.WorkArea(spark) as area:
@@ -88,8 +114,11 @@ def test_visits_merge_in_any_order_and_ignore_files_merged_before(spark, databas
         hit(5, source_file=daily(11), cookie=None),
     ]
     visits = VisitTable(database)
-    for days in ([10], [11, 9], [10, 11]):
+    stored = []
+    for days in ([10], [11, 9, 10], [10, 11]):
         visits.merge(sessionize(enriched(spark, [row for row in hits if row["source_file"] in map(daily, days)])))
+        stored.append(set(visits.read().inputFiles()))
+    assert stored[0] < stored[1] == stored[2]
     assert_rows(
         visits.read().drop("ip_address", "visit_start", "visit_end"),
         [
@@ -128,3 +157,25 @@ def test_a_database_keeps_every_value_and_each_id_once(spark):
         assert table.read().where("channel = 'cui'").count() == sum(row["channel"] == "cui" for row in rows)
         with pytest.raises(Exception, match="NULL"):
             table.write(frame(spark, [session(10**9, channel=None)], schemas.STORED_SESSIONS))
+
+
+def test_a_database_copy_replaces_the_rows_of_reloaded_files(spark):
+    def stored(*pairs: tuple) -> DataFrame:
+        return frame(spark, [session(number, source_file=name) for number, name in pairs], schemas.STORED_SESSIONS)
+
+    with embedded_database(spark) as url:
+        table = JdbcSessionTable(spark, url).create()
+        table.write(stored((1, "reloaded"), (2, "emptied"), (3, None), (4, "same"), (5, "someone else's")))
+        assert table.write(stored((6, "reloaded"), (4, "same")), ["reloaded", "emptied", None, "same"]) == (5, 3)
+        assert sorted(row.id for row in table.read().collect()) == [4, 5, 6]
+
+
+def test_a_jvm_zone_that_skips_hours_is_refused(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Paris"))
+    try:
+        with pytest.raises(ValueError, match="Europe/Paris"):
+            JdbcSessionTable(spark, "jdbc:derby:memory:unused")
+    finally:
+        zones.setDefault(usual)
