@@ -1,5 +1,7 @@
 """Who the visitors are: their places, browsers and clocks, how many return and which addresses belong together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from faretrail.operators.components import component_roots
 from faretrail.operators.sessions import session_entries
 from faretrail.operators.slicing import with_group_totals
 from faretrail.runtime import materialize
-from faretrail.settings import DEFAULT_SITE, Site
+from faretrail.settings import BROWSER_TOKENS, DEFAULT_SITE, Site
 
 PLACE_LEVELS = ("continent_code", "country_code", "city_name")
 
@@ -32,16 +34,20 @@ def conversion_by_place(sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataF
     )
 
 
-def conversion_by_browser(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def conversion_by_browser(
+    hits: DataFrame, site: Site = DEFAULT_SITE, browsers: Sequence[tuple[str, str]] = BROWSER_TOKENS
+) -> DataFrame:
     """Sessions, payments and bookings by the browser and platform of a session's earliest hit.
 
     A browser whose ``completion_rate`` from payment to booking stands out points to a broken checkout.
-    A name is null where the user agent lacks that part of ``Name/version (Platform ...``.
+    The browser is named by the first of ``browsers`` whose text the user agent holds, or else by the agent's
+    first token. A name is null where the agent lacks that part of ``Name/version (Platform ...``.
     """
+    known = [F.when(F.col("user_agent").contains(token), name) for token, name in browsers]
     return (
         session_entries(hits, ["user_agent"])
         .groupBy(
-            F.expr(r"nullif(regexp_extract(user_agent, r'\A([^/ ]+)/'), '') AS browser"),
+            F.coalesce(*known, F.expr(r"nullif(regexp_extract(user_agent, r'\A([^/ ]+)/'), '')")).alias("browser"),
             F.expr(r"nullif(regexp_extract(user_agent, r'\A[^(]*\(([A-Za-z]+)'), '') AS platform"),
         )
         .agg(

@@ -14,7 +14,7 @@ from faretrail.functions.web import is_booking
 from faretrail.operators.enrich import valid_hits
 from faretrail.operators.percentiles import exact_percentiles
 from faretrail.operators.sessions import SESSION_KEY, TIME_ORDER
-from faretrail.operators.slicing import SLICE, Slicer, rows_before, with_neighbours
+from faretrail.operators.slicing import SLICE, Slicer, rows_before, with_neighbours, with_running, with_slices
 from faretrail.runtime import literal_frame, materialize
 from faretrail.settings import DEFAULT_SITE, DEFAULT_URL_RULES, NO_CHANNEL, Site, UrlRule
 
@@ -225,3 +225,41 @@ def error_impact(hits: DataFrame, site: Site = DEFAULT_SITE, slow_micros: int =
         )
         .withColumn("advance_rate", F.expr("advanced / sessions"))
     )
+
+
+def audit_bookings(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Each session that counts as a booking, with the time of its first confirmation and a ``status``.
+
+    A confirmation is a hit on the booking step that was not answered with an error. A journey is all sessions
+    with one session cookie, in any file and from any address. The status is ``failed`` without a confirmation,
+    ``unpaid`` if no payment hit of the journey precedes it, ``repeat`` if the last such hit has been confirmed
+    already, as when midnight or a new address splits a visit, and otherwise ``ok``.
+    """
+    pays, confirms = f"step = {site.payment_step:d}", f"step = {site.booking_step:d}"
+    ends = materialize(
+        valid_hits(hits)
+        .where(f"{pays} OR ({confirms} AND coalesce(response_code < 400, true))")
+        .selectExpr(
+            *SESSION_KEY,
+            *TIME_ORDER,
+            f"{pays} AS pays",
+            f"IF(cookie_id IS NULL, array({', '.join(SESSION_KEY)}), array(cookie_id)) AS journey",
+        )
+    )
+    ends = with_slices(ends, to_micros("ts"), F.col("row_ord"))
+    ends = with_running(ends, ["journey"], TIME_ORDER, paid=(F.max, "pays"))
+    verdicts = (
+        with_neighbours(ends, ["journey"], TIME_ORDER, ["pays"])
+        .where("NOT pays")
+        .withColumn("status", F.expr("CASE WHEN NOT paid THEN 'unpaid' WHEN previous.pays THEN 'ok' ELSE 'repeat' END"))
+        .groupBy(*SESSION_KEY)
+        .agg(F.min(F.struct(*TIME_ORDER, "status")).alias("first"))
+    )
+    return (
+        valid_hits(hits)
+        .groupBy(*SESSION_KEY)
+        .agg(*session_facts("step"))
+        .where(is_booking(site))
+        .join(verdicts, list(SESSION_KEY), "left")
+        .selectExpr(*SESSION_KEY[::-1], "channel", "first.ts AS confirmed_at", "coalesce(first.status, 'failed') AS status")
+    )

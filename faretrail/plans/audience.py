@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.analytics import audience
 from faretrail.plans.hits import HIT_RELATIONS_SQL
+from faretrail.settings import BROWSER_TOKENS
 from faretrail.sources.dataset import Dataset
 
 
@@ -32,9 +33,11 @@ def conversion_by_browser(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.conversion_by_browser(Dataset(spark, data_dir).enriched_hits())
 
 
+_KNOWN_BROWSERS = " ".join(f"WHEN contains(user_agent, '{token}') THEN '{name}'" for token, name in BROWSER_TOKENS)
+
 CONVERSION_BY_BROWSER_SQL = f"""
 WITH {HIT_RELATIONS_SQL}
-SELECT nullif(regexp_extract(user_agent, '^([^/ ]+)/', 1), '') AS browser,
+SELECT CASE {_KNOWN_BROWSERS} ELSE nullif(regexp_extract(user_agent, '^([^/ ]+)/', 1), '') END AS browser,
        nullif(regexp_extract(split_part(user_agent, '(', 2), '^[A-Za-z]*'), '') AS platform,
        count(*) AS sessions, count(*) FILTER (last_step >= 5) AS reached_payment,
        count(*) FILTER (last_step = 6) AS bookings, bookings / count(*) AS conversion_rate,

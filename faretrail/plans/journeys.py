@@ -157,3 +157,26 @@ def booking_chance_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's paths ranked by where its own links lead."""
     return navigation.url_importance(Dataset(spark, data_dir).hits())
+
+
+def audit_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reported booking as failed, unpaid, a repeat of another, or ok."""
+    return journeys.audit_bookings(Dataset(spark, data_dir).enriched_hits())
+
+
+AUDITED_BOOKINGS_SQL = f"""
+WITH {HIT_RELATIONS_SQL}, events AS (
+    SELECT *, coalesce(cookie_id, session_no::VARCHAR) AS journey FROM valid
+    WHERE step = 5 OR (step = 6 AND coalesce(response_code, 0) < 400)
+), preceded AS (
+    SELECT *, max(place) FILTER (step = 5) OVER earlier AS paid, max(place) FILTER (step = 6) OVER earlier AS confirmed
+    FROM events WINDOW earlier AS (PARTITION BY journey ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), firsts AS (
+    SELECT session_no, ts, paid, confirmed FROM preceded WHERE step = 6
+    QUALIFY row_number() OVER (PARTITION BY session_no ORDER BY place) = 1
+)
+SELECT source_file, ip_address, session_id, channel, ts AS confirmed_at,
+       CASE WHEN ts IS NULL THEN 'failed' WHEN paid IS NULL THEN 'unpaid' WHEN confirmed > paid THEN 'repeat'
+            ELSE 'ok' END AS status
+FROM sessions LEFT JOIN firsts USING (session_no) WHERE last_step = 6
+"""

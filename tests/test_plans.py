@@ -36,6 +36,7 @@ STATEMENTS = {
     journeys.frequent_page_sequences: journeys.FREQUENT_PAGE_SEQUENCES_SQL,
     journeys.time_to_book: journeys.TIME_TO_BOOK_SQL,
     journeys.error_impact: journeys.ERROR_IMPACT_SQL,
+    journeys.audit_bookings: journeys.AUDITED_BOOKINGS_SQL,
     acquisition.landing_pages: acquisition.LANDING_PAGES_SQL,
     acquisition.route_demand: acquisition.ROUTE_DEMAND_SQL,
     acquisition.referrer_conversion: acquisition.REFERRER_CONVERSION_SQL,
