@@ -261,5 +261,6 @@ def audit_bookings(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
         .agg(*session_facts("step"))
         .where(is_booking(site))
         .join(verdicts, list(SESSION_KEY), "left")
-        .selectExpr(*SESSION_KEY[::-1], "channel", "first.ts AS confirmed_at", "coalesce(first.status, 'failed') AS status")
+        .selectExpr("source_file", "ip_address", "session_id", "channel", "first.ts AS confirmed_at", "first.status")
+        .fillna({"status": "failed"})
     )

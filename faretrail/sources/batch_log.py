@@ -50,7 +50,7 @@ class BatchLog:
         self._write(range(batch_id, batch_id + 1), rows)
 
     def read(self) -> DataFrame:
-        """The merged rows."""
+        """The merged rows as of now. Use them before further batches are added, which may move them."""
         return self.merge(self._read(self._live()))
 
     def split(self, batch_id: int) -> tuple[DataFrame, DataFrame]:

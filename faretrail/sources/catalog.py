@@ -161,7 +161,8 @@ class Table:
             .groupBy(F.col("names")[0])
             .agg(F.expr("hex(bit_xor(xxhash64(names)))"))
         )
-        return {_partition_value(name): version for name, version in collect_at_most(listed, MAX_PARTITIONS, "partitions")}
+        versions = collect_at_most(listed, MAX_PARTITIONS, "partitions")
+        return {_partition_value(name): version for name, version in versions}
 
     def seal(self, value: str) -> None:
         """Mark the partition ``value``, a plain name, as completely written. Replacing it removes the mark."""
@@ -224,8 +225,8 @@ class Table:
 
     def _empty_partition(self, value: str | None) -> None:
         """Replace a partition's rows by none. A dynamic overwrite leaves partitions without new rows alone."""
-        partition = f"PARTITION ({self.partition_by} = :value)"
-        self.spark.sql(f"INSERT OVERWRITE {self.full_name} {partition} {_no_rows(len(self.schema) - 1)}", {"value": value})
+        target = f"{self.full_name} PARTITION ({self.partition_by} = :value)"
+        self.spark.sql(f"INSERT OVERWRITE {target} {_no_rows(len(self.schema) - 1)}", {"value": value})
 
     def _definition(self, name: str, overwrite_mode: str) -> str:
         layout = f" OPTIONS (partitionOverwriteMode '{overwrite_mode}') PARTITIONED BY ({self.partition_by})"

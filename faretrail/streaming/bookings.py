@@ -12,6 +12,7 @@ from faretrail.streaming.job import StreamJob, table_feed
 from faretrail.warehouse.tables import Warehouse
 
 _REPORT = "booking_date date, channel string, count bigint"
+_BY_FILE = f"source_file string, batch bigint, {_REPORT}"
 
 
 class BookingsPerDay(StreamJob):
@@ -19,6 +20,7 @@ class BookingsPerDay(StreamJob):
 
     A resumed or repeated load replaces a file's sessions, and a stream sees only the new rows. Adding those up
     would count bookings twice, so counts are kept per file, and a batch recounts the files that it names.
+    Files whose sessions have all expired leave the report with the next batch.
     """
 
     name = "bookings_per_day"
@@ -26,7 +28,7 @@ class BookingsPerDay(StreamJob):
     def __init__(self, warehouse: Warehouse, site: Site = DEFAULT_SITE):
         super().__init__(warehouse.database, site)
         self.warehouse = warehouse
-        self.counts = BatchLog(self.database, "bookings_by_file", f"source_file string, batch bigint, {_REPORT}", _latest)
+        self.counts = BatchLog(self.database, "bookings_by_file", _BY_FILE, _latest)
         self.table = self.database.table(self.name, f"{_REPORT}, month string", "month").create()
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
@@ -40,7 +42,8 @@ class BookingsPerDay(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark, files = self.database.spark, distinct_values(batch, "source_file")
-        recounted = bookings_per_day(self.warehouse.sessions.refresh().read(files), self.site, "source_file")
+        sessions = self.warehouse.sessions.refresh()
+        recounted = bookings_per_day(sessions.read(files), self.site, "source_file")
         # A row without a date marks each file as recounted, even if it has no bookings left.
         marks = literal_frame(spark, [(name,) for name in files], "source_file string").coalesce(1)
         recounted = recounted.unionByName(marks, allowMissingColumns=True)
@@ -48,7 +51,7 @@ class BookingsPerDay(StreamJob):
 
         report = (
             self.counts.read()
-            .where("count IS NOT NULL")
+            .where(F.isnotnull("count") & is_among("source_file", sessions.versions()))
             .groupBy("booking_date", "channel")
             .agg(F.expr("sum(count) AS count"))
             .withColumn("month", F.expr("left(string(booking_date), 7)"))

@@ -88,7 +88,7 @@ class Loader:
     def reload_changed(self) -> LoadReport:
         """Load again the files that were modified after their load, or whose load time is unknown."""
         loaded = self._load_times()
-        exports, refused = self._find(lambda name, modified: name in loaded and (loaded[name] or datetime.min) < modified)
+        exports, refused = self._find(lambda name, time: name in loaded and (loaded[name] or datetime.min) < time)
         return LoadReport(self._load(exports), refused)
 
     def rebuild(self) -> LoadReport:

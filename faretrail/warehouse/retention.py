@@ -39,8 +39,8 @@ class Retention:
         expired = (self.local_date <= F.lit(latest and latest - timedelta(days))).eqNullSafe(True)
         files = distinct_values(stored.where(expired), "source_file")
         if files:
-            affected = self.sessions.read(files)
-            versions = literal_frame(stored.sparkSession, self.sessions.versions().items(), "file string, version string")
+            affected, versions = self.sessions.read(files), self.sessions.versions()
+            versions = literal_frame(stored.sparkSession, versions.items(), "file string, version string")
             counts = self._count(affected.where(expired), "source_file").join(versions, F.expr("source_file <=> file"))
             self.counts.replace_partitions(counts)
             self.survivors.replace_all(affected.where(~expired))

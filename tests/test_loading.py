@@ -210,7 +210,7 @@ def test_the_daily_summary_rewrites_only_the_dates_that_a_load_touches(warehouse
 
 def test_the_report_suite_equals_the_single_reports_without_copying_sessions(spark, awkward_data):
     data = Dataset(spark, awkward_data)
-    doubled = data.sessions().union(data.sessions())
-    assert condense(doubled).count() == condense(data.sessions()).count()
-    for name, report in standard_reports(materialize(condense(data.sessions())), data.steps(), data.countries()).items():
+    condensed = materialize(condense(data.sessions()))
+    assert condense(data.sessions().union(data.sessions())).count() == condensed.count()
+    for name, report in standard_reports(condensed, data.steps(), data.countries()).items():
         assert_rows(report, getattr(reports, name)(spark, awkward_data))

@@ -99,7 +99,7 @@ def test_a_very_late_hit_reaches_a_long_visit_but_leaves_its_files_alone(spark,
     assert files < set(job.read().inputFiles())
 
 
-@pytest.mark.parametrize("make", [LiveSessions, UnconfirmedPayments, lambda database: LiveFunnel(database, steps(database))])
+@pytest.mark.parametrize("make", [LiveSessions, UnconfirmedPayments, lambda tables: LiveFunnel(tables, steps(tables))])
 def test_a_batch_of_one_hit_leaves_the_files_of_its_day_untouched(spark, database, landing, tmp_path, make):
     job, stream, stored = make(database), enrich(hit_feed(spark, str(landing))), []
     for step in (5, 6):

@@ -21,7 +21,8 @@ def at(seconds: float) -> datetime:
 
 def visit(name: str, *steps: int, seconds: float = 0, **columns) -> list[dict]:
     """One session's hits on ``steps``, ten seconds apart."""
-    return [hit(0, step, seconds + 10 * place, **{"cookie": cookie(name), **columns}) for place, step in enumerate(steps)]
+    columns.setdefault("cookie", cookie(name))
+    return [hit(0, step, seconds + 10 * place, **columns) for place, step in enumerate(steps)]
 
 
 def stay(number: int, start: float, end: float | None = None, **columns) -> dict:
