@@ -20,6 +20,7 @@ from faretrail.runtime import WorkArea, hadoop_path, scratch_path, session_setti
 Batches = Iterator[pa.RecordBatch]
 
 HOT_KEYS = 2048
+FILTER_WORDS = 1 << 21
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -83,9 +84,12 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[WorkArea]:
     """Scratch tables for a job of many steps. Once a step's table is written, its shuffle files go at once."""
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        with WorkArea(spark) as area:
-            yield area
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
+    }
+    with session_settings(spark, settings), WorkArea(spark) as area:
+        yield area
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, into: str, heat: str, spread_by: str) -> DataFrame:
@@ -110,6 +114,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, into: str, heat: str, sp
     )
 
 
+def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``keys`` and some others, without a shuffle; an exact join must follow.
+
+    The keys are broadcast as a bit set of at most ``FILTER_WORDS`` longs. The fuller it is, the more rows pass.
+    """
+    word, bit = f"pmod(xxhash64({key}) >> 6, {FILTER_WORDS})", f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    words = keys.groupBy(F.expr(word).alias("filter_word")).agg(F.expr(f"bit_or({bit}) AS filter_bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = filter_word AND filter_bits & {bit} != 0"), "left_semi")
+
+
 def with_tiles(rows: DataFrame, group: str, weight: Column, block_weight: int, area: WorkArea) -> DataFrame:
     """Deal out groups so that each visitor meets each host of its group in exactly one ``tile``.
 

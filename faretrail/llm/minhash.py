@@ -24,7 +24,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from faretrail.llm.frames import lookup, map_tiles, per_text, unused_name, whole_text, with_tiles, workspace
+from faretrail.llm.frames import (
+    lookup,
+    map_tiles,
+    per_text,
+    probably_among,
+    unused_name,
+    whole_text,
+    with_tiles,
+    workspace,
+)
 from faretrail.llm.graph import LINKS, class_roots, link_batch, spanning_stars
 from faretrail.llm.text import Tokens, chunks, distinct, hash_strings, mix, offsets_of
 from faretrail.runtime import WorkArea, materialize
@@ -160,7 +169,8 @@ def _link(originals: DataFrame, texts: DataFrame, scheme: MinHash, area: WorkAre
     stars = area.materialize(_choose_stars(members, area).join(originals.drop("digest", "copies"), "id"))
     # Only documents that share a bucket need their text again.
     texts = area.materialize(
-        texts.join(stars.select("id", "text_hash"), ["id", "text_hash"], "left_semi")
+        probably_among(texts, stars, "id")
+        .join(stars.select("id", "text_hash"), ["id", "text_hash"], "left_semi")
         .dropDuplicates(["id", "text_hash"])
         .drop("text_hash")
     )
@@ -183,7 +193,7 @@ def _shared_buckets(originals: DataFrame, scheme: MinHash, area: WorkArea) -> Da
     banded = originals.select("id", F.explode(scheme.buckets()).alias("bucket"))
     sizes = area.materialize(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     return area.materialize(
-        lookup(banded, sizes, "bucket", "shared", heat="size", spread_by="id")
+        lookup(probably_among(banded, sizes, "bucket"), sizes, "bucket", "shared", heat="size", spread_by="id")
         .select("id", "bucket", "shared.size")
         .dropna()
     )
