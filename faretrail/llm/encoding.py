@@ -123,3 +123,14 @@ def token_count(tokenizer: str | None = None) -> Column:
     """The number of tokens of the whole ``text``; 0 if it is null or empty."""
     path = tokenizer_file(tokenizer)
     return per_text(lambda texts: pa.array(encoder(path).count(texts)), "long", ENCODING_CHUNK_BYTES)
+
+
+def token_ids(tokenizer: str | None = None) -> Column:
+    """The ids of the whole ``text`` as an array; an empty one if the text is null or empty."""
+    path = tokenizer_file(tokenizer)
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        ids, offsets = encoder(path).encode(texts)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+
+    return per_text(encode, "array<int>", ENCODING_CHUNK_BYTES)

@@ -114,14 +114,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, into: str, heat: str, sp
     )
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is in ``keys`` and some others, without a shuffle; an exact join must follow.
+def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose whole number ``key`` may be in ``keys`` and the rest.
 
-    The keys are broadcast as a bit set of at most ``FILTER_WORDS`` longs. The fuller it is, the more rows pass.
+    The keys are broadcast as a bit set of at most ``FILTER_WORDS`` longs. The fuller it is, the more rows are
+    suspected in vain, so an exact join must follow.
     """
-    word, bit = f"pmod(xxhash64({key}) >> 6, {FILTER_WORDS})", f"shiftleft(1L, int(xxhash64({key}) & 63))"
-    words = keys.groupBy(F.expr(word).alias("filter_word")).agg(F.expr(f"bit_or({bit}) AS filter_bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = filter_word AND filter_bits & {bit} != 0"), "left_semi")
+    hashed = F.xxhash64(F.col(key).cast("long"))
+    word, bit = F.pmod(F.shiftright(hashed, 6), FILTER_WORDS), F.pmod(hashed, 64).cast("int")
+    word_name, bits_name = unused_name(rows, "filter_word"), unused_name(rows, "filter_bits")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    words = F.broadcast(keys.groupBy(word.alias(word_name)).agg(bits.alias(bits_name)))
+    is_set = (word == F.col(word_name)) & (F.getbit(bits_name, bit) == 1)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
 
 
 def with_tiles(rows: DataFrame, group: str, weight: Column, block_weight: int, area: WorkArea) -> DataFrame:

@@ -24,16 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from faretrail.llm.frames import (
-    lookup,
-    map_tiles,
-    per_text,
-    probably_among,
-    unused_name,
-    whole_text,
-    with_tiles,
-    workspace,
-)
+from faretrail.llm.frames import lookup, map_tiles, per_text, sift, unused_name, whole_text, with_tiles, workspace
 from faretrail.llm.graph import LINKS, class_roots, link_batch, spanning_stars
 from faretrail.llm.text import Tokens, chunks, distinct, hash_strings, mix, offsets_of
 from faretrail.runtime import WorkArea, materialize
@@ -110,8 +101,8 @@ def near_duplicate_classes(documents: DataFrame, scheme: MinHash = MinHash()) ->
     """One row per ``doc_id``: ``n_shingles``, the lowest id that links lead to, ``component_id``, and ``kept``.
 
     A null, empty or blank text has no shingles and links with nothing. Long texts are compared whole. Rows that
-    repeat an id are one document, whose text is the one with the lowest hash, ``text_hash``. Rows without an id
-    cannot be referred to and are left out. No documents give no rows.
+    repeat an id, ``n_rows``, are one document, whose text is the one with the lowest ``text_hash``. Rows without
+    an id cannot be referred to and are left out. No documents give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text")).dropna()
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
@@ -119,13 +110,13 @@ def near_duplicate_classes(documents: DataFrame, scheme: MinHash = MinHash()) ->
         sketched = area.materialize(
             texts.withColumn("own", per_text(functools.partial(_sketch, scheme), _SKETCHED))
             .groupBy("id")
-            .agg(F.min(F.struct("text_hash", "own")).alias("chosen"))
-            .select("id", "chosen.text_hash", "chosen.own.*")
+            .agg(F.min(F.struct("text_hash", "own")).alias("chosen"), F.count("*").alias("n_rows"))
+            .select("id", "n_rows", "chosen.text_hash", "chosen.own.*")
         )
         originals = area.materialize(
             sketched.where("n_shingles > 0")
             .groupBy("digest")
-            .agg(F.min(F.struct("id", "text_hash", "n_shingles", "sketch")).alias("first"), F.count("*").alias("copies"))
+            .agg(F.expr("min(struct(id, text_hash, n_shingles, sketch)) AS first"), F.count("*").alias("copies"))
             .select("digest", "copies", "first.*")
         )
         roots = _link(originals, texts, scheme, area)
@@ -139,18 +130,23 @@ def near_duplicate_classes(documents: DataFrame, scheme: MinHash = MinHash()) ->
             .unionByName(sketched.drop("sketch").where("n_shingles = 0"), allowMissingColumns=True)
             .join(roots, "id", "left")
             .withColumn("component_id", F.coalesce("original.root", "root", "id"))
-            .selectExpr("id AS doc_id", "n_shingles", "component_id", "id = component_id AS kept", "text_hash")
+            .withColumn("kept", F.expr("id = component_id"))
+            .selectExpr("id AS doc_id", "n_shingles", "component_id", "kept", "n_rows", "text_hash")
         )
 
 
 def drop_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
-    """One row of each class of :func:`near_duplicate_classes`, that with the lowest id, and all rows without an id."""
+    """One row of each class of :func:`near_duplicate_classes`, that with the lowest id, and all rows without an id.
+
+    Only rows that may have to go are shuffled.
+    """
+    classes = near_duplicate_classes(documents, scheme)
+    suspects, others = sift(documents, classes.where("NOT kept OR n_rows > 1"), "doc_id")
     kept_id, kept_hash = unused_name(documents, "kept_id"), unused_name(documents, "kept_hash")
-    kept = near_duplicate_classes(documents, scheme).where("kept").select("doc_id", "text_hash")
-    same = (F.col("doc_id") == F.col(kept_id)) & (F.xxhash64(whole_text()).bitwiseXOR(F.col(kept_hash)) == 0)
-    # Joining on the id alone lets the join and the removal of repeated rows share one shuffle.
-    chosen = documents.join(kept.toDF(kept_id, kept_hash), same, "left_semi").dropDuplicates(["doc_id"])
-    return chosen.union(documents.where("doc_id IS NULL"))
+    kept = classes.where("kept").select(F.col("doc_id").alias(kept_id), F.col("text_hash").alias(kept_hash))
+    same = (F.col("doc_id") == F.col(kept_id)) & (F.xxhash64(whole_text()) == F.col(kept_hash))
+    cleared = suspects.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+    return others.union(cleared).union(suspects.where("doc_id IS NULL"))
 
 
 def _sketch(scheme: MinHash, texts: pa.Array) -> pa.StructArray:
@@ -168,9 +164,9 @@ def _link(originals: DataFrame, texts: DataFrame, scheme: MinHash, area: WorkAre
     members = _shared_buckets(originals, scheme, area)
     stars = area.materialize(_choose_stars(members, area).join(originals.drop("digest", "copies"), "id"))
     # Only documents that share a bucket need their text again.
+    suspects, _ = sift(texts, stars, "id")
     texts = area.materialize(
-        probably_among(texts, stars, "id")
-        .join(stars.select("id", "text_hash"), ["id", "text_hash"], "left_semi")
+        suspects.join(stars.select("id", "text_hash"), ["id", "text_hash"], "left_semi")
         .dropDuplicates(["id", "text_hash"])
         .drop("text_hash")
     )
@@ -184,7 +180,7 @@ def _link(originals: DataFrame, texts: DataFrame, scheme: MinHash, area: WorkAre
 
     leaves = stars.where("id != star").select("id", "star")
     links = confirm(leaves, leaves.selectExpr("star AS id", "star").distinct())
-    classed = area.materialize(stars.join(class_roots(links), "id", "left").withColumn("root", F.coalesce("root", "id")))
+    classed = area.materialize(stars.join(class_roots(links), "id", "left").withColumn("root", F.least("root", "id")))
     return class_roots(links.union(confirm(_open_visits(members, classed, scheme, area), stars.select("id", "star"))))
 
 
@@ -192,8 +188,9 @@ def _shared_buckets(originals: DataFrame, scheme: MinHash, area: WorkArea) -> Da
     """``id``, ``bucket`` and its ``size``, for the buckets that have more than one member."""
     banded = originals.select("id", F.explode(scheme.buckets()).alias("bucket"))
     sizes = area.materialize(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    suspects, _ = sift(banded, sizes, "bucket")
     return area.materialize(
-        lookup(probably_among(banded, sizes, "bucket"), sizes, "bucket", "shared", heat="size", spread_by="id")
+        lookup(suspects, sizes, "bucket", "shared", heat="size", spread_by="id")
         .select("id", "bucket", "shared.size")
         .dropna()
     )
@@ -249,7 +246,8 @@ def _screen_tiles(scheme: MinHash, batch: pa.RecordBatch, tiles: list[slice]) ->
             agreeing = (sketches[visitors, None] == sketches[hosts]).sum(axis=2, dtype=np.uint16)
             left, right = np.nonzero((agreeing >= needed) & (roots[visitors, None] != roots[hosts]))
             left, right = visitors[left], hosts[right]
-            alike = 100 * np.minimum(sizes[left], sizes[right]) >= scheme.percent * np.maximum(sizes[left], sizes[right])
+            smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
+            alike = 100 * smaller >= scheme.percent * larger
             visits.update(zip(ids[left[alike]].tolist(), stars[right[alike]].tolist()))
     return pa.record_batch(list(np.array(list(visits), np.int64).reshape(-1, 2).T), names=["id", "star"])
 

@@ -101,6 +101,27 @@ def pack_documents(
     return map_tiles(pieces, functools.partial(_pack_groups, costs), _PLACEMENTS)
 
 
+def fill_sequences(placements: DataFrame, documents: DataFrame, ids: Column, pad_id: int = 0) -> DataFrame:
+    """The sequences that :func:`pack_documents` has laid out, given each document's ``ids`` as an array.
+
+    A row has ``input_ids``, padded to its capacity, and the ``doc_ids`` and ``lengths`` of its pieces in order,
+    from which a trainer can keep them from attending to each other. A ``doc_id`` must stand for one text.
+    """
+    encoded = documents.select("doc_id", ids.alias("ids")).dropDuplicates(["doc_id"]).toDF("encoded_id", "ids")
+    piece = F.struct("offset", "doc_id", "n_tokens", F.expr("slice(ids, int(doc_offset) + 1, int(n_tokens)) AS ids"))
+    return (
+        placements.join(encoded, F.expr("doc_id <=> encoded_id"))
+        .groupBy("sequence_id", "capacity")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_tokens").alias("used"))
+        .selectExpr(
+            "sequence_id",
+            f"flatten(pieces.ids) || array_repeat({pad_id:d}, int(capacity - used)) AS input_ids",
+            "pieces.doc_id AS doc_ids",
+            "pieces.n_tokens AS lengths",
+        )
+    )
+
+
 def _pack_groups(costs: Mapping[int, float], batch: pa.RecordBatch, groups: list[slice]) -> pa.RecordBatch:
     return pa.concat_batches([_pack_group(batch[group], costs) for group in groups])
 

@@ -33,7 +33,7 @@ FILTER_BITS = 1 << 25
 
 SPANS = "array<struct<start: long, rank: long, end: long, kind: string, replacement: string>>"
 _ARROW_SPANS = pa.list_(
-    pa.struct({"start": pa.int64(), "rank": pa.int64(), "end": pa.int64(), "kind": pa.string(), "replacement": pa.string()})
+    pa.struct(dict.fromkeys(["start", "rank", "end"], pa.int64()) | dict.fromkeys(["kind", "replacement"], pa.string()))
 )
 
 

@@ -7,7 +7,6 @@ coordinate descent (Hsieh et al., 2008). Margins from cross-validation turn its
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -93,8 +92,10 @@ class SupportVectors:
     def fit(self, examples: list[np.ndarray], labels: np.ndarray) -> "QualityModel":
         """An uncalibrated model of examples given as their features."""
         ratios = self.log_count_ratios(examples, labels)
-        known = [features[ratios[features] != 0] for features in examples]
-        rows = [(features, (ratios[features] / _length(np.sum(ratios[features] ** 2))).astype("f4")) for features in known]
+        rows = []
+        for features in examples:
+            known = features[ratios[features] != 0]
+            rows.append((known, (ratios[known] / _length(ratios[known] @ ratios[known])).astype("f4")))
         weights, bias = self.descend(rows, np.where(labels, 1.0, -1.0))
         return QualityModel(ratios.astype("f4"), weights.astype("f4"), bias)
 
@@ -163,8 +164,6 @@ def train_quality_model(
     with workspace(documents.sparkSession) as area:
         sample = labelled_sample(documents, labels, "quality", bound, area)
         table = sample.select("example", "label", per_text(features, "array<int>", _CHUNK_BYTES).alias("all")).toArrow()
-    examples = [
-        part.values.to_numpy()[start:end] for part in table["all"].chunks for start, end in pairwise(part.offsets.tolist())
-    ]
+    examples = [found.values.to_numpy() for found in table["all"]]
     order = np.argsort(table["example"].to_numpy())
     return fit_calibrated([examples[index] for index in order], table["label"].to_numpy().astype(bool)[order], method)

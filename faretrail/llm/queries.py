@@ -42,7 +42,8 @@ WITH sized AS (
 ), levels AS (
     SELECT (sum(source_size) OVER () - 3 * coalesce(sum(source_size) OVER clamped, 0))::DOUBLE
            / (sum(weight) OVER () - coalesce(sum(weight) OVER clamped, 0)) AS level
-    FROM sources WINDOW clamped AS (ORDER BY source_size / weight, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    FROM sources
+    WINDOW clamped AS (ORDER BY source_size / weight, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
 FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
@@ -105,4 +106,4 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class among those that share 80 percent of their word pairs."""
     scheme = minhash.MinHash(shingle_words=2)
-    return minhash.near_duplicate_classes(Corpus(spark, data_dir).documents(), scheme).drop("text_hash")
+    return minhash.near_duplicate_classes(Corpus(spark, data_dir).documents(), scheme).drop("n_rows", "text_hash")

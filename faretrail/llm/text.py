@@ -14,7 +14,8 @@ CHUNK_BYTES = 1 << 21
 BLANK, WORD, MARK = range(3)
 _BLANK_OR_WORD = bytes(BLANK if bytes([byte]).isspace() else WORD for byte in range(256))
 _BLANK_WORD_OR_MARK = bytes(
-    MARK if kind == WORD and byte < 128 and not chr(byte).isalnum() else kind for byte, kind in enumerate(_BLANK_OR_WORD)
+    MARK if kind == WORD and byte < 128 and not chr(byte).isalnum() else kind
+    for byte, kind in enumerate(_BLANK_OR_WORD)
 )
 # The UTF-8 forms of the blocks of punctuation and symbols: first byte, range of the second byte, length.
 _MARK_BLOCKS = ((0xC2, 0x80, 0xBF, 2), (0xE2, 0x80, 0xAF, 3), (0xE3, 0x80, 0x80, 3), (0xF0, 0x9F, 0x9F, 4))

@@ -139,7 +139,8 @@ def _write_shard(folder: str, layout: ShardFormat, tokenizer: str, documents: Ba
             counts["n_sequences"] += len(batch)
             counts["n_tokens"] += batch["attention_mask"].values.true_count
             counts["n_docs"] += len(batch["doc_ids"].values)
-    yield pa.RecordBatch.from_pylist([{"shard": shard, "file": file, "batch_sequences": layout.batch_sequences} | counts])
+    entry = {"shard": shard, "file": file, "batch_sequences": layout.batch_sequences}
+    yield pa.RecordBatch.from_pylist([entry | counts])
 
 
 def _sequence_batches(documents: Batches, layout: ShardFormat, tokenizer: str) -> Batches:

@@ -62,7 +62,7 @@ class ToxicityModel:
 
         def assess(texts: pa.Array) -> pa.StructArray:
             matched = self.match(texts)
-            return pa.StructArray.from_arrays([self.scores(matched), matched.field("n_clauses")], ["score", "n_clauses"])
+            return pc.make_struct(self.scores(matched), matched.field("n_clauses"), field_names=["score", "n_clauses"])
 
         return per_text(assess, "score double, n_clauses long")
 
@@ -108,7 +108,9 @@ class ToxicityModel:
         return symbols, strengths
 
 
-def train_toxicity_model(documents: DataFrame, labels: DataFrame, bound: SampleBound = TOXICITY_SAMPLE) -> ToxicityModel:
+def train_toxicity_model(
+    documents: DataFrame, labels: DataFrame, bound: SampleBound = TOXICITY_SAMPLE
+) -> ToxicityModel:
     """Learn from a sample, within ``bound``, of the documents whose ``toxic`` in ``labels`` is 0 or 1.
 
     The model holds only words of that sample. Without labelled documents the defaults stay.

@@ -59,7 +59,7 @@ class SortedProjections:
 
 
 def near_duplicate_vectors(embeddings: DataFrame, scheme: SortedProjections = SortedProjections()) -> DataFrame:
-    """One row per ``vec_id``: its direct links, ``n_links``, the lowest id they lead to, ``component_id``, and ``kept``.
+    """One row per ``vec_id``: its direct ``n_links``, the lowest id they lead to, ``component_id``, and ``kept``.
 
     Cosines are computed in double precision. A vector that is null, empty or zero, or has a null or non-finite
     component, links with nothing, and neither do vectors of different lengths. Equal vectors link. Rows that
@@ -88,7 +88,8 @@ def near_duplicate_vectors(embeddings: DataFrame, scheme: SortedProjections = So
         return materialize(
             lookup(vectors.drop("vector").dropna(), linked, "digest", "class", heat="copies", spread_by="id")
             .unionByName(vectors.select("id").where("digest IS NULL"), allowMissingColumns=True)
-            .selectExpr("id AS vec_id", "coalesce(class.n_links, 0) AS n_links", "least(class.root, id) AS component_id")
+            .selectExpr("id AS vec_id", "class.n_links", "least(class.root, id) AS component_id")
+            .fillna({"n_links": 0})
             .withColumn("kept", F.expr("vec_id = component_id"))
         )
 

@@ -17,6 +17,7 @@ ODD_TEXTS = [None, "", " \t\n", "one", "Ünï çödé 日本語 🙂 x  y", "
 CLASHING = """
     id size draw plan mix own_size own_plan hot_key hot_entry any_key any_entry kept kept_id kept_hash text_hash
     spans own_row own_entities term_row own_terms row label example tile length n_tokens copies slice score a.b
+    filter_word filter_bits n_rows
 """.split()
 
 

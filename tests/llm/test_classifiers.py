@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import Column, DataFrame
 
 from faretrail.llm import grammar, queries
 from faretrail.llm.corpus import Corpus
@@ -36,7 +37,7 @@ def test_held_out_labels_are_predicted(spark, query, label, threshold, least_f1)
     assert len(scores) == Corpus(spark, folder).documents().count() and scores.score.between(0, 1).all()
     assert list(scores.held_out) == [zlib.crc32(str(key).encode()) % 5 == 0 for key in scores.doc_id]
     assert list(scores.predicted) == list(scores.score >= threshold)
-    assert not {row.doc_id for row in Corpus(spark, folder).training_labels().collect()} & set(scores.doc_id[scores.held_out])
+    assert not Corpus(spark, folder).training_labels().toPandas().doc_id.isin(scores.doc_id[scores.held_out]).any()
     test = scores[scores.held_out].merge(pd.read_parquet(f"{folder}/labels.parquet"))
     for side in (0, 1):
         found, real = test.predicted == side, test[label] == side
@@ -94,7 +95,8 @@ def test_both_models_learn_from_texts_alone_and_score_odd_ones(spark):
 
     long = "\n".join(prose() for _ in range(3000))
     texts = [prose(), "NEW!! JUNK!! HERE!! TOO!!", prose("grumbnew. You grumbest"), long, *ODD_TEXTS]
-    scored = with_clashing_columns(documents(spark, texts)).select(quality.score(), toxicity.assess()["score"]).collect()
+    unseen = with_clashing_columns(documents(spark, texts))
+    scored = unseen.select(quality.score(), toxicity.assess()["score"]).collect()
     good, junk, insulting, lengthy, null, empty = scored[:6]
     assert toxicity.stems == ["grumb"]
     assert min(good[0], lengthy[0]) > 0.7 > 0.3 > junk[0] and insulting[1] > 0.5 > max(good[1], junk[1], lengthy[1])
@@ -104,11 +106,14 @@ def test_both_models_learn_from_texts_alone_and_score_odd_ones(spark):
 def test_models_without_examples_or_with_one_class_are_defined(spark):
     nothing, docs = documents(spark, []), documents(spark, ["plain words", "you idiot"])
     unlabelled, one_class = literal_frame(spark, [], LABELS), literal_frame(spark, [(0, 1, 1), (1, 1, 1)], LABELS)
-    scores = train_quality_model(nothing, unlabelled).score(), train_toxicity_model(nothing, unlabelled).assess()["score"]
-    assert [(quality, toxic > 0.5) for quality, toxic in docs.select(*scores).collect()] == [(0.5, False), (0.5, True)]
-    assert nothing.select(*scores).isEmpty()
-    scores = train_quality_model(docs, one_class).score(), train_toxicity_model(docs, one_class).assess()["score"]
-    assert all(quality > 0.5 and 0 < toxic < 1 for quality, toxic in docs.select(*scores).collect())
+
+    def scores(*examples: DataFrame) -> list[Column]:
+        return [train_quality_model(*examples).score(), train_toxicity_model(*examples).assess()["score"]]
+
+    untrained = scores(nothing, unlabelled)
+    assert [(good, toxic > 0.5) for good, toxic in docs.select(untrained).collect()] == [(0.5, False), (0.5, True)]
+    assert nothing.select(untrained).isEmpty()
+    assert all(good > 0.5 and 0 < toxic < 1 for good, toxic in docs.select(scores(docs, one_class)).collect())
 
 
 def test_the_composed_grammar_finds_the_best_head_of_every_short_clause():

@@ -64,6 +64,13 @@ def test_a_lookup_answers_hot_cold_null_and_missing_keys(scattered, monkeypatch)
     assert_rows(found.select("id", "entry.n"), enumerate([20] * 20 + [1, 2, None]))
 
 
+def test_sifting_suspects_every_key_even_with_a_crowded_filter(spark, monkeypatch):
+    monkeypatch.setattr(frames, "FILTER_WORDS", 2)
+    keys = spark.range(0, 300, 5).selectExpr("int(id) AS id")
+    suspects, others = ({row.id for row in part.collect()} for part in frames.sift(spark.range(300), keys, "id"))
+    assert set(range(0, 300, 5)) < suspects and others and suspects ^ others == set(range(300))
+
+
 def test_each_visitor_meets_each_host_of_its_group_in_one_small_tile(scattered):
     rows = [(number, number % 3 == 0, "crowd") for number in range(90)] + [(100, True, "no host")]
     rows = literal_frame(scattered, rows, "id long, visitor boolean, name string")

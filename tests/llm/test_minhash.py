@@ -54,7 +54,7 @@ def awkward_texts() -> dict[int, str | None]:
 def test_classes_equal_those_of_comparing_every_pair(scattered):
     texts = awkward_texts()
     found = near_duplicate_classes(documents(scattered, texts.items()), MinHash(shingle_words=2, block_docs=30))
-    assert_rows(found.drop("text_hash"), expected_classes(texts, 2))
+    assert_rows(found.drop("n_rows", "text_hash"), expected_classes(texts, 2))
 
 
 def test_the_sample_corpus_has_the_classes_of_comparing_every_pair(spark):

@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from faretrail.llm.encoding import token_count
-from faretrail.llm.packing import best_fit, pack_documents, training_costs
+from faretrail.llm.encoding import token_count, token_ids
+from faretrail.llm.packing import best_fit, fill_sequences, pack_documents, training_costs
 from faretrail.runtime import literal_frame
 from tests.llm.builders import documents, with_clashing_columns
 from tests.support import assert_rows
@@ -50,6 +50,14 @@ def test_every_token_has_one_place_whatever_the_partitioning(scattered):
     assert_rows(pack_documents(rows.repartition(5), F.col("n"), costs, pieces_per_group=100), placed)
 
 
+def test_sequences_are_filled_with_the_ids_of_their_pieces(spark):
+    docs = documents(spark, [(1, "a b c d e f g h i j k"), (None, "x y"), (None, "x y"), (3, None)])
+    ids = dict(docs.select("doc_id", token_ids()).collect())
+    filled = fill_sequences(pack_documents(docs, token_count(), {8: 1}), docs, token_ids(), pad_id=-1)
+    expected = [(ids[1][:8], [1], [8]), (ids[1][8:] + ids[None] * 2 + [-1], [1, None, None], [3, 2, 2])]
+    assert_rows(filled.drop("sequence_id"), expected)
+
+
 def test_texts_without_tokens_need_no_room(spark):
     assert pack_documents(documents(spark, [None, ""]), token_count()).isEmpty()
     assert pack_documents(documents(spark, []), token_count()).isEmpty()

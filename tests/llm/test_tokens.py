@@ -59,7 +59,7 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
 
 
 def test_shards_give_back_every_document_and_any_sequence(scattered, plain, tmp_path):
-    rows = [(None, "no id"), *((3 * at - 20, text) for at, text in enumerate(TEXTS)), (2**62, "twice"), (2**62, "twice")]
+    rows = [(None, "no id"), *((3 * at - 20, text) for at, text in enumerate(TEXTS)), *[(2**62, "twice")] * 2]
     folder, layout = str(tmp_path / "a b"), ShardFormat(end_id=2, pad_id=9, sequence_length=16, batch_sequences=4)
     manifest = write_token_shards(with_clashing_columns(documents(scattered, rows[::-1])), folder, layout).collect()
     ids = [[*plain(text), 2] for _, text in rows]
