@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.llm.frames import lookup, unused_name, workspace
-from faretrail.operators.slicing import SLICE, slice_count, with_running
-from faretrail.runtime import literal_frame, materialize
+from faretrail.operators.slicing import SLICE, with_running
+from faretrail.runtime import literal_frame, materialize, parallelism
 
 # Takes one row per ``source`` with its ``source_size``, and adds ``weight``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -148,7 +148,7 @@ def _draw(sized: DataFrame, plan: DataFrame, overshoot: float) -> DataFrame:
 
     The last one may exceed the quota by the share ``overshoot`` of its size.
     """
-    slice_bits = slice_count(sized.sparkSession).bit_length()
+    slice_bits = parallelism(sized.sparkSession).bit_length()
     candidates = (
         lookup(sized, plan, "source", "plan", heat="n_docs", spread_by="draw")
         .select("source", "size", "draw", "plan.*")
