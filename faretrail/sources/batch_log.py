@@ -18,7 +18,7 @@ SEGMENTS_PER_MERGE = 16
 class BatchLog:
     """Rows written in numbered batches. ``merge`` must give the same result however they are grouped or ordered.
 
-    A segment is a partition named after the batches that it covers. It counts only once it is sealed, and stops
+    A segment is a partition that covers a run of batches. It counts only once it is sealed, and it stops
     counting once a wider one is, so a crash at any point loses and doubles nothing. With ``sort_by``, filters on
     those columns skip the files that cannot match.
     """
@@ -59,7 +59,7 @@ class BatchLog:
         return self._read(earlier), self._read([range(batch_id, batch_id + 1)])
 
     def _segments(self) -> list[range]:
-        return [range(*map(int, name.split("-"))) for name in self.table.sealed()]
+        return [range(*map(int, label.split("-"))) for label in self.table.seals()]
 
     def _live(self) -> list[range]:
         live = []
@@ -69,21 +69,28 @@ class BatchLog:
         return live
 
     def _read(self, segments: list[range]) -> DataFrame:
-        names = {_name(segment) for segment in segments}
-        if not names <= self.table.partitions():
+        slots = {_slot(segment) for segment in segments}
+        # Batches are written by other sessions, whose files this one does not notice by itself.
+        if slots <= self.table.partitions():
+            self.table.spark.catalog.refreshTable(self.table.full_name)
+        else:
             self.table.refresh()
-        return self.table.read(names).drop("segment")
+        return self.table.read(slots).drop("segment")
 
     def _write(self, segment: range, rows: DataFrame) -> None:
-        self.table.fill_partition(_name(segment), rows)
-        self.table.seal(_name(segment))
+        if _slot(segment) in self.table.partitions():
+            self.table.drop_partition(_slot(segment))
+        self.table.fill_partition(_slot(segment), rows)
+        self.table.seal(_slot(segment), f"{segment.start}-{segment.stop}")
 
     def _compact(self, run: range) -> None:
         if run not in self._segments():
             self._write(run, self.merge(self._read([segment for segment in self._live() if segment.start in run])))
         for segment in set(self._segments()) - set(self._live()):
-            self.table.drop_partition(_name(segment))
+            self.table.drop_partition(_slot(segment))
 
 
-def _name(segment: range) -> str:
-    return f"{segment.start}-{segment.stop}"
+def _slot(segment: range) -> str:
+    """A segment's partition. Those that are merged away take turns with a few names, so no empty folders pile up."""
+    number = segment.start // len(segment)
+    return f"{len(segment)}x{number if len(segment) == SEGMENTS_PER_MERGE**2 else number % SEGMENTS_PER_MERGE}"

@@ -164,14 +164,14 @@ class Table:
         versions = collect_at_most(listed, MAX_PARTITIONS, "partitions")
         return {_partition_value(name): version for name, version in versions}
 
-    def seal(self, value: str) -> None:
-        """Mark the partition ``value``, a plain name, as completely written. Replacing it removes the mark."""
+    def seal(self, value: str, label: str) -> None:
+        """Mark the partition ``value`` as completely written. Both names are plain; new rows remove the mark."""
         self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS PARTITION ({self.partition_by} = '{value}')")
-        self._mark(f"{self.location}/{self.partition_by}={value}/_sealed")
+        self._mark(f"{self.location}/{self.partition_by}={value}/_sealed_{label}")
 
-    def sealed(self) -> set[str]:
-        """The partitions that are marked as completely written."""
-        return {_partition_value(mark.getParent().getName()) for mark in self._marks(self.location, "*/_sealed")}
+    def seals(self) -> set[str]:
+        """The labels of the partitions that are marked as completely written."""
+        return {mark.getName().removeprefix("_sealed_") for mark in self._marks(self.location, "*/_sealed_*")}
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -201,8 +201,6 @@ class Table:
         placed = self._in_catalog_order(rows.withColumn(self.partition_by, F.lit(value)))
         placed = placed.sortWithinPartitions(self.partition_by, *self.sort_by)
         placed.write.insertInto(self.full_name, overwrite=True)
-        # A stream's batches belong to a session of their own, whose writes this one would not notice.
-        self.spark.catalog.refreshTable(self.full_name)
 
     def drop_partition(self, value: str) -> None:
         """Drop the partition ``value``, a plain name, with its rows."""

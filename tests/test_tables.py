@@ -79,7 +79,7 @@ def test_a_batch_log_counts_each_batch_once_through_replays_compactions_and_cras
         log.append(batch_id, rows)
         log.append(batch_id, rows)
     assert log.read().first().n == 11111
-    assert log.table.partitions() == {"0-4", "4-5"} and len(list((tmp_path / "later").rglob("*.parquet"))) == 2
+    assert log.table.partitions() == {"4x0", "1x0"} and len(list((tmp_path / "later").rglob("*.parquet"))) == 2
 
 
 def test_a_work_area_removes_its_own_tables_and_no_others(spark):
