@@ -117,11 +117,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, into: str, heat: str, sp
 def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without a shuffle, into those whose whole number ``key`` may be in ``keys`` and the rest.
 
-    The keys are broadcast as a bit set of at most ``FILTER_WORDS`` longs. The fuller it is, the more rows are
-    suspected in vain, so an exact join must follow.
+    The stored ``keys`` are broadcast as a bit set with 32 bits for each, but of at most ``FILTER_WORDS`` longs.
+    The fuller it is, the more rows are suspected in vain, so an exact join must follow.
     """
+    size = min(keys.count() // 2 + 1, FILTER_WORDS)
     hashed = F.xxhash64(F.col(key).cast("long"))
-    word, bit = F.pmod(F.shiftright(hashed, 6), FILTER_WORDS), F.pmod(hashed, 64).cast("int")
+    word, bit = F.pmod(F.shiftright(hashed, 6), size), F.pmod(hashed, 64).cast("int")
     word_name, bits_name = unused_name(rows, "filter_word"), unused_name(rows, "filter_bits")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
     words = F.broadcast(keys.groupBy(word.alias(word_name)).agg(bits.alias(bits_name)))
