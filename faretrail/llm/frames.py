@@ -22,6 +22,9 @@ Batches = Iterator[pa.RecordBatch]
 HOT_KEYS = 2048
 FILTER_WORDS = 1 << 21
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """The text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -60,18 +63,41 @@ def _ship_library(context: SparkContext) -> None:
     context.addPyFile(path.toUri().toString())
 
 
+def _prepare_python_tasks(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has its own limit, keep Arrow batches small.
+
+    A batch is copied several times outside the JVM's heap, and by default it may hold a task's whole input.
+    """
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(4 * CHUNK_BYTES))
+
+
+def _release_memory() -> None:
+    """Arrow and numpy each keep the memory that they have freed, and a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    _ship_library(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(function, schema)
+    _prepare_python_tasks(rows.sparkSession)
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(task, schema)
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
     """A column computed from ``text`` by a function that takes a chunk of whole texts, none of them null."""
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare_python_tasks(SparkSession.active())
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in chunks(texts, chunk_bytes)])
+        results = pa.concat_arrays([function(texts[part]) for part in chunks(texts, chunk_bytes)])
+        _release_memory()
+        return results
 
     return F.arrow_udf(in_chunks, result_type)(whole_text())
 
@@ -84,11 +110,7 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[WorkArea]:
     """Scratch tables for a job of many steps. Once a step's table is written, its shuffle files go at once."""
-    settings = {
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
-    }
-    with session_settings(spark, settings), WorkArea(spark) as area:
+    with session_settings(spark, _PROMPT_CLEANUP), WorkArea(spark) as area:
         yield area
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from faretrail.llm.frames import per_text, workspace
+from faretrail.llm.frames import Batches, map_batches, per_text, workspace
 from faretrail.llm.text import MARK, Tokens, distinct_pairs, lists_by_owner
 from faretrail.llm.training import SampleBound, calibrate, labelled_sample, sigmoid
 
@@ -153,17 +153,32 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit on a sample, within ``bound``, of the documents that have a ``quality`` of 0 or 1 in ``labels``.
 
-    Executors extract the features, and only those of the sample are collected. Without labelled documents every
-    text scores 0.5; with one class only, every text leans to it.
+    Features are extracted in parallel, and the descent over the sample is one task. Without labelled documents
+    every text scores 0.5; with one class only, every text leans to it.
     """
 
     def features(texts: pa.Array) -> pa.Array:
         owners, found = ngram_indicators(texts)
         return lists_by_owner(owners, found.astype(np.int32), len(texts))
 
+    def fit(batches: Batches) -> Batches:
+        examples, good = [], []
+        for batch in batches:
+            examples += [found.values.to_numpy() for found in batch["features"]]
+            good += batch["label"].to_pylist()
+        model = fit_calibrated(examples, np.array(good, bool), method)
+        fitted = {"ratios": model.ratios.tobytes(), "weights": model.weights.tobytes(), "bias": model.bias}
+        yield pa.RecordBatch.from_pylist([fitted])
+
     with workspace(documents.sparkSession) as area:
-        sample = labelled_sample(documents, labels, "quality", bound, area)
-        table = sample.select("example", "label", per_text(features, "array<int>", _CHUNK_BYTES).alias("all")).toArrow()
-    examples = [found.values.to_numpy() for found in table["all"]]
-    order = np.argsort(table["example"].to_numpy())
-    return fit_calibrated([examples[index] for index in order], table["label"].to_numpy().astype(bool)[order], method)
+        sample = (
+            labelled_sample(documents, labels, "quality", bound, area)
+            .select("example", "label", per_text(features, "array<int>", _CHUNK_BYTES).alias("features"))
+            .repartition(1)
+            .sortWithinPartitions("example")
+        )
+        models = map_batches(sample, fit, "ratios binary, weights binary, bias double").collect()
+    if not models:
+        return method.fit([], np.zeros(0, bool))
+    ratios, weights, bias = models[0]
+    return QualityModel(np.frombuffer(ratios, "f4"), np.frombuffer(weights, "f4"), bias)
