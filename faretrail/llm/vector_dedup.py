@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by sorted projection passes (Charikar, 2002).
 
 Each pass gives every vector a key of concatenated random-hyperplane bits, sorts all vectors by it, and compares
-each with the next few by exact cosine. Similar vectors share long prefixes, so in some pass they lie close. The
-verified links of all passes are joined into classes. A sort splits even a crowd of near copies evenly over tasks.
+each with the next few. Similar vectors share long prefixes, so in some pass they lie close. The verified links
+of all passes are joined into classes. A sort splits even a crowd of near copies evenly over tasks. Vectors are
+sorted in half precision, and the few pairs that this leaves in doubt are verified in double precision.
 
 A window sees only part of a large class, so the links within each class are then counted exactly, without
 listing them: members near the class's centre are all linked by the triangle inequality, and only those on its
@@ -16,19 +17,26 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.llm.frames import Batches, lookup, map_batches, map_tiles, with_tiles, workspace
-from faretrail.llm.graph import class_roots, link_batch
+from faretrail.llm.graph import class_roots, spanning_stars
+from faretrail.llm.text import raw_bytes
+from faretrail.operators.slicing import rows_before
 from faretrail.runtime import WorkArea, materialize
 
 KEY_BITS = 62
 PASSES_PER_JOB = 8
+# Rounding two unit vectors to half precision moves their product by about half of this at most.
+ROUNDING = 2.0**-9
 
-_KEYED = "pass long, dimensions int, key long, id long, vector array<double>"
+_KEYED = "pass long, dimensions int, key long, id long, vector binary"
+_SCANNED = f"{_KEYED}, task long, place long, neighbour long, sure boolean"
+_SCAN_COLUMNS = pa.schema({"task": pa.int64(), "place": pa.int64(), "neighbour": pa.int64(), "sure": pa.bool_()})
 _ORDER = ("pass", "dimensions", "key", "id")
 _ROWS_PER_PRODUCT = 256
 
@@ -118,12 +126,37 @@ def _window_links(originals: DataFrame, scheme: SortedProjections, area: WorkAre
         add_keys = functools.partial(_add_keys, scheme.seed, passes[first : first + PASSES_PER_JOB])
         keyed = map_batches(originals.select("id", "vector"), add_keys, _KEYED)
         ordered = keyed.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-        found.append(area.materialize(map_batches(ordered, scan, f"{_KEYED}, neighbour long")))
+        found.append(area.materialize(map_batches(ordered, scan, _SCANNED)).withColumn("job", F.lit(first)))
     found = functools.reduce(DataFrame.union, found)
-    # Windows that span two tasks are covered by a second scan, of the rows at the ends of each task.
-    ends = found.where("neighbour IS NULL").drop("neighbour").repartition("pass").sortWithinPartitions(*_ORDER)
-    found = found.union(map_batches(ends, scan, f"{_KEYED}, neighbour long"))
-    return area.materialize(found.selectExpr("id AS node", "neighbour").dropna().distinct())
+    found = found.drop("job").union(area.materialize(map_batches(_seams(found, scheme.window), scan, _SCANNED)))
+    verified = (
+        found.where("NOT sure")
+        .select("id", "neighbour")
+        .distinct()
+        .join(originals.select("id", "vector"), "id")
+        .join(originals.selectExpr("id AS neighbour", "vector AS other"), "neighbour")
+        .where(_dot(F.col("vector"), F.col("other")) >= scheme.threshold)
+    )
+    links = found.where("sure").select("id", "neighbour").union(verified.select("id", "neighbour"))
+    return area.materialize(links.withColumnRenamed("id", "node"))
+
+
+def _seams(scanned: DataFrame, window: int) -> DataFrame:
+    """The rows at the ends of the tasks, in overlapping runs that hold every window which spans tasks."""
+    ends = scanned.where("place IS NOT NULL")
+    offsets = (
+        ends.groupBy("job", "task")
+        .agg(F.expr("max(place) + 1 AS size"))
+        .withColumn("before", F.coalesce(F.sum("size").over(rows_before(["job"], ["task"])), F.lit(0)))
+    )
+    runs = f"sequence((before + place) div {2 * window}, (before + place + {window}) div {2 * window})"
+    return (
+        ends.join(offsets, ["job", "task"])
+        .withColumn("run", F.explode(F.expr(runs)))
+        .repartition("job", "run")
+        .sortWithinPartitions("job", "run", *_ORDER)
+        .select(*_ORDER, "vector")
+    )
 
 
 def _add_keys(seed: int, passes: range, batches: Batches) -> Batches:
@@ -131,39 +164,55 @@ def _add_keys(seed: int, passes: range, batches: Batches) -> Batches:
         lengths = batch["vector"].value_lengths().to_numpy()
         for dimensions in np.unique(lengths):
             rows = batch.filter(lengths == dimensions)
+            vectors = _matrix(rows["vector"])
+            rounded = pa.array(map(bytes, vectors.astype(np.float16)), pa.binary())
             for number in passes:
                 planes = np.random.default_rng([seed, number]).standard_normal((dimensions, KEY_BITS))
-                keys = (_matrix(rows["vector"]) @ planes > 0) @ (1 << np.arange(KEY_BITS))
-                columns = [np.full(len(rows), number), np.full(len(rows), dimensions), keys, rows["id"], rows["vector"]]
+                keys = (vectors @ planes > 0) @ (1 << np.arange(KEY_BITS))
+                columns = [np.full(len(rows), number), np.full(len(rows), dimensions), keys, rows["id"], rounded]
                 yield pa.record_batch(columns, names=[*_ORDER, "vector"])
 
 
 def _scan_windows(scheme: SortedProjections, batches: Batches) -> Batches:
-    """Links as rows with ``id`` and ``neighbour`` only, then the task's first and last rows without a neighbour."""
-    ends = None
+    """Pairs, as ``id``, ``neighbour`` and ``sure``; then the task's first and last rows, with their ``place``."""
+    ends, seen = None, 0
     for batch in batches:
+        schema = pa.unify_schemas([batch.schema, _SCAN_COLUMNS])
+        batch, seen = batch.append_column("place", pa.array(seen + np.arange(len(batch)))), seen + len(batch)
         ends = batch[:0] if ends is None else ends
         rows = pa.concat_batches([ends[-scheme.window :], batch])
         changes = np.diff(rows["pass"].to_numpy()) | np.diff(rows["dimensions"].to_numpy())
-        runs = pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(rows)])
-        links = link_batch([link for start, stop in runs for link in _close_pairs(rows[start:stop], scheme)])
-        blank = {field.name: pa.nulls(len(links), field.type) for field in batch.schema}
-        yield pa.record_batch(blank | {"id": links["node"], "neighbour": links["neighbour"]})
+        for start, stop in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(rows)]):
+            left, right, sure = _close_pairs(rows[start:stop], scheme)
+            nodes, roots = spanning_stars(left[sure], right[sure])
+            left, right = np.concatenate([nodes, left[~sure]]), np.concatenate([roots, right[~sure]])
+            yield _padded(schema, {"id": left, "neighbour": right, "sure": np.arange(len(left)) < len(nodes)})
         ends = pa.concat_batches([ends, batch])
         ends = pa.concat_batches([ends[: scheme.window], ends[max(scheme.window, len(ends) - scheme.window) :]])
     if ends is not None:
-        yield ends.append_column("neighbour", pa.nulls(len(ends), pa.int64()))
+        task = np.full(len(ends), TaskContext.get().partitionId())
+        yield _padded(schema, dict(zip(ends.column_names, ends.columns), task=task))
+
+
+def _padded(schema: pa.Schema, columns: dict) -> pa.RecordBatch:
+    """A batch in which the columns that are not given are null."""
+    count = len(columns["id"])
+    return pa.record_batch({field.name: columns.get(field.name, pa.nulls(count, field.type)) for field in schema})
 
 
-def _close_pairs(rows: pa.RecordBatch, scheme: SortedProjections) -> list[tuple[np.ndarray, np.ndarray]]:
-    ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"])
+def _close_pairs(rows: pa.RecordBatch, scheme: SortedProjections) -> tuple[np.ndarray, ...]:
+    """The two ids of each pair in a window that may link, and whether it surely does."""
+    ids = rows["id"].to_numpy()
+    vectors = raw_bytes(rows["vector"])[0].view(np.float16).reshape(len(rows), -1).astype(float)
     pairs = []
     for start in range(0, len(rows), _ROWS_PER_PRODUCT):
         stop = start + _ROWS_PER_PRODUCT
-        left, right = np.nonzero(vectors[start:stop] @ vectors[start : stop + scheme.window].T >= scheme.threshold)
+        cosines = vectors[start:stop] @ vectors[start : stop + scheme.window].T
+        left, right = np.nonzero(cosines >= scheme.threshold - ROUNDING)
         in_window = (left < right) & (right <= left + scheme.window)
-        pairs.append((ids[start + left[in_window]], ids[start + right[in_window]]))
-    return pairs
+        left, right = left[in_window], right[in_window]
+        pairs.append((ids[start + left], ids[start + right], cosines[left, right] >= scheme.threshold + ROUNDING))
+    return tuple(map(np.concatenate, zip(*pairs)))
 
 
 def _members(originals: DataFrame, roots: DataFrame, scheme: SortedProjections, area: WorkArea) -> DataFrame:
