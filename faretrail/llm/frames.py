@@ -107,11 +107,22 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
     return (batch[part] for batch in batches for part in chunks(batch["text"], chunk_bytes))
 
 
+def _collect_garbage(spark: SparkSession) -> None:
+    """Ask each executor for one garbage collection; a local session has none.
+
+    A JVM whose heap has room to spare keeps what earlier steps used, native buffers included, so over several
+    operators an executor's memory only grows.
+    """
+    if executors := spark._jsc.sc().getExecutorMemoryStatus().size() - 1:
+        spark.range(executors, numPartitions=executors).selectExpr("reflect('java.lang.System', 'gc')").collect()
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[WorkArea]:
     """Scratch tables for a job of many steps. Once a step's table is written, its shuffle files go at once."""
     with session_settings(spark, _PROMPT_CLEANUP), WorkArea(spark) as area:
         yield area
+    _collect_garbage(spark)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, into: str, heat: str, spread_by: str) -> DataFrame:
