@@ -3,20 +3,23 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.llm.frames import lookup, unused_name, workspace
+from faretrail.llm.frames import Batches, lookup, map_batches, unused_name, workspace
 from faretrail.operators.slicing import SLICE, with_running
-from faretrail.runtime import literal_frame, materialize, parallelism
+from faretrail.runtime import literal_frame, materialize
 
 # Takes one row per ``source`` with its ``source_size``, and adds ``weight``.
 Weighting = Callable[[DataFrame], DataFrame]
 
-# A source needs no further draw once it lacks less than this share of its target.
-TOLERANCE = 0.002
+# Documents are drawn in lots: runs of their source's random order, each this share of all that precedes it.
+# Small and large fractions are thus met equally well, and no source has more than 37 / RESOLUTION lots.
+RESOLUTION = 0.001
 
-_UNFILLED = f"quota > {TOLERANCE} * target"
+_PLAN = "n_docs long, source_size long, target double, epochs long, turns array<long>"
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -68,20 +71,21 @@ def with_repetitions(documents: DataFrame, recipe: Recipe, size: Column | None =
     The sources share the budget by weight. One that would exceed ``max_epochs`` times its size is clamped there,
     and the others share the excess by weight, until all are feasible. Each document is then taken once for each
     whole epoch of its source, and a seeded random choice of documents once more, so that their sizes add up to
-    the fraction that is left. ``size`` defaults to :func:`word_count`.
+    the fraction that is left; see :func:`choose_lots`. ``size`` defaults to :func:`word_count`.
 
     The null source is a source. A null size is 0, and a source of size 0, or whose weight is null or not
     positive, gets nothing. If all sources are clamped the mix stays below the budget. Repeated rows count each
     time and are drawn together. No documents give no rows.
 
-    The plan is made from sizes alone and has one row per source; texts move only if that is too large to broadcast.
+    The plan is made in one pass that sums the sizes by lot, and has one row per source. Texts move only if that is
+    too large to broadcast.
     """
     size = F.greatest(word_count() if size is None else size.cast("long"), F.lit(0))
-    draw = F.xxhash64(F.lit(recipe.seed), "doc_id")
-    plan = _plan(documents.select("source", size.alias("size"), draw.alias("draw")), recipe)
+    lot = _lot(recipe.seed)
+    plan = _plan(documents.select("source", size.alias("size"), lot.alias("lot")), recipe)
     size_name, entry_name = unused_name(documents, "own_size"), unused_name(documents, "own_plan")
     own_size, entry = F.col(size_name), F.col(entry_name)
-    copies = entry["epochs"] + _is_drawn(entry["draws"], own_size, draw).cast("long")
+    copies = entry["epochs"] + F.size(F.filter(entry["turns"], lambda turn: turn <= lot)) % 2
     totals = [entry[name].alias(name) for name in ("source_size", "target")]
     return (
         lookup(documents.withColumn(size_name, size), plan, "source", entry_name, heat="n_docs", spread_by="doc_id")
@@ -97,30 +101,53 @@ def mix_sources(documents: DataFrame, recipe: Recipe, size: Column | None = None
     return with_repetitions(documents, recipe, size, name).withColumn(name, repeats).drop(name)
 
 
+def choose_lots(sizes: Sequence[int], quota: float) -> np.ndarray:
+    """Which of the lots, given in random order, to take so that their sizes come close to ``quota``.
+
+    Taking each lot that still fits, from the front, ends at or below the quota. Leaving out each lot that can
+    still be spared, from the back, ends at or above it. The nearer of the two wins, the lower in a tie, so a
+    long document that blocks one way does not spoil the result.
+    """
+    taken, lacking = _first_fit(sizes, quota)
+    spared, excess = _first_fit(sizes[::-1], sum(sizes) - quota)
+    return taken if lacking <= excess else ~spared[::-1]
+
+
+def _first_fit(sizes: Sequence[int], room: float) -> tuple[np.ndarray, float]:
+    fits = np.zeros(len(sizes), bool)
+    for index, size in enumerate(sizes):
+        if size <= room and room > 0:
+            fits[index], room = True, room - size
+    return fits, room
+
+
+def _lot(seed: int) -> Column:
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11)
+    return F.floor(F.log1p(place) / RESOLUTION)
+
+
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its target, its whole ``epochs``, and the ``draws`` that tell who is taken once more."""
+    """Per source: its target, its whole ``epochs``, and the ``turns`` that tell who is taken once more."""
     with workspace(sized.sparkSession) as area:
-        sized = area.materialize(sized)
-        sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+        lots = sized.groupBy("source", "lot").agg(F.sum("size").alias("size"), F.count("*").alias("n_docs"))
+        sources = area.materialize(
+            lots.groupBy("source").agg(
+                F.sum("size").alias("source_size"),
+                F.sum("n_docs").alias("n_docs"),
+                F.sort_array(F.collect_list(F.struct("lot", "size"))).alias("lots"),
+            )
+        )
         sources = area.materialize(
             recipe.weights(sources).withColumns(
                 {"weight": F.greatest("weight", F.lit(0.0)), "cap": F.col("source_size") * float(recipe.max_epochs)}
             )
         )
-        plan = area.materialize(
+        targets = (
             sources.withColumn("target", F.least("cap", F.col("weight") * _water_level(sources, recipe.budget)))
             .withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
-            .withColumn("quota", F.expr("target - epochs * source_size"))
-            .withColumn("draws", F.array().cast("array<struct<largest: double, cutoff: long>>"))
-            .withColumn("advancing", F.lit(True))
+            .select("source", "n_docs", "source_size", "target", "epochs", "lots")
         )
-        # One draw fills a large source. In a small one a long document can end it early, so more follow among
-        # the documents that still fit, and a last one that may round up.
-        while not plan.where(f"advancing AND {_UNFILLED}").isEmpty():
-            plan = area.materialize(_draw(sized, plan, overshoot=0.0))
-        if not plan.where(_UNFILLED).isEmpty():
-            plan = _draw(sized, plan, overshoot=0.5)
-        return materialize(plan.select("source", "n_docs", "source_size", "target", "epochs", "draws"))
+        return materialize(map_batches(targets, _draw, f"source {dict(targets.dtypes)['source']}, {_PLAN}"))
 
 
 def _water_level(sources: DataFrame, budget: float | None) -> float:
@@ -139,35 +166,12 @@ def _water_level(sources: DataFrame, budget: float | None) -> float:
         level, known = max(level, ((all_sizes if budget is None else budget) - taken) / free_weight), count
 
 
-def _is_drawn(draws: Column, size: Column, draw: Column) -> Column:
-    return F.exists(draws, lambda rule: (size <= rule["largest"]) & (draw <= rule["cutoff"]))
-
-
-def _draw(sized: DataFrame, plan: DataFrame, overshoot: float) -> DataFrame:
-    """Take further documents in their random order while the quota lasts.
-
-    The last one may exceed the quota by the share ``overshoot`` of its size.
-    """
-    slice_bits = parallelism(sized.sparkSession).bit_length()
-    candidates = (
-        lookup(sized, plan, "source", "plan", heat="n_docs", spread_by="draw")
-        .select("source", "size", "draw", "plan.*")
-        .where(f"{_UNFILLED} AND size <= quota / {1 - overshoot}")
-        .where(~_is_drawn(F.col("draws"), F.col("size"), F.col("draw")))
-        .groupBy("source", "quota", "draw")
-        .agg(F.sum("size").alias("size"))
-        .withColumn(SLICE, F.shiftright("draw", 64 - slice_bits))
-    )
-    drawn = (
-        with_running(candidates, ["source"], ["draw"], so_far=(F.sum, "size"))
-        .where(f"so_far - size * {overshoot} <= quota")
-        .groupBy(F.col("source").alias("drawn_source"))
-        .agg(F.max("draw").alias("cutoff"), F.max("so_far").alias("taken"))
-    )
-    rule = F.expr(f"struct(quota / {1 - overshoot} AS largest, cutoff)")
-    return (
-        plan.join(drawn, F.expr("source <=> drawn_source"), "left")
-        .withColumn("draws", F.when(F.isnull("cutoff"), F.col("draws")).otherwise(F.array_append("draws", rule)))
-        .withColumns({"quota": F.expr("quota - coalesce(taken, 0)"), "advancing": F.isnotnull("cutoff")})
-        .select(*plan.columns)
-    )
+def _draw(batches: Batches) -> Batches:
+    """Replace each source's ``lots`` by ``turns``: the lots at which taking begins and ends, alternately."""
+    for batch in batches:
+        quotas = batch["target"].to_numpy() - batch["epochs"].to_numpy() * batch["source_size"].to_numpy()
+        turns = []
+        for lots, quota in zip(batch["lots"], quotas.tolist()):
+            numbers, sizes = (column.to_numpy() for column in lots.values.flatten())
+            turns.append(numbers[np.diff(choose_lots(sizes.tolist(), quota), prepend=False)])
+        yield batch.drop_columns("lots").append_column("turns", pa.array(turns, pa.list_(pa.int64())))

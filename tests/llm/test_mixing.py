@@ -3,11 +3,14 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from faretrail.llm import queries
-from faretrail.llm.mixing import TOLERANCE, Recipe, mix_sources, named_weights, repeating_weights, with_repetitions
+from faretrail.llm.mixing import Recipe, choose_lots, mix_sources, named_weights, repeating_weights, with_repetitions
 from tests.llm.builders import assert_columns_untouched, documents, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, sample_folder
 
@@ -39,10 +42,30 @@ def test_draws_come_close_despite_long_documents_and_depend_only_on_the_seed(spa
     )
     assert first == again != other
     for own in (first[:201], first[201:], other[:201], other[201:]):
-        assert sum(row.size * row.copies for row in own) == pytest.approx(own[0].target, rel=TOLERANCE)
+        assert sum(row.size * row.copies for row in own) == pytest.approx(own[0].target, rel=0.002)
         assert {row.copies - row.target // row.source_size for row in own} == {0, 1}
 
 
+@given(st.lists(st.integers(0, 1000), min_size=1, max_size=30), st.floats(0, 1))
+def test_chosen_lots_miss_the_quota_by_at_most_half_of_the_largest(sizes, fraction):
+    quota = fraction * sum(sizes)
+    assert abs(np.dot(sizes, choose_lots(sizes, quota)) - quota) <= max(sizes) / 2
+
+
+def test_a_long_lot_is_taken_if_the_others_cannot_fill_the_quota():
+    assert choose_lots([10, 10, 10, 10, 60], 80).tolist() == [True, True, False, False, True]
+    assert choose_lots([60, 10, 10, 10, 10], 20).tolist() == [False, True, True, False, False]
+    assert not choose_lots([0, 5], 0).any()
+
+
+def test_a_tiny_share_of_a_hot_source_is_met_as_closely_as_a_large_one(scattered):
+    docs = scattered.range(300_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'much', 'little') AS source")
+    recipe = Recipe(named_weights({"little": 1, "much": 99}), budget=300_000)
+    mixed = with_repetitions(docs, recipe, F.col("doc_id") % 7 + 1)
+    taken = dict(mixed.groupBy("source").agg(F.expr("sum(mix.size * mix.copies)")).collect())
+    assert taken == pytest.approx({"little": 3_000, "much": 297_000}, rel=0.001)
+
+
 def test_a_lone_document_is_rounded_to_the_nearest_number_of_copies(spark):
     docs = documents(spark, corpus({"a": [100], "b": [100]}))
     mixed = with_repetitions(docs, Recipe(named_weights({"a": 3, "b": 7})))
