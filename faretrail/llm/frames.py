@@ -3,7 +3,7 @@
 import functools
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from importlib import resources
 from itertools import pairwise
@@ -90,16 +90,19 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(task, schema)
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
-    """A column computed from ``text`` by a function that takes a chunk of whole texts, none of them null."""
+def per_text(
+    function: Callable[..., pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES, beside: Sequence[str] = ()
+) -> Column:
+    """A column computed by a function that takes a chunk of whole texts, none null, and the columns ``beside``."""
     _prepare_python_tasks(SparkSession.active())
 
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        results = pa.concat_arrays([function(texts[part]) for part in chunks(texts, chunk_bytes)])
+    def in_chunks(*columns: pa.Array) -> pa.Array:
+        parts = chunks(columns[0], chunk_bytes)
+        results = pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
         _release_memory()
         return results
 
-    return F.arrow_udf(in_chunks, result_type)(whole_text())
+    return F.arrow_udf(in_chunks, result_type)(whole_text(), *beside)
 
 
 def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:

@@ -13,6 +13,7 @@ Scratch tables hold only hashes of entities and terms.
 import functools
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -116,14 +117,10 @@ def with_private_spans(documents: DataFrame, policy: Policy = Policy(), into: st
     own_row, own_entities, term_row, own_terms = (
         unused_name(documents, name) for name in ("own_row", "own_entities", "term_row", "own_terms")
     )
-    # A row is known by its id and text, either of which may be null or repeated.
-    row = F.array(F.xxhash64("doc_id"), F.xxhash64(whole_text()))
-    with workspace(documents.sparkSession) as area:
-        texts = documents.select(row.alias("row"), whole_text().alias("text"))
-        terms = area.materialize(_with_replacements(area.materialize(_disclosing_terms(texts, policy, area)), policy))
-        term_spans = materialize(_term_spans(texts, terms)).toDF(term_row, own_terms)
+    term_spans = _stored_term_spans(documents, policy).toDF(term_row, own_terms)
+    entity_spans = per_text(functools.partial(_entity_spans, policy), SPANS)
     return (
-        documents.withColumns({own_row: row, own_entities: per_text(functools.partial(_entity_spans, policy), SPANS)})
+        documents.withColumns({own_row: _row_key(), own_entities: entity_spans})
         .join(term_spans, F.col(own_row) == F.col(term_row), "left")
         .withColumn(into, _merged(F.col(own_entities), F.coalesce(own_terms, F.array().cast(SPANS))))
         .drop(own_row, own_entities, term_row, own_terms)
@@ -135,9 +132,27 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Overlapping spans go together, under the first one's replacement. Other texts, null too, stay as they are.
     """
-    name = unused_name(documents, "spans")
-    redacted = F.arrow_udf(_redact, "string")(F.when(F.size(name) > 0, whole_text()), name)
-    return with_private_spans(documents, policy, name).withColumn("text", F.coalesce(redacted, "text")).drop(name)
+    term_row, own_terms = unused_name(documents, "term_row"), unused_name(documents, "own_terms")
+    term_spans = _stored_term_spans(documents, policy).toDF(term_row, own_terms)
+    # Finding and replacing in one function takes one Python worker for each task, where two would take two.
+    redacted = per_text(functools.partial(_redact, policy), "string", beside=[own_terms])
+    return (
+        documents.join(term_spans, _row_key() == F.col(term_row), "left")
+        .withColumn("text", F.coalesce(redacted, "text"))
+        .drop(term_row, own_terms)
+    )
+
+
+def _row_key() -> Column:
+    """A row is known by its id and text, either of which may be null or repeated."""
+    return F.array(F.xxhash64("doc_id"), F.xxhash64(whole_text()))
+
+
+def _stored_term_spans(documents: DataFrame, policy: Policy) -> DataFrame:
+    with workspace(documents.sparkSession) as area:
+        texts = documents.select(_row_key().alias("row"), whole_text().alias("text"))
+        terms = area.materialize(_with_replacements(area.materialize(_disclosing_terms(texts, policy, area)), policy))
+        return materialize(_term_spans(texts, terms))
 
 
 def _entity_spans(policy: Policy, texts: pa.Array) -> pa.Array:
@@ -154,17 +169,20 @@ def _merged(entities: Column, terms: Column) -> Column:
     return F.sort_array(F.concat(entities, F.filter(terms, outside_entities)))
 
 
-def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def pieces(text: str, own_spans: list[dict]) -> Iterator[str]:
+def _redact(policy: Policy, texts: pa.Array, terms: pa.Array) -> pa.Array:
+    """Each text without its entities and the spans of its ``terms``, or null if it has neither."""
+
+    def pieces(text: str, spans: list[dict]) -> Iterator[str]:
         done = 0
-        for span in own_spans:
+        for span in sorted(spans, key=itemgetter("start", "rank")):
             if span["start"] >= done:
                 yield from (text[done : span["start"]], span["replacement"])
             done = max(done, span["end"])
         yield text[done:]
 
-    pairs = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array(["".join(pieces(text, own_spans)) if own_spans else None for text, own_spans in pairs], pa.string())
+    found = [own + (more or []) for own, more in zip(_entity_spans(policy, texts).to_pylist(), terms.to_pylist())]
+    redacted = ["".join(pieces(text.as_py(), spans)) if spans else None for text, spans in zip(texts, found)]
+    return pa.array(redacted, pa.string())
 
 
 def _disclosing_terms(texts: DataFrame, policy: Policy, area: WorkArea) -> DataFrame:
