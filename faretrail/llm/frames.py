@@ -4,12 +4,13 @@ import functools
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from importlib import resources
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,11 @@ HOT_KEYS = 2048
 FILTER_WORDS = 1 << 21
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MANY_STEPS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark renders the plan after every adaptive stage, and keeps the text of the last thousand steps.
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -120,12 +125,29 @@ def _collect_garbage(spark: SparkSession) -> None:
         spark.range(executors, numPartitions=executors).selectExpr("reflect('java.lang.System', 'gc')").collect()
 
 
+def _trim_native_heap(spark: SparkSession) -> None:
+    """Have the session's own JVM give back the native memory that it has freed, if it knows that command.
+
+    Compiling the code of many plans leaves much of it with the C allocator, and it counts against the container.
+    """
+    jvm = spark._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # Java hides the class of the management object from Python, so the method is taken from its interface.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[WorkArea]:
     """Scratch tables for a job of many steps. Once a step's table is written, its shuffle files go at once."""
-    with session_settings(spark, _PROMPT_CLEANUP), WorkArea(spark) as area:
+    with session_settings(spark, _MANY_STEPS), WorkArea(spark) as area:
         yield area
     _collect_garbage(spark)
+    _trim_native_heap(spark)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, into: str, heat: str, spread_by: str) -> DataFrame:
