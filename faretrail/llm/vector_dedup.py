@@ -5,6 +5,10 @@ each with the next few. Similar vectors share long prefixes, so in some pass the
 of all passes are joined into classes. A sort splits even a crowd of near copies evenly over tasks. Vectors are
 sorted in half precision, and the few pairs that this leaves in doubt are verified in double precision.
 
+Where many vectors are alike, more of them share a prefix than a window holds, and partners are pushed apart. Such
+crowded buckets are compared in full, in tiles, so a pair that shares a prefix is linked whatever lies around it.
+That work grows with the square of a bucket, except within its largest class, which needs no further links.
+
 A window sees only part of a large class, so the links within each class are then counted exactly, without
 listing them: members near the class's centre are all linked by the triangle inequality, and only those on its
 rim are compared with the others, in tiles.
@@ -23,7 +27,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.llm.frames import Batches, lookup, map_batches, map_tiles, with_tiles, workspace
+from faretrail.llm.frames import Batches, lookup, map_batches, map_tiles, sift, with_tiles, workspace
 from faretrail.llm.graph import class_roots, spanning_stars
 from faretrail.llm.text import raw_bytes
 from faretrail.operators.slicing import rows_before
@@ -35,6 +39,8 @@ PASSES_PER_JOB = 8
 ROUNDING = 2.0**-9
 
 _KEYED = "pass long, dimensions int, key long, id long, vector binary"
+_ROOTED = "pass long, dimensions int, key long, id long, root long, vector binary"
+_PAIRS = "id long, neighbour long, sure boolean"
 _SCANNED = f"{_KEYED}, task long, place long, neighbour long, sure boolean"
 _SCAN_COLUMNS = pa.schema({"task": pa.int64(), "place": pa.int64(), "neighbour": pa.int64(), "sure": pa.bool_()})
 _ORDER = ("pass", "dimensions", "key", "id")
@@ -45,8 +51,8 @@ _ROWS_PER_PRODUCT = 256
 class SortedProjections:
     """Vectors link at a cosine of ``threshold`` or more. Each is compared with the next ``window`` in each pass.
 
-    There are as many passes as it takes to find a pair right at the threshold with the probability ``recall``.
-    A side of a tile has about ``block_vectors`` vectors.
+    There are as many passes as it takes to find a pair right at the threshold with the probability ``recall``,
+    however the other vectors lie. A side of a tile has about ``block_vectors`` vectors.
     """
 
     threshold: float = 0.95
@@ -65,6 +71,10 @@ class SortedProjections:
         meets = (1 - math.acos(self.threshold) / math.pi) ** prefix
         return math.ceil(math.log1p(-self.recall) / math.log1p(-meets))
 
+    def bucket_bits(self, n_vectors: int) -> int:
+        """The prefix that narrows evenly spread vectors down to half a window, so that few buckets overflow one."""
+        return math.ceil(math.log2(max(n_vectors / self.window, 1))) + 1
+
 
 def near_duplicate_vectors(embeddings: DataFrame, scheme: SortedProjections = SortedProjections()) -> DataFrame:
     """One row per ``vec_id``: its direct ``n_links``, the lowest id they lead to, ``component_id``, and ``kept``.
@@ -87,7 +97,7 @@ def near_duplicate_vectors(embeddings: DataFrame, scheme: SortedProjections = So
             .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
             .withColumn("vector", _unit(F.col("vector")))
         )
-        members = _members(originals, class_roots(_window_links(originals, scheme, area)), scheme, area)
+        members = _members(originals, _classes(originals, scheme, area), scheme, area)
         linked = area.materialize(
             originals.join(_count_links(members, scheme, area), "id", "left")
             .selectExpr("digest", "copies", "coalesce(root, id) AS root", "copies - 1 + coalesce(others, 0) AS n_links")
@@ -117,10 +127,36 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _window_links(originals: DataFrame, scheme: SortedProjections, area: WorkArea) -> DataFrame:
+def _rounded_matrix(vectors: pa.Array) -> np.ndarray:
+    return raw_bytes(vectors)[0].view(np.float16).reshape(len(vectors), -1).astype(float)
+
+
+def _classes(originals: DataFrame, scheme: SortedProjections, area: WorkArea) -> DataFrame:
+    """The ``root`` of each ``id``, by the links of all pairs that share a window or a bucket in some pass."""
+    n_vectors = originals.count()
+    bits = scheme.bucket_bits(n_vectors)
+    # Only a pair that shares all these bits is sure to meet, as among so many evenly spread vectors.
+    passes = range(scheme.passes(scheme.window << bits))
+    roots = class_roots(_window_links(originals, passes, scheme, area))
+    rooted = area.materialize(originals.join(roots, "id", "left").selectExpr("id", "nvl(root, id) AS root", "vector"))
+
+    def bucketed(numbers: range) -> DataFrame:
+        keyed = map_batches(rooted, functools.partial(_add_keys, scheme.seed, numbers), _ROOTED)
+        bucket = f"xxhash64(pass, dimensions, shiftright(key, {KEY_BITS - bits})) AS bucket"
+        return keyed.selectExpr(bucket, "id", "root", "vector")
+
+    crowded = area.materialize(_crowded_buckets(bucketed(passes), scheme.window))
+    if not (n_crowded := crowded.agg(F.sum("size")).first()[0]):
+        return roots
+    jobs = math.ceil(n_crowded / (PASSES_PER_JOB * n_vectors))
+    pairs = [_bucket_pairs(bucketed(passes[job::jobs]), crowded, scheme, area) for job in range(jobs)]
+    links = _verified(functools.reduce(DataFrame.union, pairs), originals, scheme, area)
+    return roots if links.isEmpty() else class_roots(links.union(roots.select("id", "root")))
+
+
+def _window_links(originals: DataFrame, passes: range, scheme: SortedProjections, area: WorkArea) -> DataFrame:
     """Verified links that connect every pair which shares a window in some pass."""
     scan = functools.partial(_scan_windows, scheme)
-    passes = range(scheme.passes(originals.count()))
     found = []
     for first in passes[::PASSES_PER_JOB]:
         add_keys = functools.partial(_add_keys, scheme.seed, passes[first : first + PASSES_PER_JOB])
@@ -129,6 +165,11 @@ def _window_links(originals: DataFrame, scheme: SortedProjections, area: WorkAre
         found.append(area.materialize(map_batches(ordered, scan, _SCANNED)).withColumn("job", F.lit(first)))
     found = functools.reduce(DataFrame.union, found)
     found = found.drop("job").union(area.materialize(map_batches(_seams(found, scheme.window), scan, _SCANNED)))
+    return _verified(found, originals, scheme, area)
+
+
+def _verified(found: DataFrame, originals: DataFrame, scheme: SortedProjections, area: WorkArea) -> DataFrame:
+    """As stored links, the pairs that are ``sure`` and those of the others that link in double precision."""
     verified = (
         found.where("NOT sure")
         .select("id", "neighbour")
@@ -166,11 +207,12 @@ def _add_keys(seed: int, passes: range, batches: Batches) -> Batches:
             rows = batch.filter(lengths == dimensions)
             vectors = _matrix(rows["vector"])
             rounded = pa.array(map(bytes, vectors.astype(np.float16)), pa.binary())
+            carried = rows.drop_columns("vector").append_column("vector", rounded)
             for number in passes:
                 planes = np.random.default_rng([seed, number]).standard_normal((dimensions, KEY_BITS))
                 keys = (vectors @ planes > 0) @ (1 << np.arange(KEY_BITS))
-                columns = [np.full(len(rows), number), np.full(len(rows), dimensions), keys, rows["id"], rounded]
-                yield pa.record_batch(columns, names=[*_ORDER, "vector"])
+                columns = [np.full(len(rows), number), np.full(len(rows), dimensions), keys, *carried.columns]
+                yield pa.record_batch(columns, names=["pass", "dimensions", "key", *carried.column_names])
 
 
 def _scan_windows(scheme: SortedProjections, batches: Batches) -> Batches:
@@ -203,7 +245,7 @@ def _padded(schema: pa.Schema, columns: dict) -> pa.RecordBatch:
 def _close_pairs(rows: pa.RecordBatch, scheme: SortedProjections) -> tuple[np.ndarray, ...]:
     """The two ids of each pair in a window that may link, and whether it surely does."""
     ids = rows["id"].to_numpy()
-    vectors = raw_bytes(rows["vector"])[0].view(np.float16).reshape(len(rows), -1).astype(float)
+    vectors = _rounded_matrix(rows["vector"])
     pairs = []
     for start in range(0, len(rows), _ROWS_PER_PRODUCT):
         stop = start + _ROWS_PER_PRODUCT
@@ -215,6 +257,46 @@ def _close_pairs(rows: pa.RecordBatch, scheme: SortedProjections) -> tuple[np.nd
     return tuple(map(np.concatenate, zip(*pairs)))
 
 
+def _crowded_buckets(bucketed: DataFrame, window: int) -> DataFrame:
+    """Each ``bucket`` that overflows a window and holds several classes, with its ``size`` and ``largest`` class."""
+    return (
+        bucketed.groupBy("bucket", "root")
+        .agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("most"))
+        .where(f"size > {window + 1} AND size > most.n")
+        .selectExpr("bucket", "size", "most.root AS largest")
+    )
+
+
+def _bucket_pairs(bucketed: DataFrame, crowded: DataFrame, scheme: SortedProjections, area: WorkArea) -> DataFrame:
+    """Pairs that may join classes: all rows of a crowded bucket meet all that are outside its largest class."""
+    with WorkArea(bucketed.sparkSession) as step:
+        members = step.materialize(
+            lookup(sift(bucketed, crowded, "bucket")[0], crowded, "bucket", "crowd", heat="size", spread_by="id")
+            .where("crowd IS NOT NULL")
+            .selectExpr("bucket", "id", "root", "vector", "root = crowd.largest AS settled")
+        )
+        sides = members.withColumn("visitor", F.expr("explode(IF(settled, array(false), array(false, true)))"))
+        tiled = with_tiles(sides, "bucket", F.lit(1), scheme.block_vectors, step).drop("bucket", "settled")
+        return area.materialize(map_tiles(tiled, functools.partial(_pairs_in_tiles, scheme.threshold), _PAIRS))
+
+
+def _pairs_in_tiles(threshold: float, batch: pa.RecordBatch, tiles: list[slice]) -> pa.RecordBatch:
+    columns = [batch[name].to_numpy(zero_copy_only=False) for name in ("id", "root", "visitor")]
+    pairs = []
+    for tile in tiles:
+        ids, roots, visits = (column[tile] for column in columns)
+        vectors = _rounded_matrix(batch["vector"][tile])
+        cosines = vectors[visits] @ vectors[~visits].T
+        left, right = np.nonzero((cosines >= threshold - ROUNDING) & (roots[visits, None] != roots[~visits]))
+        sure = cosines[left, right] >= threshold + ROUNDING
+        nodes, lowest = spanning_stars(roots[visits][left[sure]], roots[~visits][right[sure]])
+        pairs.append((nodes, lowest, np.ones(len(nodes), bool)))
+        pairs.append((ids[visits][left[~sure]], ids[~visits][right[~sure]], sure[~sure]))
+    return pa.record_batch(list(map(np.concatenate, zip(*pairs))), names=["id", "neighbour", "sure"])
+
+
 def _members(originals: DataFrame, roots: DataFrame, scheme: SortedProjections, area: WorkArea) -> DataFrame:
     """The linked vectors with their ``root``. Those within half the threshold's angle of the centre are ``core``."""
     roots = roots.union(roots.selectExpr("root AS id", "root").distinct())

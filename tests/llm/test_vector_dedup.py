@@ -45,6 +45,22 @@ def test_pairs_just_above_the_threshold_are_found_among_many(spark):
     assert len(dropped) >= 495 and all(row.component_id == row.vec_id - 6000 for row in dropped)
 
 
+def test_pairs_are_found_in_a_dense_region_of_vectors_that_are_only_alike(spark):
+    draw = np.random.default_rng(10)
+    topic = draw.standard_normal(64)
+    vectors = [at_cosine(draw, topic, 0.945) for _ in range(2000)] + list(draw.standard_normal((4400, 64)))
+    vectors += [at_cosine(draw, vector, 0.951) for vector in vectors[:200]]
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    left, right = np.nonzero(np.triu(linked, 1))
+
+    rows = literal_frame(spark, enumerate(vector.tolist() for vector in vectors), EMBEDDINGS)
+    found = near_duplicate_vectors(rows, SortedProjections(window=4, block_vectors=256))
+    _, n_links, components, _ = np.array(sorted(found.collect())).T
+    assert np.sum(components[left] == components[right]) == len(left) >= 200
+    assert n_links.tolist() == (linked.sum(axis=1) - 1).tolist()
+
+
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     parallel = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0]), (22, [1.0, 1.0])]
