@@ -1,12 +1,13 @@
 """Removing personal data, and the terms that would give it away, from documents.
 
 Protected entities are e-mail addresses, IP addresses, card numbers, phone numbers and any phrases that the caller
-names. Masking them is not enough if another term, such as a rare surname or a street, nearly always stands next
-to one. Following Sánchez and Batet, "C-sanitized" (2016), a term ``t`` discloses an entity ``c`` if
+names. Masking them is not enough if another term, such as a rare surname or a street, nearly always comes
+with one. Following Sánchez and Batet, "C-sanitized" (2016), a term ``t`` discloses an entity ``c`` if
 
     PMI(c; t) = log p(c | t) - log p(c)  >=  IC(c) / alpha,   where IC(c) = -log p(c),
 
-with the probabilities counted over the whole corpus. Such a term is generalised or removed wherever it occurs.
+with the probabilities counted over the whole texts of the whole corpus, each family of copies counting once.
+Such a term is generalised or removed wherever it occurs.
 Scratch tables hold only hashes of entities and terms.
 """
 
@@ -26,11 +27,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from faretrail.llm.frames import Batches, lookup, map_batches, per_text, text_chunks, unused_name, whole_text, workspace
-from faretrail.llm.text import Tokens, distinct, distinct_pairs, hash_strings
+from faretrail.llm.text import Tokens, distinct_pairs, hash_strings, lists_by_owner
 from faretrail.runtime import WorkArea, literal_frame, materialize
 
 REMOVED = "<REDACTED>"
 FILTER_BITS = 1 << 25
+PAIRS_PER_BATCH = 1 << 18
 
 SPANS = "array<struct<start: long, rank: long, end: long, kind: string, replacement: string>>"
 _ARROW_SPANS = pa.list_(
@@ -75,21 +77,20 @@ class Policy:
     """What to protect, and how strictly.
 
     At an ``alpha`` of 1 only terms that give an entity away for certain go; greater values take weaker hints
-    too. A term co-occurs with an entity if it lies within ``context_words`` of it. That must be seen in
+    too. A term co-occurs with an entity if it stands anywhere in the same document. That must be seen in
     ``min_support`` independent documents, near copies counting as one, or every rare word would seem telling.
     ``broader`` is a taxonomy from a lower-case word to a more general term: a disclosing word becomes its first
     ancestor that discloses nothing, and is removed if there is none.
     """
 
     alpha: float = 1.05
-    context_words: int = 10
     min_support: int = 3
     protected_phrases: tuple[str, ...] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
-        if self.alpha < 1 or min(self.context_words, self.min_support) < 1 or not all(self.protected_phrases):
-            raise ValueError("alpha, context_words and min_support must be at least 1, and no phrase may be empty")
+        if self.alpha < 1 or self.min_support < 1 or not all(self.protected_phrases):
+            raise ValueError("alpha and min_support must be at least 1, and no phrase may be empty")
 
     def mentions(self, texts: pa.Array) -> dict[int, list[tuple[int, int, int, str, str]]]:
         """For each text that has any, its entities as start, rank of the kind, end, kind and identity."""
@@ -187,81 +188,120 @@ def _redact(policy: Policy, texts: pa.Array, terms: pa.Array) -> pa.Array:
 
 def _disclosing_terms(texts: DataFrame, policy: Policy, area: WorkArea) -> DataFrame:
     """Each ``term`` that discloses some entity, and the number of documents that hold it, ``n_docs``."""
-    # A row with a null term counts the entity itself.
-    together = area.materialize(
-        map_batches(texts.select("text"), functools.partial(_contexts, policy), "entity long, family long, term long")
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_docs"), F.count_distinct("family").alias("support"))
-        .where(F.col("support") >= policy.min_support)
-    )
-    pairs, entities = together.where("term IS NOT NULL"), together.where("term IS NULL").drop("term")
-    count_documents = functools.partial(_document_counts, _term_filter(pairs))
-    frequencies = area.materialize(
-        map_batches(texts.select("text"), count_documents, "term long, n_docs long")
-        .groupBy("term")
-        .agg(F.sum("n_docs").alias("n_docs"))
+
+    def scan(function: Callable[..., Batches], schema: str, *arguments) -> DataFrame:
+        return map_batches(texts.select("text"), functools.partial(function, *arguments), schema)
+
+    def by_families(rows: DataFrame, *keys: str) -> DataFrame:
+        counted = rows.groupBy(*keys).agg(F.count("*").alias("n_docs"), F.count_distinct("family").alias("support"))
+        return area.materialize(counted.where(F.col("support") >= policy.min_support))
+
+    def disclosing(pairs: DataFrame, term_support: str) -> DataFrame:
+        pmi = F.expr(f"content + ln(support / {term_support})")
+        return pairs.where((pmi > 1e-9) & (pmi >= F.col("content") / policy.alpha))
+
+    profiles = area.materialize(scan(_profiles, "family long, entities array<long>", policy))
+    families = area.materialize(profiles.groupBy("family").agg(F.count("*").alias("n_docs")))
+    entities = by_families(profiles.selectExpr("family", "explode(entities) AS entity"), "entity")
+    together = scan(_contexts, "entity long, family long, term long", policy, _bit_set(entities, "entity"))
+    pairs = by_families(together, "entity", "term")
+
+    # Documents without copies give a lower bound of a term's families by a plain sum. It rules out the common
+    # terms, whose families would take a row for nearly every word of the corpus to count.
+    filters = _bit_set(pairs, "term"), _bit_set(families.where("n_docs > 1"), "family")
+    bounds = area.materialize(
+        scan(_uncopied_counts, "term long, n_docs long", *filters).groupBy("term").agg(F.sum("n_docs").alias("n_docs"))
     )
     pairs = lookup(pairs, entities, "entity", "of_entity", heat="n_docs", spread_by="term")
-    return (
-        lookup(pairs, frequencies, "term", "of_term", heat="n_docs", spread_by="entity")
-        .withColumn("content", -F.log(F.col("of_entity.support") / texts.count()))
-        .withColumn("pmi", F.expr("content + ln(support / (support + of_term.n_docs - n_docs))"))
-        .where(f"pmi > 1e-9 AND pmi >= content / {policy.alpha}")
-        .select("term", "of_term.n_docs")
-        .distinct()
-    )
+    pairs = lookup(pairs, bounds, "term", "bound", heat="n_docs", spread_by="entity")
+    pairs = pairs.withColumn("content", -F.log(F.col("of_entity.support") / families.count()))
+    pairs = area.materialize(disclosing(pairs, "greatest(support, bound.n_docs)").drop("of_entity", "bound"))
+
+    totals = by_families(scan(_term_families, "term long, family long", _bit_set(pairs, "term")), "term")
+    pairs = lookup(pairs, totals, "term", "of_term", heat="n_docs", spread_by="entity")
+    return disclosing(pairs, "of_term.support").select("term", "of_term.n_docs").distinct()
+
+
+def _entity_hashes(policy: Policy, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and a hash of each distinct entity of each text, in order."""
+    found = {
+        (index, xxh3_64_intdigest(f"{kind}:{identity}".encode()) >> 1)
+        for index, mentions in policy.mentions(texts).items()
+        for *_, kind, identity in mentions
+    }
+    return tuple(np.array(sorted(found), np.int64).reshape(-1, 2).T)
 
 
-def _contexts(policy: Policy, batches: Batches) -> Batches:
-    """For each document and entity in it: one row for each distinct term near the entity, and one without a term."""
+def _profiles(policy: Policy, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
-        if not (mentions := policy.mentions(chunk["text"])):
+        entities = lists_by_owner(*_entity_hashes(policy, chunk["text"]), len(chunk))
+        yield pa.record_batch({"family": Tokens.words(chunk["text"]).families(), "entities": entities})
+
+
+def _contexts(policy: Policy, wanted: Broadcast, batches: Batches) -> Batches:
+    """For each document and wanted entity in it, one row for each distinct term of the whole text."""
+    for chunk in text_chunks(batches):
+        owners, entities = _entity_hashes(policy, chunk["text"])
+        if not (passes := _is_set(wanted.value, entities)).any():
             continue
-        tokens = Tokens.words(chunk["text"].take(list(mentions)))
-        hashes, (starts, ends) = tokens.folded_hashes().view(np.int64), tokens.spans()
-        entities, families, terms = [], [], []
-        for first, last, family, found in zip(tokens.bounds, tokens.bounds[1:], tokens.families(), mentions.values()):
-            near = {}
-            for start, _, end, kind, identity in found:
-                low = np.searchsorted(ends[first:last], start, side="right") - policy.context_words
-                high = np.searchsorted(starts[first:last], end) + policy.context_words
-                near.setdefault(f"{kind}:{identity}", []).append(hashes[first:last][max(low, 0) : high])
-            for entity, windows in near.items():
-                own = [None, *distinct(np.concatenate(windows)).tolist()]
-                entities += [xxh3_64_intdigest(entity.encode()) >> 1] * len(own)
-                families += [int(family)] * len(own)
-                terms += own
-        yield pa.record_batch({"entity": entities, "family": families, "term": pa.array(terms, pa.int64())})
-
-
-def _term_filter(terms: DataFrame) -> Broadcast:
-    """A bit set of fixed size that passes each ``term`` and few others; an exact join always follows it."""
+        entities, (holders, owners) = entities[passes], np.unique(owners[passes], return_inverse=True)
+        tokens = Tokens.words(chunk["text"].take(holders))
+        families, (hashes, codes) = tokens.families(), _folded_vocabulary(tokens)
+        term_owners, codes = distinct_pairs(tokens.owners, codes[tokens.codes])
+        terms = lists_by_owner(term_owners, hashes[codes], len(holders))
+        sizes = terms.value_lengths().to_numpy()[owners]
+        filled = np.cumsum(sizes, dtype=np.int64) // PAIRS_PER_BATCH
+        for part in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(filled)) + 1):
+            rows, own = np.repeat(part, sizes[part]), terms.take(owners[part]).flatten()
+            yield pa.record_batch({"entity": entities[rows], "family": families[owners[rows]], "term": own})
+
+
+def _bit_set(rows: DataFrame, key: str) -> Broadcast:
+    """A bit set of fixed size that passes each ``key`` and few others, which cost work but change no result."""
     words = (
-        terms.groupBy(F.expr(f"pmod(term, {FILTER_BITS}) div 64").alias("place"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(term & 63))) AS bits"))
+        rows.groupBy(F.expr(f"pmod({key}, {FILTER_BITS}) div 64").alias("place"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS bits"))
         .toArrow()
     )
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[words["place"].to_numpy()] = words["bits"].to_numpy()
-    return terms.sparkSession.sparkContext.broadcast(bits)
+    return rows.sparkSession.sparkContext.broadcast(bits)
+
+
+def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return (bits[hashes % FILTER_BITS // 64] >> (hashes & 63) & 1).astype(bool)
+
+
+def _folded_vocabulary(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the distinct terms, and each spelling's index into them."""
+    return np.unique(hash_strings(pc.utf8_lower(tokens.vocabulary)).view(np.int64), return_inverse=True)
 
 
 def _passing(tokens: Tokens, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens that pass the filter, their terms as indexes, and the hashes that those refer to."""
-    hashes, terms = np.unique(hash_strings(pc.utf8_lower(tokens.vocabulary)).view(np.int64), return_inverse=True)
-    passes = (bits[hashes % FILTER_BITS // 64] >> (hashes & 63) & 1).astype(bool)
-    selection = np.flatnonzero(passes[terms][tokens.codes])
+    hashes, terms = _folded_vocabulary(tokens)
+    selection = np.flatnonzero(_is_set(bits, hashes)[terms][tokens.codes])
     return selection, terms[tokens.codes[selection]], hashes
 
 
-def _document_counts(wanted: Broadcast, batches: Batches) -> Batches:
+def _uncopied_counts(wanted: Broadcast, copied: Broadcast, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         tokens = Tokens.words(chunk["text"])
         selection, terms, hashes = _passing(tokens, wanted.value)
-        terms, counts = np.unique(distinct_pairs(tokens.owners[selection], terms)[1], return_counts=True)
+        owners, terms = distinct_pairs(tokens.owners[selection], terms)
+        terms, counts = np.unique(terms[~_is_set(copied.value, tokens.families())[owners]], return_counts=True)
         yield pa.record_batch({"term": hashes[terms], "n_docs": counts})
 
 
+def _term_families(wanted: Broadcast, batches: Batches) -> Batches:
+    for chunk in text_chunks(batches):
+        tokens = Tokens.words(chunk["text"])
+        selection, terms, hashes = _passing(tokens, wanted.value)
+        if len(selection):
+            owners, terms = distinct_pairs(tokens.owners[selection], terms)
+            yield pa.record_batch({"term": hashes[terms], "family": tokens.families()[owners]})
+
+
 def _occurrences(wanted: Broadcast, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         tokens = Tokens.words(chunk["text"])
@@ -293,7 +333,7 @@ def _with_replacements(terms: DataFrame, policy: Policy) -> DataFrame:
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Each ``row`` that holds disclosing terms, with their spans."""
-    find = functools.partial(_occurrences, _term_filter(terms))
+    find = functools.partial(_occurrences, _bit_set(terms, "term"))
     occurrences = map_batches(texts, find, "row array<long>, term long, start long, end long")
     span = F.expr(f"struct(start, {len(DETECTORS) + 1}L AS rank, end, 'term' AS kind, known.replacement)")
     return (

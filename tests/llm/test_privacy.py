@@ -91,11 +91,24 @@ def test_terms_that_give_an_entity_away_go_wherever_they_occur(scattered):
 @pytest.mark.parametrize("alpha, expected", [(1.3, []), (1.4, [(0, 4, "term", "<REDACTED>")])])
 def test_a_term_goes_once_its_information_reaches_the_threshold(spark, alpha, expected):
     # p(entity) = 4/64 and p(entity | hint) = 1/2, so the hint carries 3 of the entity's 4 bits.
-    texts = [f"hint v{number} +15550100199" for number in range(4)] + ["hint"] * 4 + ["other"] * 56
+    texts = [f"hint v{number} +15550100199" for number in range(4)]
+    texts += [f"hint w{number}" for number in range(4)] + [f"other w{number}" for number in range(56)]
     spans = with_private_spans(documents(spark, texts), Policy(alpha=alpha)).where("doc_id = 4").first().spans
     assert [(span.start, span.end, span.kind, span.replacement) for span in spans] == expected
 
 
+def test_neither_distance_nor_copies_hide_a_telling_term(spark):
+    def filler(number: int, length: int) -> str:
+        return " ".join(f"w{number}x{place}" for place in range(length))
+
+    far = [f"Farname {filler(number, 2 if number < 4 else 30)} fn@mail.example" for number in range(10)]
+    near = [f"Copyname {filler(number, 2)} Common +15550100199" for number in range(10, 20)]
+    others = [f"Common {filler(number, 3)}" for number in range(20, 400)]
+    texts = [*far, *near, *["Copyname was here"] * 10, *others]
+    cleaned = [row.text for row in sorted(sanitise(documents(spark, texts)).collect())]
+    assert [sum(word in text for text in cleaned) for word in ("Farname", "Copyname", "Common")] == [0, 0, 390]
+
+
 def test_odd_rows_keep_their_columns_and_overlapping_spans_go_together(spark):
     long = "é " * 200_000
     changed = {f"pay {CARD}.": "pay <CARD>.", "a@10.0.0.1 b": "<EMAIL> b", f"{long}+1 555 010 0199": f"{long}<PHONE>"}
