@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Each stage is called as ``stage(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus. All but the
 last return rows with the columns of ``documents``, and each result is stored as Parquet before the next reads it.
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from faretrail.llm import minhash, mixing, packing, privacy, quality
 from faretrail.llm.corpus import Corpus
-from faretrail.llm.encoding import token_count
-from faretrail.llm.queries import MIN_QUALITY, SOURCE_MIX
+from faretrail.llm.encoding import token_count, token_ids
+from faretrail.llm.queries import END_ID, MIN_QUALITY, SOURCE_MIX
 from faretrail.runtime import materialize
 
 
@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats too, and an end id after them. A null text is the end id alone."""
-    return packing.pack_documents(docs, token_count() + 1)
+    """Sequences of the tokens of every row, repeats too, and an end id after them. A null text is the end id alone."""
+    return packing.build_sequences(docs, F.concat(token_ids(), F.array(F.lit(END_ID))), token_count() + 1)
 
 
 STAGES = [

@@ -101,16 +101,29 @@ def pack_documents(
     return map_tiles(pieces, functools.partial(_pack_groups, costs), _PLACEMENTS)
 
 
-def fill_sequences(placements: DataFrame, documents: DataFrame, ids: Column, pad_id: int = 0) -> DataFrame:
+def build_sequences(documents: DataFrame, ids: Column, length: Column) -> DataFrame:
+    """Pack and fill sequences with the ``ids`` of every row, ``length`` many. Different texts may share an id."""
+    key = F.xxhash64("doc_id", F.isnull("doc_id"), "text")
+    placements = pack_documents(documents.select(key.alias("doc_id"), length.alias("length")), F.col("length"))
+    return fill_sequences(placements, documents, ids, key=key)
+
+
+def fill_sequences(
+    placements: DataFrame, documents: DataFrame, ids: Column, pad_id: int = 0, key: Column | str = "doc_id"
+) -> DataFrame:
     """The sequences that :func:`pack_documents` has laid out, given each document's ``ids`` as an array.
 
     A row has ``input_ids``, padded to its capacity, and the ``doc_ids`` and ``lengths`` of its pieces in order,
-    from which a trainer can keep them from attending to each other. A ``doc_id`` must stand for one text.
+    from which a trainer can keep them from attending to each other. ``key`` gives the id under which a document
+    was packed, which must stand for one text.
     """
-    encoded = documents.select("doc_id", ids.alias("ids")).dropDuplicates(["doc_id"]).toDF("encoded_id", "ids")
+    # In an array a null key equals itself, and unlike a null-safe join that needs no further shuffle of the ids.
+    encoded = documents.select(F.array(key).alias("key"), "doc_id", ids.alias("ids")).dropDuplicates(["key"])
     piece = F.struct("offset", "doc_id", "n_tokens", F.expr("slice(ids, int(doc_offset) + 1, int(n_tokens)) AS ids"))
     return (
-        placements.join(encoded, F.expr("doc_id <=> encoded_id"))
+        placements.withColumn("key", F.array("doc_id"))
+        .drop("doc_id")
+        .join(encoded, "key")
         .groupBy("sequence_id", "capacity")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_tokens").alias("used"))
         .selectExpr(

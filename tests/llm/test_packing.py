@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faretrail.llm.encoding import token_count, token_ids
-from faretrail.llm.packing import best_fit, fill_sequences, pack_documents, training_costs
+from faretrail.llm.packing import best_fit, build_sequences, fill_sequences, pack_documents, training_costs
 from faretrail.runtime import literal_frame
 from tests.llm.builders import documents, with_clashing_columns
 from tests.support import assert_rows
@@ -58,6 +58,15 @@ def test_sequences_are_filled_with_the_ids_of_their_pieces(spark):
     assert_rows(filled.drop("sequence_id"), expected)
 
 
+def test_different_texts_under_one_id_keep_their_own_tokens(scattered):
+    docs = documents(scattered, [(1, "a b"), (1, "c d"), (1, "c d"), (None, "e f g"), (None, "x")])
+    (row,) = build_sequences(with_clashing_columns(docs), token_ids(), token_count()).collect()
+    slots = iter(row.input_ids)
+    pieces = [(doc_id, *[next(slots) for _ in range(length)]) for doc_id, length in zip(row.doc_ids, row.lengths)]
+    assert Counter(pieces) == Counter((doc_id, *ids) for doc_id, ids in docs.select("doc_id", token_ids()).collect())
+    assert len(row.input_ids) == 512 and set(slots) == {0}
+
+
 def test_texts_without_tokens_need_no_room(spark):
     assert pack_documents(documents(spark, [None, ""]), token_count()).isEmpty()
     assert pack_documents(documents(spark, []), token_count()).isEmpty()

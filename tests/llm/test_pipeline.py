@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pyarrow as pa
 import corpus_pipeline
 from faretrail.llm.corpus import Corpus
 from faretrail.llm.encoding import encoder, tokenizer_file
+from faretrail.llm.queries import END_ID
 from faretrail.runtime import materialize
 from faretrail.schemas import BIGINT, INT, TEXT, schema
 from tests.builders import write_table
@@ -46,8 +48,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert len(cleaned) == len(distinct) and masked.text.endswith("to <EMAIL>.") and masked.n_chars == len(masked.text)
     assert set(mixed) <= set(cleaned)
     assert Counter(row.source for row in mixed if row.text) == {"a": 10, "b": 20, None: 30}
-    lengths = encoder(tokenizer_file()).count(pa.array([row.text or "" for row in mixed])) + 1
-    assert Counter((row.doc_id, row.n_tokens) for row in packed) == Counter(zip((row.doc_id for row in mixed), lengths))
+    ids, offsets = encoder(tokenizer_file()).encode(pa.array([row.text or "" for row in mixed]))
+    expected = [(row.doc_id, *ids[start:stop].tolist(), END_ID) for row, (start, stop) in zip(mixed, pairwise(offsets))]
+    pieces = [
+        (doc_id, *row.input_ids[start:stop])
+        for row in packed
+        for doc_id, (start, stop) in zip(row.doc_ids, pairwise(accumulate(row.lengths, initial=0)))
+    ]
+    assert Counter(pieces) == Counter(expected)
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
