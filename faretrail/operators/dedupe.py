@@ -5,19 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The size of the set that marks repeated keys. Beyond some ten million of them it lets ever more other keys pass.
+SUSPECT_BITS = 2**25
+
+
+def with_suspects(rows: DataFrame, keys: Sequence[str], repeated: DataFrame) -> DataFrame:
+    """Add ``_suspect``: true for every row whose ``keys`` occur in ``repeated``, and for a few other keys.
+
+    The keys are hashed into a bit set, which is small enough to broadcast however many they are, so ``rows``
+    is never shuffled.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(SUSPECT_BITS))
+    place = {"_word": F.shiftright(bit, 6), "_bit": (bit % 64).cast("int")}
+    words = repeated.withColumns(place).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
+    return (
+        rows.withColumns(place)
+        .join(F.broadcast(words), "_word", "left")
+        .select(*rows.columns, F.expr("bit_get(coalesce(_bits, 0L), _bit) = 1 AS _suspect"))
+    )
+
 
 def keep_one(rows: DataFrame, keys: Sequence[str], by: str, highest: bool = False) -> DataFrame:
     """Keep each key's row with the lowest (or highest) ``by``, and count its group in ``copies``.
 
-    Null keys equal each other. Unlike ranking in a window, the aggregate reduces copies on the map
-    side, so a row repeated millions of times costs the shuffle one row per task.
+    Null keys equal each other. ``rows`` is read three times: the keys are counted first, so that whole rows are
+    sorted and shuffled only if they may have a copy. Unlike ranking in a window, the aggregate reduces copies on
+    the map side, so a row repeated millions of times costs the shuffle one row per task.
     """
     choose = F.max_by if highest else F.min_by
     others = [name for name in rows.columns if name not in keys]
+    copies = F.expr("count(*) AS copies")
+    marked = with_suspects(rows, keys, rows.groupBy(*keys).agg(copies).where("copies > 1"))
+    alone = ~F.col("_suspect") & F.col(by).isNotNull()
     return (
-        rows.groupBy(*keys)
-        .agg(choose(F.struct(*others), by).alias("kept"), F.expr("count(*) AS copies"))
+        marked.where(~alone)
+        .groupBy(*keys)
+        .agg(choose(F.struct(*others), by).alias("kept"), copies)
         .select(*[name if name in keys else f"kept.{name}" for name in rows.columns], "copies")
+        .union(marked.where(alone).select(*rows.columns, F.expr("1L AS copies")))
     )
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.operators.dedupe import keep_one
+from faretrail.operators.dedupe import keep_one, with_suspects
+from faretrail.runtime import WorkArea
 from faretrail.schemas import ACCESS_HITS
 from faretrail.sources.catalog import Database
 from faretrail.streaming.job import StreamJob
@@ -16,6 +17,8 @@ class HitArchive(StreamJob):
     an id is new exactly if all copies counted so far are in the batch. That state grows with the ids, so
     it is kept in RocksDB and not on the heap. The first run fixes the number of ``stores``; by default there
     is one per shuffle partition.
+
+    Only the hits whose id may have been counted more than once are shuffled; the others go straight to the table.
     """
 
     name = "hit_archive"
@@ -39,11 +42,15 @@ class HitArchive(StreamJob):
         return stream.unionByName(counts, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.where("copies IS NOT NULL").select("hit_id", "copies")
-        hits = batch.where("copies IS NULL").drop("copies")
-        firsts = keep_one(hits.where("hit_id IS NOT NULL"), ["hit_id"], "row_ord")
-        new = firsts.join(counts, ["hit_id", "copies"], "left_semi").drop("copies")
-        self.table.fill_partition(batch_id, new.unionByName(hits.where("hit_id IS NULL")))
+        repeated = batch.where("copies > 1").select("hit_id", "copies")
+        hits = with_suspects(batch.where("copies IS NULL").drop("copies"), ["hit_id"], repeated)
+        in_doubt = F.expr("_suspect AND hit_id IS NOT NULL")
+        suspects, others = hits.where(in_doubt).drop("_suspect"), hits.where(~in_doubt).drop("_suspect")
+        with WorkArea(self.database.spark) as area:
+            firsts = keep_one(area.materialize(suspects), ["hit_id"], "row_ord")
+            seen_before = F.expr("hit_id = counted_id AND copies < counted")
+            new = firsts.join(repeated.toDF("counted_id", "counted"), seen_before, "left_anti").drop("copies")
+            self.table.fill_partition(batch_id, others.unionByName(new))
 
     def read(self) -> DataFrame:
         """The archived hits, with all their columns."""
