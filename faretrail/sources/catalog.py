@@ -198,9 +198,10 @@ class Table:
 
     def fill_partition(self, value, rows: DataFrame) -> None:
         """Write ``rows`` as the partition ``value``, without a shuffle. Repeating the call changes nothing."""
-        placed = self._in_catalog_order(rows.withColumn(self.partition_by, F.lit(value)))
-        placed = placed.sortWithinPartitions(self.partition_by, *self.sort_by)
-        placed.write.insertInto(self.full_name, overwrite=True)
+        partition = F.lit(value).cast(self.schema[self.partition_by].dataType)
+        # Added before the sort, the value would move into a union's branches, and Spark would sort all rows by it.
+        placed = rows.sortWithinPartitions(partition, *self.sort_by).withColumn(self.partition_by, partition)
+        self._in_catalog_order(placed).write.insertInto(self.full_name, overwrite=True)
 
     def drop_partition(self, value: str) -> None:
         """Drop the partition ``value``, a plain name, with its rows."""

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from faretrail import schemas
 from faretrail.analytics.funnels import funnel_conversion
@@ -29,7 +29,7 @@ from faretrail.streaming.sessions import LiveFunnel, LiveSessions, LiveVisits
 from faretrail.warehouse import Loader
 from tests import builders
 from tests.builders import T0, cookie, daily, enriched, frame, hit, write_export, write_table
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_bytes
 
 HITS = builders.awkward_hits(500)
 HALF_HOUR = 1800
@@ -181,6 +181,26 @@ def test_the_archive_keeps_the_first_copy_of_each_request(spark, database, landi
     assert_rows(job.read(), distinct_requests(frame(spark, rows, schemas.ACCESS_HITS)).drop("copies"))
 
 
+def test_the_archive_writes_single_requests_without_a_shuffle_or_sort(spark, database, landing, monkeypatch):
+    insert, writes = DataFrameWriter.insertInto, []
+
+    def watched_insert(writer, table, overwrite):
+        plan = spark.sql(f"EXPLAIN INSERT OVERWRITE {table} SELECT * FROM {{rows}}", rows=writer._df).first()[0]
+        writes.append((plan.partition("Union")[0], shuffled_bytes(writer._df)))
+        insert(writer, table, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", watched_insert)
+    rows = [hit(number, hit_id=f"hit{number % 990}", cookie=f"{number:x>2000}") for number in range(1000)]
+    write_table(landing / "hits.parquet", rows, schemas.ACCESS_HITS)
+    job = HitArchive(database)
+    job.catch_up(hit_feed(spark, str(landing)))
+
+    ((last_steps, shuffled),) = writes
+    assert 0 < shuffled < 1000 * 2000 / 10
+    assert "WriteFiles" in last_steps and "Sort [" not in last_steps
+    assert_rows(job.read(), frame(spark, rows[:990], schemas.ACCESS_HITS))
+
+
 def test_a_payment_is_withdrawn_whenever_its_confirmation_arrives(database, run):
     first = [
         hit(1, 5, MIDNIGHT - 1, cookie=cookie("late")),

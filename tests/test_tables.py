@@ -38,6 +38,12 @@ def test_replacing_partitions_leaves_the_others_alone(spark, counts):
     assert_rows(counts.read(), [(None, 7)])
 
 
+def test_a_filled_partition_has_the_order_of_its_table(spark, database):
+    table = database.table("counts", COUNTS, "part", ("n",)).create()
+    table.fill_partition("a", spark.range(100, 0, -1, 1).selectExpr("int(id) AS n"))
+    assert table.read().collect() == [("a", number) for number in range(1, 101)]
+
+
 def test_a_foreign_folder_is_never_taken_for_a_table(database, tmp_path):
     (tmp_path / "tables" / "counts").mkdir(parents=True)
     with pytest.raises(FileExistsError):
